@@ -48,6 +48,16 @@ def n_chunks_formula(n_keys: Column, n_null: Column, chunk_size: int) -> Column:
     return (keyed + F.when(n_null > 0, F.lit(1)).otherwise(F.lit(0))).cast("long")
 
 
+def table_facts(df: DataFrame, split_key: str | None) -> dict:
+    """Row and key counts of a table in one aggregation."""
+    if split_key is None:
+        n = int(df.agg(F.count(F.lit(1))).first()[0])
+        return {"n_rows": n, "n_keys": 0, "n_null": 0, "keyed": False}
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.count(col_ref(split_key)).alias("k")).first()
+    n, k = int(row["n"]), int(row["k"])
+    return {"n_rows": n, "n_keys": k, "n_null": n - k, "keyed": True}
+
+
 def n_chunks_exact(n_keys: int, n_null: int, chunk_size: int) -> int:
     keyed = 0 if n_keys == 0 else max(1, math.ceil((n_keys - 1) / chunk_size))
     return keyed + (1 if n_null > 0 else 0)
@@ -87,7 +97,8 @@ def _chunk_of_rank(rank: str, chunk_size: int) -> Column:
 
 
 def assign_chunks(df: DataFrame, split_key: str | None, chunk_size: int = 1000,
-                  keyless: str = "error", out: str = "chunk_id", rank_col: str | None = None) -> DataFrame:
+                  keyless: str = "error", out: str = "chunk_id", rank_col: str | None = None,
+                  n_keys: int | None = None) -> DataFrame:
     """Label each row with its chunk id by the exact rank of its split key.
 
     Labels do not depend on the input's partitioning or row order. Without a
@@ -100,7 +111,8 @@ def assign_chunks(df: DataFrame, split_key: str | None, chunk_size: int = 1000,
             raise ValueError("table has no split key and the keyless policy is 'error'")
         return df.withColumn(out, F.lit(SINGLE_CHUNK_ID).cast("long"))
     dtype = df.schema[split_key].dataType
-    ranked = with_exact_rank(df.withColumn("_ck_k", key_order_value(col_ref(split_key), dtype)), "_ck_k", "_ck_r")
+    ranked = with_exact_rank(df.withColumn("_ck_k", key_order_value(col_ref(split_key), dtype)), "_ck_k", "_ck_r",
+                             n_keys=n_keys)
     ranked = ranked.withColumn(out, F.when(F.col("_ck_r").isNull(), F.lit(NULL_CHUNK_ID).cast("long"))
                                .otherwise(_chunk_of_rank("_ck_r", chunk_size)).cast("long"))
     if rank_col:
@@ -109,7 +121,7 @@ def assign_chunks(df: DataFrame, split_key: str | None, chunk_size: int = 1000,
 
 
 def chunk_ranges(df: DataFrame, split_key: str | None, chunk_size: int = 1000,
-                 keyless: str = "single-chunk") -> DataFrame:
+                 keyless: str = "single-chunk", n_keys: int | None = None) -> DataFrame:
     """``(chunk_id, lo, hi, kind, n_rows)`` for every chunk of the table.
 
     Only the key column is ranked and shuffled. ``lo``/``hi`` have the key's
@@ -127,7 +139,7 @@ def chunk_ranges(df: DataFrame, split_key: str | None, chunk_size: int = 1000,
             F.lit(None).cast("long").alias("hi"), F.lit("single").alias("kind"), F.col("n_rows").cast("long"))
     dtype = df.schema[split_key].dataType
     keys = df.select(key_order_value(col_ref(split_key), dtype).alias("_k"))
-    ranked = with_exact_rank(keys, "_k", "_r")
+    ranked = with_exact_rank(keys, "_k", "_r", n_keys=n_keys)
     n = int(chunk_size)
     chunk = F.when(F.col("_r").isNull(), F.lit(NULL_CHUNK_ID).cast("long")).otherwise(_chunk_of_rank("_r", n))
     # The key at rank c*N (c >= 1) closes chunk c-1 and also sets the lower

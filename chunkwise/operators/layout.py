@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkwise.operators.chunks import assign_chunks, n_chunks_exact
+from chunkwise.operators.chunks import assign_chunks, n_chunks_exact, table_facts
 from chunkwise.operators.ranking import key_order_value
 from chunkwise.spec import NULL_CHUNK_ID, check_chunk_size
 
@@ -47,7 +47,7 @@ def _dense_positions(df: DataFrame, unordered: Column) -> tuple[DataFrame, int]:
 
 
 def chunk_layout(df: DataFrame, split_key: str | None, chunk_size: int = 1000,
-                 keyless: str = "single-chunk") -> tuple[DataFrame, dict]:
+                 keyless: str = "single-chunk", facts: dict | None = None) -> tuple[DataFrame, dict]:
     """Add ``chunk_id``, ``_pos`` (0-based position in the chunk, in key
     order for keyed chunks) and ``_chunk_rows`` (rows in that chunk).
 
@@ -61,9 +61,13 @@ def chunk_layout(df: DataFrame, split_key: str | None, chunk_size: int = 1000,
         facts = {"n_rows": count, "n_keys": 0, "n_null": 0, "n_chunks": 1 if count else 0, "keyed": False}
         return laid.withColumn("_chunk_rows", F.lit(count).cast("long")), facts
     key = F.col("`" + split_key.replace("`", "``") + "`")
-    with_nulls, n_null = _dense_positions(df, key.isNull())
-    ranked = assign_chunks(with_nulls, split_key, n, rank_col="_rank")
-    n_keys = int(df.agg(F.count(key)).first()[0])
+    facts = facts or table_facts(df, split_key)
+    n_keys, n_null = facts["n_keys"], facts["n_null"]
+    if n_null:
+        with_nulls, _ = _dense_positions(df, key.isNull())
+    else:
+        with_nulls = df.withColumn("_pos", F.lit(None).cast("long"))
+    ranked = assign_chunks(with_nulls, split_key, n, rank_col="_rank", n_keys=n_keys)
     c = F.col("chunk_id")
     first_rank = F.when(c == 0, F.lit(0)).otherwise(c * n + 1)
     keyed_rows = F.when(c == 0, F.least(F.lit(n + 1), F.lit(n_keys))).otherwise(

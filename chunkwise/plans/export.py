@@ -18,6 +18,7 @@ files already final are kept and only the missing ones are written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from chunkwise.operators.chunks import chunk_counts, chunk_ranges
 from chunkwise.operators.ranking import key_order_value
 from chunkwise.plans.ddl import derive_create_table
-from chunkwise.sinks.sqlfiles import DumpOptions, write_definition_file, write_sql_dump
+from chunkwise.sinks.sqlfiles import DumpOptions, dump_table, write_definition_file
 from chunkwise.sources.catalog import ServerCatalog, parse_table_list, select_tables, split_keys
 from chunkwise.sources.snapshot import snapshot_tables
 from chunkwise.spec import KeylessTableError, TableSpec, check_chunk_size, check_keyless_policy
@@ -125,42 +126,39 @@ def export_plan(spark: SparkSession, tables: dict[str, DataFrame], specs: list[T
 
 def export_tables(spark: SparkSession, source, specs: list[TableSpec], dest: str,
                   options: DumpOptions | None = None, work_dir: str | None = None,
-                  catalog: ServerCatalog | None = None) -> DataFrame:
+                  catalog: ServerCatalog | None = None, parallel_tables: int = 4) -> DataFrame:
     """Snapshot and dump the given tables; one summary row per table:
-    ``(table_schema, table_name, split_key, n_rows, n_chunks, n_statements, n_files)``."""
+    ``(table_schema, table_name, split_key, n_rows, n_chunks, n_statements, n_files)``.
+
+    Up to ``parallel_tables`` tables are submitted as concurrent Spark jobs,
+    so small tables do not leave the cluster idle while large ones run.
+    """
     opts = (options or DumpOptions()).validated(spark)
     enforce_keyless_policy(specs, opts.keyless)
     fs = HadoopFS(spark)
     fs.mkdirs(dest)
     staging = new_scratch_dir(spark, "snapshot", work_dir)
+    workers = max(1, min(parallel_tables, len(specs)))
     try:
         snap = snapshot_tables(spark, {f"{s.schema}.{s.name}": source.read(spark, s.schema, s.name) for s in specs},
-                               staging)
-        summary = []
-        for s in specs:
+                               staging, parallel=workers)
+
+        def one(s: TableSpec) -> tuple:
             df = snap.tables[f"{s.schema}.{s.name}"]
             ddl = s.ddl or derive_create_table(df.schema, s.name, s.split_key, s.primary_key)
             write_definition_file(spark, s, ddl, dest, opts)
-            files = write_sql_dump(df, s, dest, opts, work_dir)
-            totals = files.agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_rows").alias("n_rows"),
-                               F.sum("n_chunks").alias("n_chunks")).first()
-            n_rows = int(totals["n_rows"] or 0)
-            n_chunks = int(totals["n_chunks"] or 0)
-            n_statements = _statement_count(df, s, opts) if n_rows else 0
-            summary.append((s.schema, s.name, s.split_key, n_rows, n_chunks, n_statements, int(totals["n_files"])))
+            result = dump_table(df, s, dest, opts, work_dir)
+            files = result.files.collect()
+            return (s.schema, s.name, s.split_key, int(result.facts["n_rows"]),
+                    int(sum(r.n_chunks or 0 for r in files)), result.n_statements, len(files))
+
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            summary = list(pool.map(one, specs))
     finally:
         fs.delete_own_dir(staging)
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
-def _statement_count(df: DataFrame, spec: TableSpec, opts: DumpOptions) -> int:
-    ranges = chunk_ranges(df, spec.split_key, opts.chunk_size, opts.keyless)
-    r = opts.rows_per_statement
-    if r == 0:
-        return ranges.count()
-    return int(ranges.agg(F.sum(F.ceil(F.col("n_rows") / F.lit(r)))).first()[0] or 0)
-
-
 def export_database(spark: SparkSession, source, catalog: ServerCatalog, dest: str,
                     selection: Selection, options: DumpOptions | None = None,
                     work_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from chunkwise.functions.identifiers import full_name, quote_identifier
 from chunkwise.functions.literals import with_tuple_sql
-from chunkwise.operators.chunks import chunk_ranges
+from chunkwise.operators.chunks import chunk_ranges, n_chunks_exact, table_facts
 from chunkwise.operators.layout import chunk_header, chunk_layout, header_bounds, with_statements
 from chunkwise.operators.statements import insert_prefix
 from chunkwise.spec import NULL_CHUNK_ID, TableSpec, check_chunk_size, check_compress_level, check_keyless_policy
@@ -125,7 +125,21 @@ class DumpLines:
     ranges: DataFrame | None
 
 
-def dump_lines(df: DataFrame, spec: TableSpec, options: DumpOptions) -> DumpLines:
+def materialized_ranges(df: DataFrame, spec: TableSpec, opts: DumpOptions, facts: dict,
+                        scratch: str | None = None) -> DataFrame:
+    """The table's chunk ranges, computed once and cut from their lineage:
+    gathered into a local table when there are few chunks (bounded by
+    ``HEADER_BROADCAST_LIMIT``), otherwise written under ``scratch``."""
+    spark = df.sparkSession
+    ranges = chunk_ranges(df, spec.split_key, opts.chunk_size, opts.keyless, n_keys=facts.get("n_keys"))
+    if facts["n_chunks"] <= HEADER_BROADCAST_LIMIT or scratch is None:
+        return spark.createDataFrame(ranges.collect(), ranges.schema)
+    ranges.write.parquet(scratch)
+    return spark.read.parquet(scratch)
+
+
+def dump_lines(df: DataFrame, spec: TableSpec, options: DumpOptions, facts: dict | None = None,
+               scratch: str | None = None) -> DumpLines:
     """``(file_id, chunk_id, _pos, value)``: one text line per row."""
     opts = options
     key = spec.split_key
@@ -133,13 +147,13 @@ def dump_lines(df: DataFrame, spec: TableSpec, options: DumpOptions) -> DumpLine
         check_keyless_policy(opts.keyless)
         if opts.keyless == "error":
             raise ValueError(f"{spec.schema}.{spec.name} has no split key and the keyless policy is 'error'")
-    laid, facts = chunk_layout(df, key, opts.chunk_size, opts.keyless)
+    laid, facts = chunk_layout(df, key, opts.chunk_size, opts.keyless, facts)
     rendered = with_tuple_sql(laid, columns=df.columns, timestamp_precision=opts.timestamp_precision)
     stmts = with_statements(rendered, opts.rows_per_statement)
-    ranges = None
+    ranges = materialized_ranges(df, spec, opts, facts, scratch) if facts["n_rows"] else None
     if facts["keyed"]:
-        ranges = chunk_ranges(df, key, opts.chunk_size)
-        bounds = header_bounds(ranges)
+        bounds = header_bounds(ranges) if ranges is not None else \
+            df.sparkSession.createDataFrame([], "chunk_id long, _h_lo long, _h_hi long")
         if facts["n_chunks"] <= HEADER_BROADCAST_LIMIT:
             bounds = F.broadcast(bounds)
         stmts = stmts.join(bounds, on="chunk_id", how="left")
@@ -178,9 +192,24 @@ def files_of_chunks(facts: dict, n_files: int) -> list[int]:
     return sorted(ids)
 
 
+@dataclass(frozen=True)
+class DumpResult:
+    files: DataFrame
+    facts: dict
+    ranges: DataFrame | None
+    n_statements: int
+
+
 def write_sql_dump(df: DataFrame, spec: TableSpec, dest: str, options: DumpOptions | None = None,
                    work_dir: str | None = None) -> DataFrame:
     """Write one table's data files into ``dest``; return per file
+    ``(file_name, n_chunks, n_rows, n_bytes)``. See ``dump_table``."""
+    return dump_table(df, spec, dest, options, work_dir).files
+
+
+def dump_table(df: DataFrame, spec: TableSpec, dest: str, options: DumpOptions | None = None,
+               work_dir: str | None = None) -> DumpResult:
+    """Write one table's data files into ``dest``; return per file
     ``(file_name, n_chunks, n_rows, n_bytes)``.
 
     Files already present under their final names are complete results of an
@@ -192,7 +221,21 @@ def write_sql_dump(df: DataFrame, spec: TableSpec, dest: str, options: DumpOptio
     opts = (options or DumpOptions()).validated(spark)
     fs = HadoopFS(spark)
     fs.mkdirs(dest)
-    built = dump_lines(df, spec, opts)
+    facts = table_facts(df, spec.split_key)
+    facts["n_chunks"] = (n_chunks_exact(facts["n_keys"], facts["n_null"], opts.chunk_size) if facts["keyed"]
+                         else (1 if facts["n_rows"] else 0))
+    plan_dir = new_scratch_dir(spark, "plan", work_dir)
+    try:
+        return _dump_table(df, spec, dest, opts, work_dir, facts, plan_dir)
+    finally:
+        if fs.exists(plan_dir):
+            fs.delete_own_dir(plan_dir)
+
+
+def _dump_table(df, spec, dest, opts, work_dir, facts, plan_dir) -> DumpResult:
+    spark = df.sparkSession
+    fs = HadoopFS(spark)
+    built = dump_lines(df, spec, opts, facts, plan_dir)
     n_files = int(opts.n_files)
     expected = files_of_chunks(built.facts, n_files)
     final = {i: f"{dest.rstrip('/')}/{data_file_name(spec.schema, spec.name, i, opts)}" for i in expected}
@@ -221,7 +264,22 @@ def write_sql_dump(df: DataFrame, spec: TableSpec, dest: str, options: DumpOptio
                 fs.rename(parts[0], final[i])
         finally:
             fs.delete_own_dir(staging)
-    return file_summary(spark, built, spec, opts, {i: final[i] for i in expected})
+    files = file_summary(spark, built, spec, opts, {i: final[i] for i in expected})
+    files = spark.createDataFrame(files.collect(), files.schema)
+    return DumpResult(files, built.facts, built.ranges, statement_count(built, opts))
+
+
+def statement_count(built: DumpLines, opts: DumpOptions) -> int:
+    """INSERT statements written: one per chunk, or ``ceil(rows / R)`` per
+    chunk with ``rows_per_statement = R``."""
+    if not built.facts["n_rows"]:
+        return 0
+    r = opts.rows_per_statement
+    if built.ranges is None:
+        return 0
+    if r == 0:
+        return int(built.facts["n_chunks"])
+    return int(built.ranges.agg(F.sum(F.ceil(F.col("n_rows") / F.lit(r)))).first()[0] or 0)
 
 
 def file_summary(spark: SparkSession, built: DumpLines, spec: TableSpec, opts: DumpOptions,
@@ -234,7 +292,7 @@ def file_summary(spark: SparkSession, built: DumpLines, spec: TableSpec, opts: D
     if not paths:
         sizes = sizes.where(F.lit(False))
     n_files = int(opts.n_files)
-    if built.ranges is not None:
+    if built.ranges is not None and built.facts["keyed"]:
         per_file = built.ranges.groupBy(F.pmod(F.col("chunk_id"), F.lit(n_files)).cast("int").alias("file_id")).agg(
             F.count(F.lit(1)).alias("n_chunks"), F.sum("n_rows").alias("n_rows"))
     else:
