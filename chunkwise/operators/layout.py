@@ -22,15 +22,15 @@ from chunkwise.spec import NULL_CHUNK_ID, check_chunk_size
 _LOW_BITS = 33
 
 
-def _dense_positions(df: DataFrame, unordered: Column) -> tuple[DataFrame, int]:
-    """Add ``_pos`` for rows where ``unordered`` holds; returns their count.
+def _dense_positions(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` with ``_pos``, a dense 0-based position; returns the row count.
 
     The per-partition counts collected here have one row per input
     partition, so their size is bounded by the scan's partitioning.
     """
     spark = df.sparkSession
     base = df.withColumn("_mid", F.monotonically_increasing_id())
-    counts = (base.where(unordered).groupBy(F.shiftright(F.col("_mid"), _LOW_BITS).alias("_pid"))
+    counts = (base.groupBy(F.shiftright(F.col("_mid"), _LOW_BITS).alias("_pid"))
               .agg(F.count(F.lit(1)).alias("_n")).collect())
     offsets, running = [], 0
     for pid, n in sorted((int(r["_pid"]), int(r["_n"])) for r in counts):
@@ -39,9 +39,9 @@ def _dense_positions(df: DataFrame, unordered: Column) -> tuple[DataFrame, int]:
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid long, _off long")
     pid = F.shiftright(F.col("_mid"), _LOW_BITS)
     local = F.col("_mid") - F.shiftleft(pid, _LOW_BITS)
-    out = (base.withColumn("_pid", F.when(unordered, pid))
+    out = (base.withColumn("_pid", pid)
            .join(F.broadcast(offset_df), on="_pid", how="left")
-           .withColumn("_pos", F.when(unordered, F.col("_off") + local))
+           .withColumn("_pos", F.col("_off") + local)
            .drop("_pid", "_off", "_mid"))
     return out, running
 
@@ -57,16 +57,16 @@ def chunk_layout(df: DataFrame, split_key: str | None, chunk_size: int = 1000,
     n = check_chunk_size(chunk_size)
     if split_key is None:
         labelled = assign_chunks(df, None, n, keyless=keyless)
-        laid, count = _dense_positions(labelled, F.lit(True))
+        laid, count = _dense_positions(labelled)
         facts = {"n_rows": count, "n_keys": 0, "n_null": 0, "n_chunks": 1 if count else 0, "keyed": False}
         return laid.withColumn("_chunk_rows", F.lit(count).cast("long")), facts
     key = F.col("`" + split_key.replace("`", "``") + "`")
     facts = facts or table_facts(df, split_key)
     n_keys, n_null = facts["n_keys"], facts["n_null"]
+    with_nulls = df.where(key.isNotNull()).withColumn("_pos", F.lit(None).cast("long"))
     if n_null:
-        with_nulls, _ = _dense_positions(df, key.isNull())
-    else:
-        with_nulls = df.withColumn("_pos", F.lit(None).cast("long"))
+        null_rows, _ = _dense_positions(df.where(key.isNull()))
+        with_nulls = with_nulls.unionByName(null_rows)
     ranked = assign_chunks(with_nulls, split_key, n, rank_col="_rank", n_keys=n_keys)
     c = F.col("chunk_id")
     first_rank = F.when(c == 0, F.lit(0)).otherwise(c * n + 1)

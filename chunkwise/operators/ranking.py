@@ -82,9 +82,11 @@ def key_stats(df: DataFrame, order_col: str) -> KeyStats:
     return KeyStats(int(row["n"]), int(row["k"]), row["lo"], row["hi"])
 
 
-def bucket_splits(df: DataFrame, order_col: str, n_keys: int, rows_per_bucket: int = ROWS_PER_BUCKET,
-                  max_buckets: int = MAX_BUCKETS) -> list[float]:
+def bucket_splits(df: DataFrame, order_col: str, n_keys: int, rows_per_bucket: int | None = None,
+                  max_buckets: int | None = None) -> list[float]:
     """Strictly increasing Bucketizer splits from -inf to +inf."""
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
+    max_buckets = max_buckets or MAX_BUCKETS
     n_buckets = max(1, min(max_buckets, math.ceil(n_keys / max(1, rows_per_bucket))))
     cuts: list[float] = []
     if n_buckets > 1:
@@ -105,8 +107,8 @@ def bucketize(df: DataFrame, input_col: str, splits: list[float], output_col: st
 
 
 def with_exact_rank(df: DataFrame, order_col: str, rank_col: str = "_rank", *,
-                    n_keys: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET,
-                    max_buckets: int = MAX_BUCKETS) -> DataFrame:
+                    n_keys: int | None = None, rows_per_bucket: int | None = None,
+                    max_buckets: int | None = None) -> DataFrame:
     """Add the 0-based rank of ``order_col`` among non-null values.
 
     Rows with a null ``order_col`` get a null rank. Values must be unique for
