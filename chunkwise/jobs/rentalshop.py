@@ -449,3 +449,150 @@ def reconcile_dump(spark: SparkSession, data_dir: str, dest: str, opts: DumpOpti
             F.lit(n_def).cast("long").alias("n_definition_files")))
     return _union(rows)
 
+
+
+# ---- reference SQL (DuckDB dialect) over the same tables, used as test oracles ----
+
+def _ranges_sql(table: str, key: str, size: int) -> str:
+    return f"""
+WITH r AS (SELECT {key} AS k, row_number() OVER (ORDER BY {key}) - 1 AS r FROM {table} WHERE {key} IS NOT NULL),
+c AS (SELECT greatest(r - 1, 0) // {size} AS chunk_id, max(k) AS max_k, min(k) AS min_k, max(r) AS max_r,
+             count(*) AS n_rows FROM r GROUP BY 1),
+b AS (SELECT chunk_id, CASE WHEN max_r = (chunk_id + 1) * {size} THEN max_k END AS hi, min_k, n_rows FROM c)
+SELECT chunk_id,
+       CASE WHEN chunk_id = 0 THEN least(0, min_k) ELSE lag(hi) OVER (ORDER BY chunk_id) + 1 END AS lo,
+       hi, CASE WHEN hi IS NULL THEN 'tail' ELSE 'bounded' END AS kind, n_rows
+FROM b
+UNION ALL
+SELECT -1, NULL, NULL, 'null', count(*) FROM {table} WHERE {key} IS NULL HAVING count(*) > 0
+"""
+
+
+PAYMENT_CHUNK_RANGES_SQL = _ranges_sql("payment", "payment_id", 1000)
+MEMBER_CARD_NULLABLE_KEY_RANGES_SQL = _ranges_sql("member_card", "card_no", 1000)
+
+PAYMENT_CHUNK_LABELS_SQL = """
+SELECT payment_id,
+       CASE WHEN payment_id IS NULL THEN -1
+            ELSE greatest(row_number() OVER (PARTITION BY payment_id IS NULL ORDER BY payment_id) - 2, 0) // 1000
+       END AS chunk_id
+FROM payment
+"""
+
+CATALOG_SIZE_ESTIMATES_SQL = """
+SELECT table_schema, table_name, engine, table_rows AS est_rows, data_length AS est_data_bytes,
+       index_length AS est_index_bytes,
+       CASE WHEN table_rows IS NULL THEN NULL WHEN table_rows = 0 THEN 0 ELSE table_rows // 1000 + 1 END AS est_chunks
+FROM catalog_tables WHERE table_type = 'BASE TABLE'
+"""
+
+ALL_DATABASES_SELECTION_SQL = """
+SELECT DISTINCT table_schema, table_name FROM catalog_tables
+WHERE table_type = 'BASE TABLE' AND table_schema <> 'performance_schema'
+  AND NOT (table_schema = 'mysql' AND table_name IN ('slow_log', 'general_log'))
+"""
+
+DATABASE_LIST_SELECTION_SQL = """
+SELECT DISTINCT table_schema, table_name FROM catalog_tables
+WHERE table_type = 'BASE TABLE' AND table_schema IN ('rentalshop', 'Reporting', 'mysql')
+  AND NOT (table_schema = 'mysql' AND table_name IN ('slow_log', 'general_log'))
+"""
+
+TABLE_LIST_SELECTION_SQL = """
+WITH listed(table_schema, table_name) AS (VALUES ('rentalshop', 'payment'), (' rentalshop', 'film'),
+                                                 ('legacy', 'dotted.name'), ('Reporting', 'nothing'))
+SELECT l.table_schema, l.table_name,
+       EXISTS (SELECT 1 FROM catalog_tables c WHERE c.table_type = 'BASE TABLE'
+               AND c.table_schema = l.table_schema AND c.table_name = l.table_name) AS found
+FROM listed l
+"""
+
+COMBINED_SELECTION_SQL = """
+SELECT table_schema, table_name FROM catalog_tables
+WHERE table_type = 'BASE TABLE' AND table_schema = 'rentalshop'
+UNION
+SELECT table_schema, table_name FROM catalog_tables
+WHERE table_type = 'BASE TABLE'
+  AND (table_schema, table_name) IN (('mysql', 'user'), ('rentalshop', 'film'), ('billing', 'nothing'))
+"""
+
+QUOTED_TABLE_NAMES_SQL = """
+SELECT table_schema, table_name,
+       '`' || replace(table_schema, '`', '``') || '`' AS quoted_schema,
+       '`' || replace(table_name, '`', '``') || '`' AS quoted_table,
+       '`' || replace(table_schema, '`', '``') || '`.`' || replace(table_name, '`', '``') || '`' AS full_name
+FROM catalog_tables
+"""
+
+CATALOG_SPLIT_KEYS_SQL = """
+WITH base AS (SELECT DISTINCT table_schema, table_name FROM catalog_tables WHERE table_type = 'BASE TABLE'),
+cols AS (SELECT c.*, lower(data_type) IN ('tinyint','smallint','mediumint','int','bigint','timestamp') AS cand
+         FROM catalog_columns c JOIN base USING (table_schema, table_name)),
+pri AS (SELECT table_schema, table_name, count(*) AS n_pri,
+               max(CASE WHEN cand THEN column_name END) AS pri_col, max(CASE WHEN cand THEN data_type END) AS pri_type
+        FROM cols WHERE column_key = 'PRI' GROUP BY ALL),
+uni AS (SELECT table_schema, table_name, arg_min(column_name, ordinal_position) AS uni_col,
+               arg_min(data_type, ordinal_position) AS uni_type
+        FROM cols WHERE column_key = 'UNI' AND cand GROUP BY ALL)
+SELECT b.table_schema, b.table_name,
+       CASE WHEN p.n_pri = 1 AND p.pri_col IS NOT NULL THEN p.pri_col ELSE u.uni_col END AS split_key,
+       CASE WHEN p.n_pri = 1 AND p.pri_col IS NOT NULL THEN p.pri_type ELSE u.uni_type END AS split_type,
+       CASE WHEN p.n_pri = 1 AND p.pri_col IS NOT NULL THEN 'PRI' WHEN u.uni_col IS NOT NULL THEN 'UNI' END AS role
+FROM base b LEFT JOIN pri p USING (table_schema, table_name) LEFT JOIN uni u USING (table_schema, table_name)
+"""
+
+PAYMENT_RANGE_SCAN_SQL = """
+SELECT CASE WHEN payment_id BETWEEN -500 AND -1 THEN 0 WHEN payment_id BETWEEN 1000 AND 5000 THEN 1 ELSE 2 END
+         AS range_id, *
+FROM payment
+WHERE payment_id BETWEEN -500 AND -1 OR payment_id BETWEEN 1000 AND 5000 OR payment_id >= 100000
+"""
+
+PAYMENT_SCAN_SQL = "SELECT * FROM payment"
+
+AUDIT_TRAIL_SINGLE_CHUNK_SQL = "SELECT *, 1 AS chunk_id FROM audit_trail"
+
+FILM_ESCAPED_SQL = """
+SELECT * REPLACE (
+  replace(replace(replace(replace(replace(title, '\\', '\\\\'), '''', '\\'''), '"', '\\"'), chr(10), '\\n'), chr(13), '\\r') AS title,
+  replace(replace(replace(replace(replace(description, '\\', '\\\\'), '''', '\\'''), '"', '\\"'), chr(10), '\\n'), chr(13), '\\r') AS description,
+  replace(replace(replace(replace(replace(rating, '\\', '\\\\'), '''', '\\'''), '"', '\\"'), chr(10), '\\n'), chr(13), '\\r') AS rating,
+  replace(replace(replace(replace(replace(special_features, '\\', '\\\\'), '''', '\\'''), '"', '\\"'), chr(10), '\\n'), chr(13), '\\r') AS special_features)
+FROM film
+"""
+
+
+def _dry_run_sql() -> str:
+    keys = {"film": "film_id", "patron": "patron_id", "address": "address_id", "rental": "rental_id",
+            "payment": "payment_id", "member_card": "card_no"}
+    parts = []
+    for t in TABLES:
+        if t in keys:
+            k = keys[t]
+            parts.append(f"SELECT 'rentalshop' AS table_schema, '{t}' AS table_name, "
+                         f"(CASE WHEN count({k}) = 0 THEN 0 ELSE greatest(1, ceil((count({k}) - 1) / 1000.0)) END "
+                         f"+ CASE WHEN count(*) > count({k}) THEN 1 ELSE 0 END)::BIGINT AS n_chunks FROM {t}")
+        else:
+            parts.append(f"SELECT 'rentalshop', '{t}', (CASE WHEN count(*) > 0 THEN 1 ELSE 0 END)::BIGINT FROM {t}")
+    return "\nUNION ALL\n".join(parts)
+
+
+DRY_RUN_COUNTS_SQL = _dry_run_sql()
+
+REFERENCE_SQL = {
+    "chunk_ranges": PAYMENT_CHUNK_RANGES_SQL,
+    "chunk_ranges_null_keys": MEMBER_CARD_NULLABLE_KEY_RANGES_SQL,
+    "assign_chunks": PAYMENT_CHUNK_LABELS_SQL,
+    "table_stats_from_catalog": CATALOG_SIZE_ESTIMATES_SQL,
+    "select_tables_all_databases": ALL_DATABASES_SELECTION_SQL,
+    "select_tables_by_database": DATABASE_LIST_SELECTION_SQL,
+    "select_tables_by_name_list": TABLE_LIST_SELECTION_SQL,
+    "select_tables_combined": COMBINED_SELECTION_SQL,
+    "quote_identifiers": QUOTED_TABLE_NAMES_SQL,
+    "split_key_from_catalog": CATALOG_SPLIT_KEYS_SQL,
+    "scan_key_ranges": PAYMENT_RANGE_SCAN_SQL,
+    "scan_table": PAYMENT_SCAN_SQL,
+    "assign_chunks_keyless": AUDIT_TRAIL_SINGLE_CHUNK_SQL,
+    "escape_columns": FILM_ESCAPED_SQL,
+    "dump_dry_run": DRY_RUN_COUNTS_SQL,
+}

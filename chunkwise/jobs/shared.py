@@ -87,3 +87,53 @@ def orders_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     return render_rows(_read(spark, data_dir, "embeddings"), keep=["vec_id"])
+
+
+# ---- reference SQL (DuckDB dialect) over the same tables, used as test oracles ----
+
+ORDERS_STATEMENTS_SQL = r"""
+WITH r AS (SELECT *, row_number() OVER (ORDER BY o_orderkey) - 1 AS rk FROM orders),
+c AS (SELECT *, greatest(rk - 1, 0) // 1000 AS chunk_id FROM r),
+g AS (SELECT chunk_id, count(*) AS n_rows, max(o_orderkey) AS max_k, max(rk) AS max_r,
+             string_agg('(' || o_orderkey || ',' || o_custkey || ',''' || o_orderstatus || ''','
+                        || regexp_replace(CAST(o_totalprice AS VARCHAR), '\.0$', '') || ','''
+                        || strftime(o_orderdate, '%Y-%m-%d %H:%M:%S.%f') || ''',''' || o_orderpriority || ''')',
+                        ',' || chr(10) ORDER BY o_orderkey) AS body
+      FROM c GROUP BY chunk_id),
+h AS (SELECT *, CASE WHEN max_r = (chunk_id + 1) * 1000 THEN max_k END AS hi FROM g)
+SELECT chunk_id, n_rows,
+       '-- Chunk ' || chunk_id || ' - from ' ||
+       CASE WHEN chunk_id = 0 THEN 0 ELSE lag(hi) OVER (ORDER BY chunk_id) + 1 END ||
+       ' to ' || coalesce(hi, 0) AS header,
+       'INSERT INTO `orders` VALUES ' || chr(10) || body || ';' || chr(10) AS sql
+FROM h
+"""
+
+SHARED_CHUNK_COUNTS_SQL = """
+SELECT 'orders' AS table_name, count(*) AS n_rows,
+       (CASE WHEN count(o_orderkey) = 0 THEN 0 ELSE greatest(1, ceil((count(o_orderkey) - 1) / 1000.0)) END)::BIGINT
+       AS n_chunks FROM orders
+UNION ALL
+SELECT 'events', count(*),
+       (CASE WHEN count(event_id) <> count(DISTINCT event_id) THEN (CASE WHEN count(*) > 0 THEN 1 ELSE 0 END)
+             WHEN count(event_id) = 0 THEN 0 ELSE greatest(1, ceil((count(event_id) - 1) / 1000.0)) END
+        + CASE WHEN count(event_id) = count(DISTINCT event_id) AND count(*) > count(event_id) THEN 1 ELSE 0 END)::BIGINT
+FROM events
+UNION ALL
+SELECT 'documents', count(*),
+       (CASE WHEN count(doc_id) = 0 THEN 0 ELSE greatest(1, ceil((count(doc_id) - 1) / 1000.0)) END)::BIGINT
+FROM documents
+UNION ALL
+SELECT 'labels', count(*),
+       (CASE WHEN count(doc_id) = 0 THEN 0 ELSE greatest(1, ceil((count(doc_id) - 1) / 1000.0)) END)::BIGINT
+FROM labels
+UNION ALL
+SELECT 'lineitem', count(*), (CASE WHEN count(*) > 0 THEN 1 ELSE 0 END)::BIGINT FROM lineitem
+UNION ALL
+SELECT 'conversations', count(*), (CASE WHEN count(*) > 0 THEN 1 ELSE 0 END)::BIGINT FROM conversations
+"""
+
+REFERENCE_SQL = {
+    "insert_statements_orders": ORDERS_STATEMENTS_SQL,
+    "chunk_counts": SHARED_CHUNK_COUNTS_SQL,
+}
