@@ -60,69 +60,94 @@ def quote_sql(col: Column) -> Column:
     return F.concat(F.lit("'"), escape_sql(col), F.lit("'"))
 
 
-def _digits_and_exponent(text: Column) -> tuple[Column, Column, Column]:
-    """Columns (significant digits, scientific exponent) of a JVM number text.
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-    ``text`` looks like ``-123.45``, ``1.0E-5`` or ``12345E7``. The digits
-    carry no leading or trailing zeros; an empty string means zero. Returns
-    also the integer part length, which callers do not need.
-    """
-    int_part = F.regexp_extract(text, r"^-?([0-9]*)", 1)
-    frac_part = F.regexp_extract(text, r"^-?[0-9]*\.([0-9]*)", 1)
-    exp_text = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1)
-    return int_part, frac_part, exp_text
-
-
-def _stage_digits(df: DataFrame, text_col: str, prefix: str) -> DataFrame:
-    """Add ``<prefix>d`` (digits) and ``<prefix>e`` (exponent) for ``text_col``."""
-    ip, fp, ex = _digits_and_exponent(F.col(text_col))
-    df = df.withColumns({prefix + "ip": ip, prefix + "fp": fp,
-                         prefix + "ex": F.when(ex == "", F.lit(0)).otherwise(ex.cast("int"))})
-    raw = F.concat(F.col(prefix + "ip"), F.col(prefix + "fp"))
-    lead_free = F.regexp_replace(raw, "^0+", "")
-    df = df.withColumns({
-        prefix + "d": F.regexp_replace(lead_free, "0+$", ""),
-        prefix + "e": F.length(F.col(prefix + "ip")) + F.col(prefix + "ex") - (F.length(raw) - F.length(lead_free)) - 1,
-    })
-    return df.drop(prefix + "ip", prefix + "fp", prefix + "ex")
-
-
-def _shortest_digits(digits: Column, exp: Column, magnitude: Column, target: str) -> tuple[Column, Column]:
-    """Shortest digits that read back as ``magnitude``, with their exponent.
-
-    ``digits``/``exp`` are the JVM's digits, which always read back but may
-    carry surplus digits. The shortest form with ``p`` digits is either the
-    truncation to ``p`` digits or that plus one unit; the first ``p`` for
-    which one of them reads back wins, the nearer one when both do.
+
+def _double_stages(df: DataFrame, specs: list[tuple[str, bool]]) -> tuple[DataFrame, list[Column], list[str]]:
+    """Staged projections for the literal text of double/float columns.
+
+    Returns the staged frame, one literal expression per spec (over the
+    staged columns) and the names of the helper columns. All columns go
+    through the same few projections, written as SQL expressions so that
+    building the plan costs one parse per expression.
     """
-    n = F.length(digits)
-
-    def candidate(p: Column, bump: int) -> Column:
-        lead = (F.substring(digits, F.lit(1), p).try_cast("long") + bump).cast("string")
-        return F.concat(lead, F.lit("E"), (exp - p + 1).cast("string"))
-
-    def reads_back(p: Column, bump: int) -> Column:
-        return F.coalesce(candidate(p, bump).try_cast(target) == magnitude, F.lit(False))
-
-    best = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-                    lambda p: reads_back(p, 0) | reads_back(p, 1))[0]
-    tail = F.coalesce(F.substring(digits, best + 1, F.lit(64)).try_cast("double"), F.lit(0.0))
-    half = F.pow(F.lit(10.0), n - best) / 2
-    low = F.substring(digits, F.lit(1), best)
-    high = (low.try_cast("long") + 1).cast("string")
-    # below 2^63 the exact integer value decides which candidate is nearer;
-    # elsewhere the surplus digits approximate it
-    scale = F.pow(F.lit(10.0), exp - best + 1).try_cast("decimal(38,0)")
-    exact = magnitude.try_cast("long").cast("decimal(38,0)")
-    low_val = low.try_cast("decimal(38,0)") * scale
-    high_val = high.try_cast("decimal(38,0)") * scale
-    exact_low_nearer = (exact - low_val) <= (high_val - exact)
-    low_nearer = F.when((magnitude >= F.lit(_LONG_REPR_THRESHOLD)) & (magnitude < F.lit(9.2e18)), exact_low_nearer).otherwise(tail <= half)
-    use_low = reads_back(best, 0) & (~reads_back(best, 1) | F.coalesce(low_nearer, tail <= half))
-    chosen = F.when(use_low, low).otherwise(high)
-    # a carry (999 -> 1000) adds a digit and moves the exponent
-    carried = F.length(chosen) > best
-    return F.regexp_replace(chosen, "0+$", ""), F.when(carried, exp + 1).otherwise(exp)
+    keep = [col_ref(c) for c in df.columns]
+    names = [f"__dl{i}_" for i in range(len(specs))]
+    df = df.select(*keep, *[F.expr(f"CAST({_q(src)} AS STRING) AS {p}j") for p, (src, _) in zip(names, specs)])
+    stage = []
+    for p in names:
+        exp_text = f"regexp_extract({p}j, '[eE]([+-]?[0-9]+)$', 1)"
+        stage += [f"regexp_extract({p}j, '^-?([0-9]*)', 1) AS {p}ip",
+                  f"regexp_extract({p}j, '^-?[0-9]*\\\\.([0-9]*)', 1) AS {p}fp",
+                  f"CASE WHEN {exp_text} = '' THEN 0 ELSE CAST({exp_text} AS INT) END AS {p}ex"]
+    df = df.select(*keep, *[F.col(p + "j") for p in names], *[F.expr(e) for e in stage])
+    stage = []
+    for p in names:
+        raw = f"concat({p}ip, {p}fp)"
+        lead_free = f"regexp_replace({raw}, '^0+', '')"
+        stage += [f"regexp_replace({lead_free}, '0+$', '') AS {p}d",
+                  f"length({p}ip) + {p}ex - (length({raw}) - length({lead_free})) - 1 AS {p}e"]
+    df = df.select(*keep, *[F.col(p + "j") for p in names], *[F.expr(e) for e in stage])
+    stage = []
+    for p, (src, is_float) in zip(names, specs):
+        x, target = _q(src), ("FLOAT" if is_float else "DOUBLE")
+        suspect = (f"({x} <> 0)" if is_float else
+                   f"(abs({x}) >= {_LONG_REPR_THRESHOLD!r} OR ({x} <> 0 AND abs({x}) < {_TINY_REPR_THRESHOLD!r}))")
+
+        def reads(prec: str, bump: int) -> str:
+            cand = (f"concat(CAST(try_cast(substring({p}d, 1, {prec}) AS BIGINT) + {bump} AS STRING), 'E', "
+                    f"CAST({p}e - {prec} + 1 AS STRING))")
+            return f"coalesce(try_cast({cand} AS {target}) = abs({x}), false)"
+
+        best = f"filter(sequence(1, greatest(length({p}d), 1)), q -> {reads('q', 0)} OR {reads('q', 1)})[0]"
+        stage += [f"{suspect} AS {p}u", f"CASE WHEN {suspect} THEN {best} END AS {p}b"]
+    df = df.select(*keep, *[F.col(p + c) for p in names for c in ("j", "d", "e")], *[F.expr(e) for e in stage])
+    stage = []
+    for p, (src, is_float) in zip(names, specs):
+        x = _q(src)
+        b, d, e = f"{p}b", f"{p}d", f"{p}e"
+        target = "FLOAT" if is_float else "DOUBLE"
+        low = f"substring({d}, 1, {b})"
+        high = f"CAST(try_cast({low} AS BIGINT) + 1 AS STRING)"
+
+        def reads(bump_text: str) -> str:
+            return f"coalesce(try_cast(concat({bump_text}, 'E', CAST({e} - {b} + 1 AS STRING)) AS {target}) = abs({x}), false)"
+
+        tail = f"coalesce(try_cast(substring({d}, {b} + 1, 64) AS DOUBLE), 0.0)"
+        half = f"pow(10.0, length({d}) - {b}) / 2"
+        scale = f"try_cast(pow(10.0, {e} - {b} + 1) AS DECIMAL(38,0))"
+        exact = f"CAST(try_cast(abs({x}) AS BIGINT) AS DECIMAL(38,0))"
+        exact_low = (f"({exact} - try_cast({low} AS DECIMAL(38,0)) * {scale}) <= "
+                     f"(try_cast({high} AS DECIMAL(38,0)) * {scale} - {exact})")
+        low_nearer = (f"coalesce(CASE WHEN abs({x}) >= {_LONG_REPR_THRESHOLD!r} AND abs({x}) < 9.2e18 "
+                      f"THEN {exact_low} ELSE {tail} <= {half} END, {tail} <= {half})")
+        use_low = f"({reads(low)} AND (NOT {reads(high)} OR {low_nearer}))"
+        chosen = f"CASE WHEN {use_low} THEN {low} ELSE {high} END"
+        stage += [f"CASE WHEN {p}u THEN regexp_replace({chosen}, '0+$', '') ELSE {d} END AS {p}s",
+                  f"CASE WHEN {p}u THEN (CASE WHEN length({chosen}) > {b} THEN {e} + 1 ELSE {e} END) ELSE {e} END"
+                  f" AS {p}x"]
+    df = df.select(*keep, *[F.col(p + "j") for p in names], *[F.expr(e) for e in stage])
+    exprs = []
+    for p, (src, _) in zip(names, specs):
+        x, d, e, n = _q(src), f"{p}s", f"{p}x", f"length({p}s)"
+        sci = (f"concat(substring({d}, 1, 1), CASE WHEN {n} > 1 THEN concat('.', substring({d}, 2)) ELSE '' END, 'e', "
+               f"CASE WHEN {e} < 0 THEN '-' ELSE '+' END, CASE WHEN abs({e}) < 10 THEN '0' ELSE '' END, "
+               f"CAST(abs({e}) AS STRING))")
+        int_digits = f"substring(rpad({d}, greatest({n}, {e} + 1), '0'), 1, {e} + 1)"
+        frac_digits = f"substring({d}, {e} + 2)"
+        plain_pos = f"CASE WHEN {frac_digits} = '' THEN {int_digits} ELSE concat({int_digits}, '.', {frac_digits}) END"
+        plain_neg = f"concat('0.', repeat('0', -{e} - 1), {d})"
+        magnitude = (f"CASE WHEN {n} = 0 THEN '0' WHEN {e} < -4 OR {e} >= 6 THEN {sci} "
+                     f"WHEN {e} >= 0 THEN {plain_pos} ELSE {plain_neg} END")
+        sign = f"CASE WHEN startswith({p}j, '-') THEN '-' ELSE '' END"
+        exprs.append(F.expr(
+            f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) "
+            f"WHEN isnan({x}) OR abs({x}) = double('infinity') "
+            f"THEN raise_error(concat('value cannot be written as SQL: ', {p}j)) "
+            f"ELSE concat({sign}, {magnitude}) END"))
+    helpers = [p + suffix for p in names for suffix in ("j", "s", "x")]
+    return df, exprs, helpers
 
 
 def with_double_literals(df: DataFrame, specs: list[tuple[str, str, bool]]) -> DataFrame:
@@ -135,46 +160,9 @@ def with_double_literals(df: DataFrame, specs: list[tuple[str, str, bool]]) -> D
     """
     if not specs:
         return df
-    for i, (src, out, is_float) in enumerate(specs):
-        p = f"__dl{i}_"
-        x = col_ref(src)
-        df = df.withColumn(p + "j", x.cast("string"))
-        df = _stage_digits(df, p + "j", p)
-        if is_float:
-            suspect = x != 0
-        else:
-            suspect = (F.abs(x) >= F.lit(_LONG_REPR_THRESHOLD)) | ((x != 0) & (F.abs(x) < F.lit(_TINY_REPR_THRESHOLD)))
-        short_d, short_e = _shortest_digits(F.col(p + "d"), F.col(p + "e"), F.abs(x), "float" if is_float else "double")
-        df = df.withColumns({
-            p + "s": F.when(suspect, short_d).otherwise(F.col(p + "d")),
-            p + "x": F.when(suspect, short_e).otherwise(F.col(p + "e")),
-        })
-        d, e, n = F.col(p + "s"), F.col(p + "x"), F.length(F.col(p + "s"))
-        sci = F.concat(
-            F.substring(d, 1, 1),
-            F.when(n > 1, F.concat(F.lit("."), F.substring(d, 2, 1 << 20))).otherwise(F.lit("")),
-            F.lit("e"),
-            F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
-            F.when(F.abs(e) < 10, F.lit("0")).otherwise(F.lit("")),
-            F.abs(e).cast("string"),
-        )
-        int_digits = F.substring(F.rpad(d, F.greatest(n, e + 1), F.lit("0")), F.lit(1), e + 1)
-        frac_digits = F.substring(d, e + 2, F.lit(1 << 20))
-        plain_pos = F.when(frac_digits == "", int_digits).otherwise(F.concat(int_digits, F.lit("."), frac_digits))
-        plain_neg = F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), d)
-        magnitude = (
-            F.when(n == 0, F.lit("0"))
-            .when((e < -4) | (e >= 6), sci)
-            .when(e >= 0, plain_pos)
-            .otherwise(plain_neg)
-        )
-        sign = F.when(F.startswith(F.col(p + "j"), F.lit("-")), F.lit("-")).otherwise(F.lit(""))
-        bad = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
-        df = df.withColumn(out, F.when(x.isNull(), F.lit(None).cast("string"))
-                           .when(bad, F.raise_error(F.concat(F.lit("value cannot be written as SQL: "), F.col(p + "j"))))
-                           .otherwise(F.concat(sign, magnitude)))
-        df = df.drop(p + "j", p + "d", p + "e", p + "s", p + "x")
-    return df
+    original = df.columns
+    staged, exprs, _ = _double_stages(df, [(src, is_float) for src, _, is_float in specs])
+    return staged.select(*[col_ref(c) for c in original], *[e.alias(out) for e, (_, out, _) in zip(exprs, specs)])
 
 
 def double_literal_frame(df: DataFrame, column: str, out: str = "literal") -> DataFrame:
@@ -273,22 +261,21 @@ def with_tuple_sql(df: DataFrame, out: str = "tuple_sql", columns: list[str] | N
     columns of ``df`` are kept as they are.
     """
     schema = df.schema
+    original = df.columns
     names = list(columns or schema.names)
     check_renderable(schema, names)
-    floating = [(name, f"__lit{i}", isinstance(schema[name].dataType, T.FloatType))
-                for i, name in enumerate(names)
-                if isinstance(schema[name].dataType, (T.DoubleType, T.FloatType))]
-    staged = with_double_literals(df, floating)
-    float_out = {name: out_col for name, out_col, _ in floating}
+    floating = [name for name in names if isinstance(schema[name].dataType, (T.DoubleType, T.FloatType))]
+    staged, exprs, _ = _double_stages(df, [(n, isinstance(schema[n].dataType, T.FloatType)) for n in floating]) \
+        if floating else (df, [], [])
+    float_lit = dict(zip(floating, exprs))
     parts = []
     for name in names:
-        if name in float_out:
-            lit = F.col(float_out[name])
-        else:
+        lit = float_lit.get(name)
+        if lit is None:
             lit = value_literal(col_ref(name), schema[name].dataType, timestamp_precision)
         parts.append(F.coalesce(lit, F.lit(NULL_LITERAL)))
-    rendered = staged.withColumn(out, F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")")))
-    return rendered.drop(*float_out.values())
+    tuple_col = F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")")).alias(out)
+    return staged.select(*[col_ref(c) for c in original], tuple_col)
 
 
 def _quoted_ref(name: str) -> str:
