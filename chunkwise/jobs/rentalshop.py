@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkwise.local import local_frame
 from chunkwise.functions.literals import double_literal_frame
 from chunkwise.operators.chunks import (
     approx_chunk_ranges,
@@ -261,7 +262,7 @@ def table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     # eight summary rows, gathered before the staging copy is removed
     rows = snapshot_summary(snap, keys).collect()
     HadoopFS(spark).delete_own_dir(staging)
-    return spark.createDataFrame(rows, "table_name string, n_rows long, key_sum decimal(38,0)")
+    return local_frame(spark, rows, "table_name string, n_rows long, key_sum decimal(38,0)")
 
 
 # ---- rendering -----------------------------------------------------------------
@@ -408,7 +409,7 @@ def keyless_tables_refused(spark: SparkSession, data_dir: str) -> DataFrame:
     except KeylessTableError as err:
         if HadoopFS(spark).list_files(dest):
             raise RuntimeError("files were written before the keyless check") from err
-        return spark.createDataFrame(err.tables, "table_schema string, table_name string")
+        return local_frame(spark, err.tables, "table_schema string, table_name string")
     raise RuntimeError("export with keyless tables did not fail under policy 'error'")
 
 
@@ -421,7 +422,7 @@ def definition_files(spark: SparkSession, data_dir: str) -> DataFrame:
         write_definition_file(spark, s, s.ddl, dest, opts)
     texts = spark.read.option("wholetext", True).text(dest).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("content"))
-    names = spark.createDataFrame([(s.schema, s.name, definition_file_name(s.schema, s.name, opts)) for s in specs],
+    names = local_frame(spark, [(s.schema, s.name, definition_file_name(s.schema, s.name, opts)) for s in specs],
                                   "table_schema string, table_name string, file_name string")
     return names.join(texts, on="file_name", how="left").select("table_schema", "table_name", "file_name", "content")
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkwise.local import local_frame
 from chunkwise.functions.literals import col_ref
 from chunkwise.operators.chunks import chunk_counts
 from chunkwise.operators.render import render_rows
@@ -77,7 +78,7 @@ def derived_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     for spec in declared_specs(spark, data_dir, ["orders", "lineitem", "events", "documents", "embeddings"]):
         df = _read(spark, data_dir, spec.name)
         rows.append((spec.name, spec.split_key, derive_create_table(df.schema, spec.name, spec.split_key)))
-    return spark.createDataFrame(rows, "table_name string, split_key string, create_statement string")
+    return local_frame(spark, rows, "table_name string, split_key string, create_statement string")
 
 
 def orders_statements(spark: SparkSession, data_dir: str) -> DataFrame:

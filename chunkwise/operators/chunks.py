@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chunkwise.local import local_frame
 from chunkwise.functions.literals import col_ref
 from chunkwise.operators.ranking import (
     bucketize,
@@ -290,7 +291,7 @@ def approx_chunk_ranges(df: DataFrame, split_key: str, target_rows: int = 50_000
         bounds.append((i, lo, cut))
         lo = cut + 1
     bounds.append((len(cuts), lo, None))
-    ranges = spark.createDataFrame(bounds, "chunk_id long, lo long, hi long")
+    ranges = local_frame(spark, bounds, "chunk_id long, lo long, hi long")
     splits = [float("-inf")] + [float(b[1]) for b in bounds] + [float("inf")]
     counted = (bucketize(keys.where(F.col("_k").isNotNull()), "_k", splits, "_b")
                .groupBy("_b").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -300,5 +301,5 @@ def approx_chunk_ranges(df: DataFrame, split_key: str, target_rows: int = 50_000
                    order_value_to_key(F.col("hi"), dtype).alias("hi"),
                    F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows")))
     if n_null:
-        out = out.unionByName(spark.createDataFrame([(NULL_CHUNK_ID, None, None, n_null)], out.schema))
+        out = out.unionByName(local_frame(spark, [(NULL_CHUNK_ID, None, None, n_null)], out.schema))
     return out

@@ -11,7 +11,7 @@ such as the staging copy ``snapshot_tables`` writes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,28 +22,22 @@ from chunkwise.spec import NULL_CHUNK_ID, check_chunk_size
 _LOW_BITS = 33
 
 
-def _dense_positions(df: DataFrame) -> tuple[DataFrame, int]:
-    """``df`` with ``_pos``, a dense 0-based position; returns the row count.
+def _dense_positions(df: DataFrame) -> DataFrame:
+    """``df`` with ``_pos``, a dense 0-based position.
 
-    The per-partition counts collected here have one row per input
-    partition, so their size is bounded by the scan's partitioning.
+    Per-partition counts (one row per input partition) become running
+    offsets on the cluster and are broadcast back.
     """
-    spark = df.sparkSession
     base = df.withColumn("_mid", F.monotonically_increasing_id())
-    counts = (base.groupBy(F.shiftright(F.col("_mid"), _LOW_BITS).alias("_pid"))
-              .agg(F.count(F.lit(1)).alias("_n")).collect())
-    offsets, running = [], 0
-    for pid, n in sorted((int(r["_pid"]), int(r["_n"])) for r in counts):
-        offsets.append((pid, running))
-        running += n
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid long, _off long")
     pid = F.shiftright(F.col("_mid"), _LOW_BITS)
-    local = F.col("_mid") - F.shiftleft(pid, _LOW_BITS)
-    out = (base.withColumn("_pid", pid)
-           .join(F.broadcast(offset_df), on="_pid", how="left")
-           .withColumn("_pos", F.col("_off") + local)
-           .drop("_pid", "_off", "_mid"))
-    return out, running
+    counts = base.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(running), F.lit(0)).cast("long").alias("_off"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid"), _LOW_BITS)
+    return (base.withColumn("_pid", pid)
+            .join(F.broadcast(offsets), on="_pid", how="left")
+            .withColumn("_pos", F.col("_off") + local)
+            .drop("_pid", "_off", "_mid"))
 
 
 def chunk_layout(df: DataFrame, split_key: str | None, chunk_size: int = 1000,
@@ -57,7 +51,8 @@ def chunk_layout(df: DataFrame, split_key: str | None, chunk_size: int = 1000,
     n = check_chunk_size(chunk_size)
     if split_key is None:
         labelled = assign_chunks(df, None, n, keyless=keyless)
-        laid, count = _dense_positions(labelled)
+        count = (facts or table_facts(df, None))["n_rows"]
+        laid = _dense_positions(labelled)
         facts = {"n_rows": count, "n_keys": 0, "n_null": 0, "n_chunks": 1 if count else 0, "keyed": False}
         return laid.withColumn("_chunk_rows", F.lit(count).cast("long")), facts
     key = F.col("`" + split_key.replace("`", "``") + "`")
@@ -65,7 +60,7 @@ def chunk_layout(df: DataFrame, split_key: str | None, chunk_size: int = 1000,
     n_keys, n_null = facts["n_keys"], facts["n_null"]
     with_nulls = df.where(key.isNotNull()).withColumn("_pos", F.lit(None).cast("long"))
     if n_null:
-        null_rows, _ = _dense_positions(df.where(key.isNull()))
+        null_rows = _dense_positions(df.where(key.isNull()))
         with_nulls = with_nulls.unionByName(null_rows)
     ranked = assign_chunks(with_nulls, split_key, n, rank_col="_rank", n_keys=n_keys)
     c = F.col("chunk_id")

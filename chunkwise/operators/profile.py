@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chunkwise.local import local_frame
 from chunkwise.functions.literals import col_ref, with_tuple_sql
 from chunkwise.operators.chunks import estimated_chunks
 
@@ -21,7 +22,7 @@ def profile_keys(df: DataFrame, table: str, candidates: list[tuple[str, str, boo
     schema = "table_name string, column_name string, role string, n_rows long, n_null long, " \
              "n_distinct long, is_unique boolean, chosen boolean"
     if not candidates:
-        return spark.createDataFrame([], schema)
+        return local_frame(spark, [], schema)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for i, (name, _, _) in enumerate(candidates):
         aggs += [F.count_if(col_ref(name).isNull()).alias(f"nn{i}"),
@@ -42,7 +43,7 @@ def approx_distinct_keys(df: DataFrame, table: str, columns: list[str], rsd: flo
     """HyperLogLog++ estimate of distinct non-null values per column."""
     spark = df.sparkSession
     if not columns:
-        return spark.createDataFrame([], "table_name string, column_name string, n_rows long, approx_distinct double")
+        return local_frame(spark, [], "table_name string, column_name string, n_rows long, approx_distinct double")
     aggs = [F.count(F.lit(1)).alias("n_rows")] + [
         F.approx_count_distinct(col_ref(c), rsd).alias(f"a{i}") for i, c in enumerate(columns)]
     measured = df.agg(*aggs)
@@ -103,7 +104,7 @@ def find_unrenderable_values(df: DataFrame, table: str, split_key: str | None) -
     spark = df.sparkSession
     schema = "table_name string, key_value string, column_name string, reason string"
     if not parts:
-        return spark.createDataFrame([], schema)
+        return local_frame(spark, [], schema)
     key = col_ref(split_key).cast("string") if split_key else F.lit(None).cast("string")
     return (df.select(key.alias("key_value"), F.explode(F.flatten(F.array(*parts))).alias("f"))
             .select(F.lit(table).alias("table_name"), "key_value", "f.column_name", "f.reason"))

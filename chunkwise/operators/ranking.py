@@ -30,8 +30,13 @@ from pyspark.sql import types as T
 
 from chunkwise.functions.literals import col_ref, micros_to_ntz, ntz_to_micros
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 200_000
+# Keys per rank bucket (one window partition each) and the most buckets; a
+# table above MAX_BUCKETS * ROWS_PER_BUCKET keys gets larger buckets.
+ROWS_PER_BUCKET = 100_000
+MAX_BUCKETS = 1_000_000
+# Floor on the quantile sketch's relative error, which bounds its memory;
+# coarser cut points only make buckets less even, never ranks wrong.
+MIN_RELATIVE_ERROR = 1e-5
 
 
 def key_order_value(col: Column, dtype: T.DataType) -> Column:
@@ -91,7 +96,7 @@ def bucket_splits(df: DataFrame, order_col: str, n_keys: int, rows_per_bucket: i
     cuts: list[float] = []
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
-        rel_err = min(0.01, 0.25 / n_buckets)
+        rel_err = max(MIN_RELATIVE_ERROR, min(0.01, 0.25 / n_buckets))
         cuts = sorted(set(df.approxQuantile(order_col, probs, rel_err)))
     return [float("-inf")] + [float(c) for c in cuts] + [float("inf")]
 
@@ -114,31 +119,25 @@ def with_exact_rank(df: DataFrame, order_col: str, rank_col: str = "_rank", *,
     Rows with a null ``order_col`` get a null rank. Values must be unique for
     the rank to be deterministic.
     """
-    spark = df.sparkSession
     if n_keys is None:
         n_keys = df.where(F.col(order_col).isNotNull()).count()
     splits = bucket_splits(df.where(F.col(order_col).isNotNull()), order_col, n_keys, rows_per_bucket, max_buckets)
     bucket = rank_col + "_bucket"
     if len(splits) == 2:
-        # one bucket: at most rows_per_bucket keys, ranked in one window
+        # one bucket: at most ROWS_PER_BUCKET keys, ranked in one window
         w1 = Window.partitionBy(F.col(order_col).isNull()).orderBy(F.col(order_col))
         return df.withColumn(rank_col, F.when(F.col(order_col).isNull(), F.lit(None).cast("long"))
                              .otherwise(F.row_number().over(w1) - 1))
     labelled = bucketize(df, order_col, splits, bucket)
     labelled = labelled.withColumn(bucket, F.when(F.col(order_col).isNull(), F.lit(None)).otherwise(F.col(bucket)))
+    # per-bucket counts and their running offsets: at most len(splits) rows,
+    # computed on the cluster and broadcast
     counts = labelled.where(F.col(bucket).isNotNull()).groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"))
-    rows = counts.collect()
-    # at most len(splits) rows: a bounded, broadcast-sized table of offsets
-    ordered = sorted((int(r[bucket]), int(r["_n"])) for r in rows)
-    offsets, running = [], 0
-    for b, n in ordered:
-        offsets.append((b, running))
-        running += n
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], T.StructType([
-        T.StructField(bucket, T.LongType()), T.StructField("_offset", T.LongType())]))
+    running = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(bucket, F.coalesce(F.sum("_n").over(running), F.lit(0)).cast("long").alias("_offset"))
     w = Window.partitionBy(bucket).orderBy(F.col(order_col))
     ranked = (
-        labelled.join(F.broadcast(offset_df), on=bucket, how="left")
+        labelled.join(F.broadcast(offsets), on=bucket, how="left")
         .withColumn(rank_col, F.when(F.col(order_col).isNull(), F.lit(None).cast("long"))
                     .otherwise(F.col("_offset") + F.row_number().over(w) - 1))
         .drop(bucket, "_offset")

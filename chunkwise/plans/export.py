@@ -24,6 +24,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkwise.local import local_frame
 from chunkwise.operators.chunks import chunk_counts, chunk_ranges
 from chunkwise.operators.ranking import key_order_value
 from chunkwise.plans.ddl import derive_create_table
@@ -156,7 +157,7 @@ def export_tables(spark: SparkSession, source, specs: list[TableSpec], dest: str
             summary = list(pool.map(one, specs))
     finally:
         fs.delete_own_dir(staging)
-    return spark.createDataFrame(summary, SUMMARY_SCHEMA)
+    return local_frame(spark, summary, SUMMARY_SCHEMA)
 
 
 def export_database(spark: SparkSession, source, catalog: ServerCatalog, dest: str,
@@ -170,7 +171,7 @@ def export_database(spark: SparkSession, source, catalog: ServerCatalog, dest: s
 
 def _union(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
     if not parts:
-        return spark.createDataFrame([], schema)
+        return local_frame(spark, [], schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chunkwise.local import local_frame
 from chunkwise.functions.literals import col_ref
 from chunkwise.sources.catalog import spark_types
 
@@ -33,7 +34,7 @@ def validate_table(spark: SparkSession, schema_name: str, table: str, df: DataFr
     expected = (spark_types(catalog_tables, catalog_columns)
                 .where((F.col("table_schema") == schema_name) & (F.col("table_name") == table))
                 .select("column_name", F.col("ordinal_position").alias("cat_pos"), "spark_type", "nullable"))
-    data_cols = spark.createDataFrame(
+    data_cols = local_frame(spark, 
         [(f.name, i + 1, spark_type_name(f.dataType)) for i, f in enumerate(df.schema.fields)],
         "column_name string, data_pos int, data_type string")
     if df.columns:
@@ -42,7 +43,7 @@ def validate_table(spark: SparkSession, schema_name: str, table: str, df: DataFr
             F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("long").alias("n_null"))
             for i, c in enumerate(df.columns)])).alias("x")).select("x.*")
     else:
-        null_rows = spark.createDataFrame([], "column_name string, n_null long")
+        null_rows = local_frame(spark, [], "column_name string, n_null long")
     joined = expected.join(data_cols, on="column_name", how="full_outer").join(null_rows, on="column_name", how="left")
     in_cat, in_data = F.col("cat_pos").isNotNull(), F.col("data_pos").isNotNull()
     return joined.select(

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkwise.local import local_frame
 from chunkwise.functions.identifiers import full_name, quote_identifier
 from chunkwise.functions.literals import with_tuple_sql
 from chunkwise.operators.chunks import chunk_ranges, n_chunks_exact, table_facts
@@ -127,13 +128,12 @@ class DumpLines:
 
 def materialized_ranges(df: DataFrame, spec: TableSpec, opts: DumpOptions, facts: dict,
                         scratch: str | None = None) -> DataFrame:
-    """The table's chunk ranges, computed once and cut from their lineage:
-    gathered into a local table when there are few chunks (bounded by
-    ``HEADER_BROADCAST_LIMIT``), otherwise written under ``scratch``."""
+    """The table's chunk ranges, computed once and cut from their lineage by
+    writing them under ``scratch``."""
     spark = df.sparkSession
     ranges = chunk_ranges(df, spec.split_key, opts.chunk_size, opts.keyless, n_keys=facts.get("n_keys"))
-    if facts["n_chunks"] <= HEADER_BROADCAST_LIMIT or scratch is None:
-        return spark.createDataFrame(ranges.collect(), ranges.schema)
+    if scratch is None:
+        return ranges
     ranges.write.parquet(scratch)
     return spark.read.parquet(scratch)
 
@@ -153,7 +153,7 @@ def dump_lines(df: DataFrame, spec: TableSpec, options: DumpOptions, facts: dict
     ranges = materialized_ranges(df, spec, opts, facts, scratch) if facts["n_rows"] else None
     if facts["keyed"]:
         bounds = header_bounds(ranges) if ranges is not None else \
-            df.sparkSession.createDataFrame([], "chunk_id long, _h_lo long, _h_hi long")
+            local_frame(df.sparkSession, [], "chunk_id long, _h_lo long, _h_hi long")
         if facts["n_chunks"] <= HEADER_BROADCAST_LIMIT:
             bounds = F.broadcast(bounds)
         stmts = stmts.join(bounds, on="chunk_id", how="left")
@@ -265,7 +265,7 @@ def _dump_table(df, spec, dest, opts, work_dir, facts, plan_dir) -> DumpResult:
         finally:
             fs.delete_own_dir(staging)
     files = file_summary(spark, built, spec, opts, {i: final[i] for i in expected})
-    files = spark.createDataFrame(files.collect(), files.schema)
+    files = local_frame(spark, files.collect(), files.schema)
     return DumpResult(files, built.facts, built.ranges, statement_count(built, opts))
 
 
@@ -287,7 +287,7 @@ def file_summary(spark: SparkSession, built: DumpLines, spec: TableSpec, opts: D
     """Per data file: ``file_name, n_chunks, n_rows, n_bytes``; chunk and row
     counts come from the chunk table, sizes from the file system."""
     fs = HadoopFS(spark)
-    sizes = spark.createDataFrame([(i, paths[i].rsplit("/", 1)[-1], fs.length(paths[i])) for i in sorted(paths)]
+    sizes = local_frame(spark, [(i, paths[i].rsplit("/", 1)[-1], fs.length(paths[i])) for i in sorted(paths)]
                                   or [(0, "", 0)], "file_id int, file_name string, n_bytes long")
     if not paths:
         sizes = sizes.where(F.lit(False))
@@ -297,6 +297,6 @@ def file_summary(spark: SparkSession, built: DumpLines, spec: TableSpec, opts: D
             F.count(F.lit(1)).alias("n_chunks"), F.sum("n_rows").alias("n_rows"))
     else:
         n = built.facts["n_rows"]
-        per_file = spark.createDataFrame([(1 % n_files, 1 if n else 0, n)], "file_id int, n_chunks long, n_rows long")
+        per_file = local_frame(spark, [(1 % n_files, 1 if n else 0, n)], "file_id int, n_chunks long, n_rows long")
     return sizes.join(per_file, on="file_id", how="left").select(
         "file_name", F.col("n_chunks").cast("long"), F.col("n_rows").cast("long"), "n_bytes")

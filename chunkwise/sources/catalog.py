@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chunkwise.local import local_frame
 from chunkwise.functions.identifiers import quote_identifier_col
 from chunkwise.operators.chunks import estimated_chunks
 
@@ -110,7 +111,7 @@ def select_table_names(tables: DataFrame, names: str | list[str]) -> DataFrame:
     """``(table_schema, table_name, found)`` for each distinct listed name."""
     spark = tables.sparkSession
     pairs = parse_table_list(names)
-    listed = spark.createDataFrame(pairs, "table_schema string, table_name string")
+    listed = local_frame(spark, pairs, "table_schema string, table_name string")
     present = base_tables(tables).select(*NAME_COLS).distinct().withColumn("found", F.lit(True))
     return listed.join(present, on=NAME_COLS, how="left").select(
         *NAME_COLS, F.coalesce(F.col("found"), F.lit(False)).alias("found"))
@@ -127,7 +128,7 @@ def select_tables(tables: DataFrame, databases: str | list[str] | None = None,
     if all_databases:
         return select_all_databases(tables)
     spark = tables.sparkSession
-    out = spark.createDataFrame([], "table_schema string, table_name string")
+    out = local_frame(spark, [], "table_schema string, table_name string")
     if databases:
         out = out.unionByName(select_databases(tables, databases))
     if names:

@@ -39,13 +39,12 @@ def batch_statement_lines(batch: DataFrame, table: str, rows_per_statement: int,
     if rows_per_statement < 1:
         raise ValueError("rows_per_statement must be at least 1 for streams")
     r = int(rows_per_statement)
-    spark = batch.sparkSession
     rendered = with_tuple_sql(batch.withColumn("_mid", F.monotonically_increasing_id()),
                               columns=batch.columns).select("_mid", "tuple_sql")
     pid = F.shiftright(F.col("_mid"), _LOW_BITS)
-    counts = rendered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n")).collect()
-    sizes = spark.createDataFrame([(int(c["_pid"]), int(c["_n"])) for c in counts] or [(0, 0)], "_pid long, _n long")
+    sizes = rendered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid"), _LOW_BITS)
+    # one row per input partition of the batch
     laid = rendered.withColumn("_pid", pid).join(F.broadcast(sizes), on="_pid", how="left").withColumn("_local", local)
     first = (F.col("_local") % r) == 0
     last = ((F.col("_local") % r) == r - 1) | (F.col("_local") == F.col("_n") - 1)

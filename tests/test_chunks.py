@@ -88,11 +88,17 @@ def test_labels_do_not_depend_on_partitioning(spark, monkeypatch):
     assert a == b
 
 
-def test_rank_plan_has_no_single_partition_exchange(spark, monkeypatch):
+def test_rank_plan_moves_no_table_rows_to_one_partition(spark, monkeypatch):
+    """Rows are ranked in windows partitioned by bucket; the only
+    single-partition exchange carries the per-bucket counts."""
     monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 50)
     df = _frame(spark, list(range(1000)))
     plan = assign_chunks(df, "k", 100)._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan
+    lines = plan.split("\n")
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert len(singles) == 1
+    assert "HashAggregate(keys=[_ck_r_bucket" in lines[singles[0] + 1]
+    assert "Exchange hashpartitioning(_ck_r_bucket" in plan
 
 
 def test_keyless_policy(spark):
