@@ -420,7 +420,7 @@ def definition_files(spark: SparkSession, data_dir: str) -> DataFrame:
     opts = DumpOptions(add_drop_table=True)
     for s in specs:
         write_definition_file(spark, s, s.ddl, dest, opts)
-    texts = spark.read.option("wholetext", True).text(dest).select(
+    texts = spark.read.text(dest, wholetext=True).select(
         F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("content"))
     names = local_frame(spark, [(s.schema, s.name, definition_file_name(s.schema, s.name, opts)) for s in specs],
                                   "table_schema string, table_name string, file_name string")

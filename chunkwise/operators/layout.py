@@ -22,7 +22,7 @@ from chunkwise.spec import NULL_CHUNK_ID, check_chunk_size
 _LOW_BITS = 33
 
 
-def _dense_positions(df: DataFrame) -> DataFrame:
+def dense_positions(df: DataFrame) -> DataFrame:
     """``df`` with ``_pos``, a dense 0-based position.
 
     Per-partition counts (one row per input partition) become running
@@ -52,7 +52,7 @@ def chunk_layout(df: DataFrame, split_key: str | None, chunk_size: int = 1000,
     if split_key is None:
         labelled = assign_chunks(df, None, n, keyless=keyless)
         count = (facts or table_facts(df, None))["n_rows"]
-        laid = _dense_positions(labelled)
+        laid = dense_positions(labelled)
         facts = {"n_rows": count, "n_keys": 0, "n_null": 0, "n_chunks": 1 if count else 0, "keyed": False}
         return laid.withColumn("_chunk_rows", F.lit(count).cast("long")), facts
     key = F.col("`" + split_key.replace("`", "``") + "`")
@@ -60,7 +60,7 @@ def chunk_layout(df: DataFrame, split_key: str | None, chunk_size: int = 1000,
     n_keys, n_null = facts["n_keys"], facts["n_null"]
     with_nulls = df.where(key.isNotNull()).withColumn("_pos", F.lit(None).cast("long"))
     if n_null:
-        null_rows = _dense_positions(df.where(key.isNull()))
+        null_rows = dense_positions(df.where(key.isNull()))
         with_nulls = with_nulls.unionByName(null_rows)
     ranked = assign_chunks(with_nulls, split_key, n, rank_col="_rank", n_keys=n_keys)
     c = F.col("chunk_id")

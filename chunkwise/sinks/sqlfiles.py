@@ -8,7 +8,7 @@ each file is loadable on its own.
 
 Execution: every rendered row becomes one text line carrying its own prefix
 (preamble, header, statement opening) and suffix (``,`` or ``;``). Rows are
-range-partitioned by file, sorted by chunk and position, and written by
+hash-partitioned by file, sorted by chunk and position, and written by
 Spark's text writer with one output file per file number; nothing is
 gathered per chunk or per file. Spark commits the files into a staging
 folder, and each is then renamed to its final name, so a final name only
@@ -19,16 +19,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkwise.local import local_frame
 from chunkwise.functions.identifiers import full_name, quote_identifier
 from chunkwise.functions.literals import with_tuple_sql
-from chunkwise.operators.chunks import chunk_ranges, n_chunks_exact, table_facts
-from chunkwise.operators.layout import chunk_header, chunk_layout, header_bounds, with_statements
+from chunkwise.functions.literals import col_ref
+from chunkwise.operators.chunks import assign_chunks_by_ranges, chunk_ranges, n_chunks_exact, table_facts
+from chunkwise.operators.ranking import key_order_value
+from chunkwise.operators.layout import chunk_header, dense_positions, header_bounds, with_statements
 from chunkwise.operators.statements import insert_prefix
-from chunkwise.spec import NULL_CHUNK_ID, TableSpec, check_chunk_size, check_compress_level, check_keyless_policy
+from chunkwise.spec import NULL_CHUNK_ID, SINGLE_CHUNK_ID, TableSpec, check_chunk_size, check_compress_level, check_keyless_policy
 from chunkwise.storage import HadoopFS, new_scratch_dir
 
 # Session settings at the top of every data file, one per line.
@@ -140,28 +142,72 @@ def materialized_ranges(df: DataFrame, spec: TableSpec, opts: DumpOptions, facts
 
 def dump_lines(df: DataFrame, spec: TableSpec, options: DumpOptions, facts: dict | None = None,
                scratch: str | None = None) -> DumpLines:
-    """``(file_id, chunk_id, _pos, value)``: one text line per row."""
+    """``(file_id, chunk_id, _wkey, _sortv, value)``: one text line per row,
+    already partitioned by ``file_id``.
+
+    Full rows cross the network once. Chunk ids come from the key-only chunk
+    plan (a binary search over range starts, no shuffle while the plan fits
+    ``RANGE_LOOKUP_LIMIT``); rows are rendered before the shuffle; the
+    position of a row inside its chunk comes from a window over the file
+    partitioning, which needs no further exchange.
+    """
     opts = options
     key = spec.split_key
+    spark = df.sparkSession
     if key is None:
         check_keyless_policy(opts.keyless)
         if opts.keyless == "error":
             raise ValueError(f"{spec.schema}.{spec.name} has no split key and the keyless policy is 'error'")
-    laid, facts = chunk_layout(df, key, opts.chunk_size, opts.keyless, facts)
-    rendered = with_tuple_sql(laid, columns=df.columns, timestamp_precision=opts.timestamp_precision)
-    stmts = with_statements(rendered, opts.rows_per_statement)
+    facts = dict(facts or table_facts(df, key))
+    n = opts.chunk_size
+    if facts["keyed"]:
+        facts["n_chunks"] = n_chunks_exact(facts["n_keys"], facts["n_null"], n)
+    else:
+        facts["n_chunks"] = 1 if facts["n_rows"] else 0
     ranges = materialized_ranges(df, spec, opts, facts, scratch) if facts["n_rows"] else None
+    if facts["keyed"]:
+        kcol = col_ref(key)
+        dtype = df.schema[key].dataType
+        keyed = df.where(kcol.isNotNull())
+        if ranges is not None and facts["n_keys"]:
+            keyed = assign_chunks_by_ranges(keyed, key, ranges)
+        else:
+            keyed = keyed.withColumn("chunk_id", F.lit(None).cast("long"))
+        rows = keyed.withColumns({"_sortv": key_order_value(kcol, dtype), "_wkey": F.lit(-1).cast("long"),
+                                  "_pos": F.lit(None).cast("long")})
+        if facts["n_null"]:
+            nulls = dense_positions(df.where(kcol.isNull()))
+            rows = rows.unionByName(nulls.withColumns({
+                "chunk_id": F.lit(NULL_CHUNK_ID).cast("long"), "_sortv": F.col("_pos"), "_wkey": F.col("_pos")}))
+        c = F.col("chunk_id")
+        n_keys = facts["n_keys"]
+        chunk_rows = (F.when(c == NULL_CHUNK_ID, F.lit(facts["n_null"]))
+                      .when(c == 0, F.least(F.lit(n + 1), F.lit(n_keys)))
+                      .otherwise(F.least(F.lit(n), F.lit(n_keys) - c * n - 1)))
+    else:
+        rows = dense_positions(df).withColumns({"chunk_id": F.lit(SINGLE_CHUNK_ID).cast("long"),
+                                                "_sortv": F.col("_pos"), "_wkey": F.col("_pos")})
+        chunk_rows = F.lit(facts["n_rows"])
+    n_files = int(opts.n_files)
+    rendered = with_tuple_sql(rows, columns=df.columns, timestamp_precision=opts.timestamp_precision)
+    slim = rendered.select(F.pmod(F.col("chunk_id"), F.lit(n_files)).cast("int").alias("file_id"), "chunk_id",
+                           "_wkey", "_sortv", "_pos", "tuple_sql")
+    n_parts = max(1, min(n_files, facts["n_chunks"]))
+    by_file = slim.repartition(n_parts, "file_id")
+    w = Window.partitionBy("file_id", "chunk_id", "_wkey").orderBy("_sortv")
+    laid = by_file.withColumn("_pos", F.coalesce(F.col("_pos"), F.row_number().over(w) - 1)).withColumn(
+        "_chunk_rows", chunk_rows.cast("long"))
+    stmts = with_statements(laid, opts.rows_per_statement)
     if facts["keyed"]:
         bounds = header_bounds(ranges) if ranges is not None else \
-            local_frame(df.sparkSession, [], "chunk_id long, _h_lo long, _h_hi long")
+            local_frame(spark, [], "chunk_id long, _h_lo long, _h_hi long")
         if facts["n_chunks"] <= HEADER_BROADCAST_LIMIT:
             bounds = F.broadcast(bounds)
         stmts = stmts.join(bounds, on="chunk_id", how="left")
     else:
         stmts = stmts.withColumns({"_h_lo": F.lit(None).cast("long"), "_h_hi": F.lit(None).cast("long")})
-    n_files = int(opts.n_files)
     c = F.col("chunk_id")
-    file_id = F.pmod(c, F.lit(n_files))
+    file_id = F.col("file_id")
     if facts["keyed"]:
         first_chunk = F.when(F.lit(facts["n_null"] > 0) & (file_id == n_files - 1), F.lit(NULL_CHUNK_ID)).otherwise(file_id)
     else:
@@ -177,7 +223,7 @@ def dump_lines(df: DataFrame, spec: TableSpec, options: DumpOptions, facts: dict
         F.col("tuple_sql"),
         F.when(F.col("_last_in_stmt"), F.lit(";")).otherwise(F.lit(",")),
     )
-    lines = stmts.select(file_id.cast("int").alias("file_id"), c.alias("chunk_id"), "_pos", value.alias("value"))
+    lines = stmts.select("file_id", "chunk_id", "_wkey", "_sortv", value.alias("value"))
     return DumpLines(lines, facts, ranges)
 
 
@@ -222,8 +268,6 @@ def dump_table(df: DataFrame, spec: TableSpec, dest: str, options: DumpOptions |
     fs = HadoopFS(spark)
     fs.mkdirs(dest)
     facts = table_facts(df, spec.split_key)
-    facts["n_chunks"] = (n_chunks_exact(facts["n_keys"], facts["n_null"], opts.chunk_size) if facts["keyed"]
-                         else (1 if facts["n_rows"] else 0))
     plan_dir = new_scratch_dir(spark, "plan", work_dir)
     try:
         return _dump_table(df, spec, dest, opts, work_dir, facts, plan_dir)
@@ -247,8 +291,7 @@ def _dump_table(df, spec, dest, opts, work_dir, facts, plan_dir) -> DumpResult:
         lines = built.lines
         if len(missing) < len(expected):
             lines = lines.where(F.col("file_id").isin(missing))
-        writer = (lines.repartitionByRange(max(1, len(missing)), "file_id")
-                  .sortWithinPartitions("file_id", "chunk_id", "_pos")
+        writer = (lines.sortWithinPartitions("file_id", "chunk_id", "_wkey", "_sortv")
                   .select("file_id", "value")
                   .write.partitionBy("file_id").option("maxRecordsPerFile", 0))
         if opts.compress:
