@@ -8,6 +8,8 @@ the table is exported as keyless.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,12 +48,14 @@ def checked_key(df: DataFrame, key: str | None) -> str | None:
 
 
 def declared_specs(spark: SparkSession, data_dir: str, tables: list[str]) -> list[TableSpec]:
-    specs = []
-    for t in tables:
-        df = _read(spark, data_dir, t)
-        key = checked_key(df, SHARED_KEYS[t])
-        specs.append(TableSpec(SCHEMA, t, key, None, (key,) if key else ()))
-    return specs
+    """Specs with declared keys, each checked for uniqueness (checks run as
+    concurrent jobs)."""
+    def spec(t: str) -> TableSpec:
+        key = checked_key(_read(spark, data_dir, t), SHARED_KEYS[t])
+        return TableSpec(SCHEMA, t, key, None, (key,) if key else ())
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return list(pool.map(spec, tables))
 
 
 def shared_chunk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
