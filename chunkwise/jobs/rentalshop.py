@@ -452,7 +452,7 @@ def reconcile_dump(spark: SparkSession, data_dir: str, dest: str, opts: DumpOpti
 
 
 
-# ---- reference SQL (DuckDB dialect) over the same tables, used as test oracles ----
+# ---- oracle SQL (DuckDB dialect): the same results stated as SQL over the same tables, for tests ----
 
 def _ranges_sql(table: str, key: str, size: int) -> str:
     return f"""
@@ -580,7 +580,7 @@ def _dry_run_sql() -> str:
 
 DRY_RUN_COUNTS_SQL = _dry_run_sql()
 
-REFERENCE_SQL = {
+ORACLE_SQL = {
     "chunk_ranges": PAYMENT_CHUNK_RANGES_SQL,
     "chunk_ranges_null_keys": MEMBER_CARD_NULLABLE_KEY_RANGES_SQL,
     "assign_chunks": PAYMENT_CHUNK_LABELS_SQL,

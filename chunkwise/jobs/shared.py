@@ -94,7 +94,7 @@ def embedding_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
     return render_rows(_read(spark, data_dir, "embeddings"), keep=["vec_id"])
 
 
-# ---- reference SQL (DuckDB dialect) over the same tables, used as test oracles ----
+# ---- oracle SQL (DuckDB dialect): the same results stated as SQL over the same tables, for tests ----
 
 ORDERS_STATEMENTS_SQL = r"""
 WITH r AS (SELECT *, row_number() OVER (ORDER BY o_orderkey) - 1 AS rk FROM orders),
@@ -138,7 +138,7 @@ UNION ALL
 SELECT 'conversations', count(*), (CASE WHEN count(*) > 0 THEN 1 ELSE 0 END)::BIGINT FROM conversations
 """
 
-REFERENCE_SQL = {
+ORACLE_SQL = {
     "insert_statements_orders": ORDERS_STATEMENTS_SQL,
     "chunk_counts": SHARED_CHUNK_COUNTS_SQL,
 }

@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL over the same Parquet tables."""
+"""Jobs against their DuckDB oracle SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ JOBS = {
     "insert_statements_orders": shared.orders_statements,
     "chunk_counts": shared.shared_chunk_counts,
 }
-SQL = {**rentalshop.REFERENCE_SQL, **shared.REFERENCE_SQL}
+SQL = {**rentalshop.ORACLE_SQL, **shared.ORACLE_SQL}
 
 
 def _norm(v):
@@ -57,7 +57,7 @@ def duck(data_root):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, duck, data_root, name):
+def test_job_matches_oracle_sql(spark, duck, data_root, name):
     got = [tuple(_norm(v) for v in r) for r in JOBS[name](spark, f"{data_root}/sf0.01").collect()]
     want = [tuple(_norm(v) for v in r) for r in duck.execute(SQL[name]).fetchall()]
     assert sorted(got, key=_key) == sorted(want, key=_key)
