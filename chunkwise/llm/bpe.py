@@ -222,6 +222,22 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
     return encode(text)
 
 
+def round_trip(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
+    """A ``struct<ids, decoded>`` column: the tokens of ``text``, and the text that they decode to."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        definition = spark.sparkContext.broadcast(f.read())
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def code(texts: pa.Array) -> pa.Array:
+        automaton = _compiled(definition.value)
+        ids = [automaton.encode(t.as_py() or "") for t in texts]
+        return pa.StructArray.from_arrays([pa.array(ids, type=pa.list_(pa.int32())),
+                                           pa.array(map(automaton.decode, ids), type=pa.string(), size=len(ids))],
+                                          names=["ids", "decoded"])
+
+    return code(text)
+
+
 def decoded_text(spark: SparkSession, ids: Column, tokenizer_file: str) -> Column:
     """The text that an ``array<int>`` column of tokens stands for; null ids give an empty text."""
     with open(tokenizer_file, encoding="utf-8") as f:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from chunkwise.llm import bpe, decontaminate
+from chunkwise.llm import bpe, decontaminate, fingerprints, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,14 +23,69 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and what they decode to, as digests."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    path = tokenizer_path()
-    coded = docs.select("doc_id", bpe.token_ids(spark, F.col("text"), path).alias("ids"))
+    coded = docs.select("doc_id", bpe.round_trip(spark, F.col("text"), tokenizer_path()).alias("coded"))
     return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_text(spark, F.col("ids"), path), 256).alias("decoded_sha256"))
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it holds, edits allowed."""
     return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of near equal bytes."""
+    sharded = sharding.shard_by_size(_table(spark, data_dir, "documents"), 24)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _with_next_text(docs: DataFrame, ranges: int = 512) -> DataFrame:
+    """Each document with the next one's id and text, by descending id; the first follows the last.
+
+    Ids are cut into ranges, so that no task sees all documents. The first of
+    each range is also a guest at the end of the range before it.
+    """
+    shares = [k / ranges for k in range(1, ranges)]
+    cuts = sorted(set(docs.agg(F.percentile_approx("doc_id", F.lit(shares), 10_000)).first()[0] or []))
+    docs = docs.withColumn("range", sharding.range_of(F.col("doc_id"), cuts))
+    firsts = sorted(docs.groupBy("range").agg(F.max("doc_id").alias("first")).collect())
+    hosts = [r.range for r in firsts[1:] + firsts[:1]]
+    guest = F.get(F.lit(hosts or [0]), F.array_position(F.lit([r.first for r in firsts] or [0]), F.col("doc_id")).cast("int") - 1)
+    seats = docs.select("doc_id", "text", F.posexplode(F.array_compact(F.array("range", guest))).alias("guest", "range"))
+    down = W.partitionBy("range").orderBy("guest", F.desc("doc_id"))
+    return (seats.select("doc_id", "text", "guest", F.lead("doc_id").over(down).alias("next_id"), F.lead("text").over(down).alias("next_text"))
+            .where("guest = 0").drop("guest"))
+
+
+def _hex(hashes: Column) -> Column:
+    return F.concat_ws("-", F.transform(hashes, lambda h: F.hex(h)))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of a half-replaced copy, and how alike they are.
+
+    In the copy, the second half is replaced by the beginning of the next
+    document by descending id.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    lexicon = fingerprints.band_lexicon(docs)
+    paired = _with_next_text(docs)
+    n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
+    versions = paired.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.explode(F.array(
+        F.struct(F.lit(False).alias("edited"), F.col("text").alias("body"), F.lit("").alias("sha")),
+        F.struct(F.lit(True).alias("edited"), edited.alias("body"), F.sha2(edited, 256).alias("sha")))).alias("v"))
+    marks = fingerprints.fingerprints(versions.select("doc_id", "next_id", "n_chars", "v.*"), lexicon,
+                                      ["doc_id", "next_id", "n_chars", "edited", "sha"], "body")
+    both = marks.groupBy("doc_id", "next_id", "n_chars").agg(
+        F.max("sha").alias("edited_sha256"), F.max(F.when(~F.col("edited"), F.col("hashes"))).alias("own"),
+        F.max(F.when(F.col("edited"), F.col("hashes"))).alias("changed"))
+    following = both.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next_own"))
+    return both.join(following, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", _hex(F.col("own")).alias("fingerprint"),
+        _hex(F.col("changed")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
+        fingerprints.likeness(F.col("own"), F.col("next_own")).alias("near_next"))
