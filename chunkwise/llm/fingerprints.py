@@ -14,11 +14,15 @@ the lexicon safe to broadcast.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Inverse document frequency, ln(documents / documents with the term), from and to.
 IDF_BAND = (2.0, 7.0)
+#: First bits of a term that say where the lexicon keeps it.
+SHELF_BITS = 14
 #: Randomised subsets in each group.
 SUBSETS = 32
 #: A subset of each group holds one in this many of the lexicon's terms; the thinner groups serve longer documents.
@@ -28,17 +32,29 @@ FULL_WEIGHT = 8
 
 
 def distinct_terms(text: Column) -> Column:
-    """The distinct lower-case words of a text."""
-    return F.array_distinct(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), lambda w: w != ""))
+    """Hashes of the distinct lower-case words of a text."""
+    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), lambda w: w != "")
+    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+
+
+def _shelf(term: Column) -> Column:
+    return F.shiftrightunsigned(term, 64 - SHELF_BITS).cast("int")
 
 
-def band_lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """The terms (as hashes) whose inverse document frequency lies within the band."""
+def band_lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, float] = IDF_BAND) -> Column:
+    """The terms whose inverse document frequency lies within the band, as a scalar subquery for a column of its own.
+
+    Its value is an array of shelves; a term stands on the shelf that its first
+    bits number, so that looking it up takes a few steps.
+    """
     total = docs.count()
-    low, high = (total * 2.718281828459045 ** -x for x in reversed(band))
-    return (docs.select(F.explode(distinct_terms(F.col(text_col))).alias("word"))
-            .groupBy(F.xxhash64("word").alias("term")).agg(F.count(F.lit(1)).alias("df"))
-            .where(F.col("df").between(low, high)).select("term"))
+    low, high = (total * math.exp(-x) for x in reversed(band))
+    terms = (docs.select(F.explode(distinct_terms(F.col(text_col))).alias("term"))
+             .groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df").between(low, high)))
+    shelves = terms.groupBy(_shelf(F.col("term")).alias("shelf")).agg(F.collect_list("term").alias("terms"))
+    every = docs.sparkSession.range(1 << SHELF_BITS).select(F.col("id").cast("int").alias("shelf")).join(shelves, "shelf", "left")
+    ordered = F.array_sort(F.collect_list(F.struct("shelf", F.coalesce("terms", F.array().cast("array<bigint>")).alias("terms"))))
+    return every.agg(F.transform(ordered, lambda x: x["terms"]).alias("shelves")).scalar()
 
 
 def _subset_hashes(terms: Column) -> Column:
@@ -66,18 +82,14 @@ def _subset_hashes(terms: Column) -> Column:
                        lambda run: F.when(run["subset"] < 0, run["done"]).otherwise(F.array_append(run["done"], code(run))))
 
 
-def fingerprints(docs: DataFrame, lexicon: DataFrame, key_cols: list[str], text_col: str = "text") -> DataFrame:
-    """``key_cols`` with ``hashes``, one number for each lexicon subset that the text has terms of.
+def fingerprint(text: Column, lexicon: Column) -> Column:
+    """One number for each lexicon subset that the text has terms of.
 
-    Texts with equal sets of lexicon terms have equal hashes. A text without
-    any, such as a null or empty one, has an empty array. ``key_cols`` should name
-    each row; rows that are equal in them are taken as one document.
+    Texts with equal sets of lexicon terms have equal fingerprints. A text
+    without any, such as a null or empty one, has an empty array.
     """
-    words = docs.select(*key_cols, F.explode_outer(F.transform(distinct_terms(F.col(text_col)), lambda w: F.xxhash64(w))).alias("term"))
-    known = F.broadcast(lexicon.withColumn("known", F.lit(True)))
-    kept = words.join(known, "term", "left").groupBy(*key_cols).agg(
-        F.sort_array(F.collect_set(F.when(F.col("known"), F.col("term")))).alias("terms"))
-    return kept.select(*key_cols, _subset_hashes(F.col("terms")).alias("hashes"))
+    known = F.filter(distinct_terms(text), lambda t: F.array_contains(F.get(lexicon, _shelf(t)), t))
+    return _subset_hashes(F.array_sort(known))
 
 
 def likeness(a: Column, b: Column) -> Column:

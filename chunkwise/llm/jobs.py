@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from chunkwise.llm import bpe, decontaminate, fingerprints, sharding
+from chunkwise.llm import bpe, chat, decontaminate, fingerprints, sharding, toxicity, webtext
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +35,25 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.learn(docs, _table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return webtext.extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with legal roles, as pieces of rendered chat."""
+    return chat.format_chats(_table(spark, data_dir, "conversations"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards of near equal bytes."""
     sharded = sharding.shard_by_size(_table(spark, data_dir, "documents"), 24)
@@ -42,8 +61,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.lit(None).cast("int").alias("grown_shard"))
 
 
-def _with_next_text(docs: DataFrame, ranges: int = 512) -> DataFrame:
-    """Each document with the next one's id and text, by descending id; the first follows the last.
+def _with_next(docs: DataFrame, ranges: int = 512) -> DataFrame:
+    """Each document with the next one's columns, by descending id; the first follows the last.
 
     Ids are cut into ranges, so that no task sees all documents. The first of
     each range is also a guest at the end of the range before it.
@@ -54,10 +73,10 @@ def _with_next_text(docs: DataFrame, ranges: int = 512) -> DataFrame:
     firsts = sorted(docs.groupBy("range").agg(F.max("doc_id").alias("first")).collect())
     hosts = [r.range for r in firsts[1:] + firsts[:1]]
     guest = F.get(F.lit(hosts or [0]), F.array_position(F.lit([r.first for r in firsts] or [0]), F.col("doc_id")).cast("int") - 1)
-    seats = docs.select("doc_id", "text", F.posexplode(F.array_compact(F.array("range", guest))).alias("guest", "range"))
-    down = W.partitionBy("range").orderBy("guest", F.desc("doc_id"))
-    return (seats.select("doc_id", "text", "guest", F.lead("doc_id").over(down).alias("next_id"), F.lead("text").over(down).alias("next_text"))
-            .where("guest = 0").drop("guest"))
+    seats = docs.select("*", F.posexplode(F.array_compact(F.array("range", guest))).alias("guest", "seat"))
+    down = W.partitionBy("seat").orderBy("guest", F.desc("doc_id"))
+    following = [F.lead(c).over(down).alias(f"next_{c}") for c in docs.columns if c != "range"]
+    return seats.select("*", *following).where("guest = 0")
 
 
 def _hex(hashes: Column) -> Column:
@@ -72,20 +91,13 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     lexicon = fingerprints.band_lexicon(docs)
-    paired = _with_next_text(docs)
-    n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
-    versions = paired.select("doc_id", "next_id", F.length("text").cast("long").alias("n_chars"), F.explode(F.array(
-        F.struct(F.lit(False).alias("edited"), F.col("text").alias("body"), F.lit("").alias("sha")),
-        F.struct(F.lit(True).alias("edited"), edited.alias("body"), F.sha2(edited, 256).alias("sha")))).alias("v"))
-    marks = fingerprints.fingerprints(versions.select("doc_id", "next_id", "n_chars", "v.*"), lexicon,
-                                      ["doc_id", "next_id", "n_chars", "edited", "sha"], "body")
-    both = marks.groupBy("doc_id", "next_id", "n_chars").agg(
-        F.max("sha").alias("edited_sha256"), F.max(F.when(~F.col("edited"), F.col("hashes"))).alias("own"),
-        F.max(F.when(F.col("edited"), F.col("hashes"))).alias("changed"))
-    following = both.select(F.col("doc_id").alias("next_id"), F.col("own").alias("next_own"))
-    return both.join(following, "next_id").select(
-        "doc_id", "n_chars", "edited_sha256", _hex(F.col("own")).alias("fingerprint"),
-        _hex(F.col("changed")).alias("edited_fingerprint"),
+    marked = docs.withColumn("lexicon", lexicon).select("doc_id", "text", fingerprints.fingerprint(F.col("text"), F.col("lexicon")).alias("own"))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
+    changed = (_with_next(marked).withColumn("edited", edited).withColumn("lexicon", lexicon)
+               .withColumn("changed", fingerprints.fingerprint(F.col("edited"), F.col("lexicon"))))
+    return changed.select(
+        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        _hex(F.col("own")).alias("fingerprint"), _hex(F.col("changed")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         fingerprints.likeness(F.col("own"), F.col("next_own")).alias("near_next"))
