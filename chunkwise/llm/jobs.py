@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from chunkwise.llm import bpe, chat, decontaminate, fingerprints, sharding, toxicity, webtext
+from chunkwise.llm import bpe, chat, decontaminate, fingerprints, neardup, repeats, sharding, toxicity, webtext
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +35,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones have."""
+    cut = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to; its first one is kept."""
+    grouped = neardup.near_duplicates(_table(spark, data_dir, "documents"))
+    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labels."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
