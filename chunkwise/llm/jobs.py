@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from chunkwise.llm import bpe, chat, decontaminate, fingerprints, neardup, repeats, sharding, toxicity, webtext
+from chunkwise.llm import bpe, chat, decontaminate, fingerprints, neardup, ngram, repeats, sharding, toxicity, webtext
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,6 +58,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log chances of every document, under a model of the words of six sevenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model = ngram.learn(docs.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), ngram.text_scores(spark, F.col("text"), model).alias("s"))
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.words.tokens).cast("long").alias("train_tokens"),
+                         "s.base_score", "s.score")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return webtext.extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -34,9 +34,9 @@ BASE = 1.01
 LINK_PERCENT = 85
 WORTH_CONFIRMING = 0.71
 #: An estimate that leaves no doubt about a link.
-SURE = 0.96
+SURE = 0.93
 #: Members next to a bucket's centre that the others are compared with, and a bucket's most members.
-CENTRES, BUCKET_ROWS = 8, 4096
+CENTRES, BUCKET_ROWS = 5, 4096
 
 _PLACE = mixed(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 _FACTOR = mixed(np.arange(101, 101 + REGISTERS, dtype=np.uint64)) | np.uint64(1)
@@ -239,7 +239,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def set_of(texts: pa.Array) -> pa.Array:
         return pa.array((s.view(np.int64) for s in shingle_sets(texts)), pa.list_(pa.int64()), size=len(texts))
 
-    sets = source.join(wanted, "doc", "left_semi").select("doc", F.arrow_udf(set_of, "array<bigint>")("body").alias("shingles"))
+    sets = source.join(wanted.hint("merge"), "doc", "left_semi").select("doc", F.arrow_udf(set_of, "array<bigint>")("body").alias("shingles"))
     both = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right")), "b"))
     shared = F.size(F.array_intersect("left", "right"))

@@ -31,7 +31,7 @@ RUN = 64
 #: Bytes of text that are handled together.
 PACK_BYTES = 12_000_000
 #: Stretches that are sorted in one transform, unless an anchor has more.
-SORTED_TOGETHER = 3000
+SORTED_TOGETHER = 1000
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,42 +78,45 @@ def sorted_windows(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> t
     """
     n = len(first)
     end = first + length
-    symbols = data.astype(np.uint16) + 1
+    symbols = data + np.uint8(1)  # no byte of UTF-8 is 255
     transform = symbols[end - 1]
-    string, size = np.arange(n, dtype=np.int32), np.zeros(n, np.int32)
-    repeated = np.zeros(n, bool)
+    suffix = np.arange(n, dtype=np.int32 if n < 1 << 24 else np.int64) << 7  # a string's number, then the suffix's length
+    repeated = np.zeros(0, bool)
     at = np.arange(n)
     words = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
     steps = [*range(0, LENGTH - 7, 8), LENGTH - 8]
     for done in range(1, int(length.max()) + 1):
         active = np.flatnonzero(length >= done)
-        rank = np.empty(len(transform), np.int64)
-        rank[np.argsort(transform, kind="stable")] = np.arange(len(transform))
-        new = n + rank[at[active]] - int((transform == 0).sum())
+        order = np.argsort(transform, kind="stable")
+        rank = np.empty(len(transform), np.int32)
+        rank[order] = np.arange(len(transform), dtype=np.int32)
+        new = rank[at[active]] + (n - int(np.searchsorted(transform[order[:n + 1]], 1)))
         old = np.ones(len(transform) + len(active), bool)
         old[new] = False
 
         def grown(values: np.ndarray, added) -> np.ndarray:
             out = np.empty(len(old), values.dtype)
-            out[old], out[new] = values, added
+            out[old] = values
+            out[new] = added
             return out
 
-        start = end[active] - done
-        transform = grown(transform, np.where(length[active] > done, symbols[start - 1], 0))
-        string, size, repeated = grown(string, active), grown(size, done), grown(repeated, False)
+        transform = grown(transform, np.where(length[active] > done, symbols[end[active] - done - 1], np.uint8(0)))
+        suffix = grown(suffix, active << 7 | done)
         at[active] = new
         if done >= LENGTH:
+            repeated = grown(repeated, False) if len(repeated) else np.zeros(len(old), bool)
             changed = np.concatenate([new, new + 1])
             changed = changed[(changed > 0) & (changed < len(old))]
-            a = end[string[changed]] - size[changed]
-            b = end[string[changed - 1]] - size[changed - 1]
-            equal = (size[changed] >= LENGTH) & (size[changed - 1] >= LENGTH)
-            a, b = np.where(equal, a, 0), np.where(equal, b, 0)
+            own, other = suffix[changed], suffix[changed - 1]
+            equal = (own & 127 >= LENGTH) & (other & 127 >= LENGTH)
+            a = np.where(equal, end[own >> 7] - (own & 127), 0)
+            b = np.where(equal, end[other >> 7] - (other & 127), 0)
             for s in steps:
                 equal &= words[a + s] == words[b + s]
             repeated[changed] = equal
-    windows = np.flatnonzero(size >= LENGTH)
-    return string[windows], (length[string[windows]] - size[windows]).astype(np.int64), np.cumsum(~repeated[windows]) - 1
+    windows = np.flatnonzero(suffix & 127 >= LENGTH)
+    string, size = suffix[windows] >> 7, suffix[windows] & 127
+    return string, (length[string] - size).astype(np.int64), np.cumsum(~repeated[windows]) - 1
 
 
 def verdicts(texts: pa.Array, runs: np.ndarray, anchors: np.ndarray, docs: np.ndarray) -> np.ndarray:
