@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from chunkwise.functions.search import range_of
 from chunkwise.llm import bpe, chat, decontaminate, fingerprints, neardup, ngram, repeats, sharding, toxicity, webtext
 
 
@@ -93,7 +94,7 @@ def _with_next(docs: DataFrame, ranges: int = 512) -> DataFrame:
     """
     shares = [k / ranges for k in range(1, ranges)]
     cuts = sorted(set(docs.agg(F.percentile_approx("doc_id", F.lit(shares), 10_000)).first()[0] or []))
-    docs = docs.withColumn("range", sharding.range_of(F.col("doc_id"), cuts))
+    docs = docs.withColumn("range", range_of(F.col("doc_id"), cuts))
     firsts = sorted(docs.groupBy("range").agg(F.max("doc_id").alias("first")).collect())
     hosts = [r.range for r in firsts[1:] + firsts[:1]]
     guest = F.get(F.lit(hosts or [0]), F.array_position(F.lit([r.first for r in firsts] or [0]), F.col("doc_id")).cast("int") - 1)

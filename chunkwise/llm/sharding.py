@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from chunkwise.functions.search import range_of
 from chunkwise.storage import new_scratch_dir
 
 #: Key ranges for each shard; a shard's size is off by about one range.
@@ -41,20 +42,6 @@ def _splitters(sized: DataFrame, total: int, ranges: int) -> list[int]:
     return sorted({int(c) for c in cuts or []})
 
 
-def range_of(key: Column, cuts: list[int]) -> Column:
-    """How many of the sorted ``cuts`` are at most ``key``, by binary search."""
-    if not cuts:
-        return F.lit(0)
-    steps = [1 << b for b in reversed(range(len(cuts).bit_length()))]
-    table = F.lit(cuts)
-
-    def narrowed(found: Column, step: Column) -> Column:
-        there = found + step
-        return F.when((there <= len(cuts)) & (F.get(table, there - 1) <= key), there).otherwise(found)
-
-    return F.aggregate(F.lit(steps), F.lit(0), narrowed)
-
-
 def shard_by_size(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each record: its id, size, text_crc32, shard and slot.
 
