@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from chunkwise.local import local_frame
 from chunkwise.functions.literals import col_ref
+from chunkwise.functions.search import range_of
 from chunkwise.operators.ranking import (
     bucketize,
     key_order_value,
@@ -32,11 +33,8 @@ from chunkwise.operators.ranking import (
 )
 from chunkwise.spec import NULL_CHUNK_ID, SINGLE_CHUNK_ID, check_chunk_size, check_keyless_policy
 
-# Ranges are located by a binary search over their lower bounds; up to this
-# many bounds are shipped to the tasks (8 bytes each), beyond it a join on
-# coarse buckets takes over.
-RANGE_LOOKUP_LIMIT = 2_000_000
-_EXACT_DOUBLE_LIMIT = 2**53
+# Buckets in which rows and ranges meet, at most; their starts are sent to the tasks.
+RANGE_LOOKUP_LIMIT = 4096
 
 RANGES_SCHEMA = "chunk_id long, lo long, hi long, kind string, n_rows long"
 
@@ -180,67 +178,34 @@ def assign_chunks_by_ranges(df: DataFrame, split_key: str, ranges: DataFrame, ou
                             lookup_limit: int = RANGE_LOOKUP_LIMIT) -> DataFrame:
     """Label rows with the chunk whose ``[lo, hi]`` range holds their key.
 
-    ``ranges`` are contiguous and ascending, as ``chunk_ranges`` gives them
-    (possibly computed earlier, such as on a snapshot). Rows whose key lies
-    in no range are dropped; null keys get chunk -1 when ``ranges`` has a
-    null chunk. Up to ``lookup_limit`` ranges, the lower bounds go to the
-    tasks and each row finds its range by binary search, with no shuffle;
-    beyond it, rows and ranges meet in an equi-join on coarse buckets.
+    ``ranges`` are contiguous and ascending with consecutive chunk ids, as
+    ``chunk_ranges`` gives them (possibly computed earlier, such as on a
+    snapshot). Rows whose key lies in no range are dropped; null keys get
+    chunk -1 when ``ranges`` has a null chunk. Every m-th range start, at most
+    ``lookup_limit`` of them, begins a bucket; rows and ranges meet in a join
+    on the bucket, and keys are compared as 64-bit integers.
     """
     dtype = df.schema[split_key].dataType
     ov, _ = _ranges_in_order_values(ranges)
+    bounded = ov.where(F.col("chunk_id") >= 0)
     stats = ov.agg(
         F.count_if(F.col("chunk_id") >= 0).alias("k"),
+        F.min(F.when(F.col("chunk_id") >= 0, F.col("chunk_id"))).alias("first"),
         F.count_if(F.col("chunk_id") == NULL_CHUNK_ID).alias("has_null"),
-        F.max(F.abs(F.col("lo"))).alias("max_lo"), F.max(F.abs(F.col("hi"))).alias("max_hi"),
     ).first()
-    k, has_null = int(stats["k"]), int(stats["has_null"]) > 0
-    bound = max(abs(stats["max_lo"] or 0), abs(stats["max_hi"] or 0))
+    every = max(1, math.ceil(int(stats["k"]) / lookup_limit))
+    starts = sorted(r["lo"] for r in bounded.where((F.col("chunk_id") - F.lit(stats["first"] or 0)) % every == 0).select("lo").collect())
     keyed = df.withColumn("_ak_k", key_order_value(col_ref(split_key), dtype))
-    nulls = keyed.where(F.col("_ak_k").isNull())
-    nonnull = keyed.where(F.col("_ak_k").isNotNull())
-    if k == 0:
-        labelled = nonnull.where(F.lit(False)).withColumn(out, F.lit(None).cast("long"))
-    elif k <= lookup_limit and bound < _EXACT_DOUBLE_LIMIT:
-        rows = ov.where(F.col("chunk_id") >= 0).orderBy("chunk_id").select("chunk_id", "lo", "hi").collect()
-        los = [r["lo"] for r in rows]
-        ids = [r["chunk_id"] for r in rows]
-        last_hi = rows[-1]["hi"]
-        contiguous = all(rows[i]["hi"] is not None and rows[i]["hi"] + 1 == los[i + 1] for i in range(len(rows) - 1))
-        if not contiguous or any(los[i] >= los[i + 1] for i in range(len(los) - 1)):
-            raise ValueError("ranges must be contiguous and ascending")
-        splits = [float("-inf")] + [float(x) for x in los] + [float("inf")]
-        labelled = bucketize(nonnull, "_ak_k", splits, "_ak_b").where(F.col("_ak_b") >= 1)
-        if last_hi is not None:
-            labelled = labelled.where(F.col("_ak_k") <= F.lit(last_hi))
-        if ids == list(range(ids[0], ids[0] + len(ids))):
-            chunk = F.col("_ak_b") - 1 + F.lit(ids[0])
-        else:
-            raise ValueError("chunk ids of the ranges must be consecutive")
-        labelled = labelled.withColumn(out, chunk.cast("long")).drop("_ak_b")
-    else:
-        labelled = _assign_by_coarse_join(nonnull, ov, out, lookup_limit)
-    if has_null:
-        nulls = nulls.withColumn(out, F.lit(NULL_CHUNK_ID).cast("long"))
+    rows = keyed.where(F.col("_ak_k").isNotNull()).withColumn("_ak_b", range_of(F.col("_ak_k"), starts))
+    held = bounded.select(F.col("chunk_id").cast("long").alias(out), F.col("lo").alias("_ak_lo"),
+                          F.coalesce("hi", F.lit(2**63 - 1)).alias("_ak_hi"), range_of(F.col("lo"), starts).alias("_ak_b"))
+    held = held.withColumnRenamed("_ak_b", "_ak_rb")
+    labelled = rows.join(held, on=[rows["_ak_b"] == held["_ak_rb"], rows["_ak_k"].between(held["_ak_lo"], held["_ak_hi"])])
+    labelled = labelled.select(*[col_ref(c) for c in df.columns if c != out], col_ref(out))
+    if int(stats["has_null"]):
+        nulls = keyed.where(F.col("_ak_k").isNull()).withColumn(out, F.lit(NULL_CHUNK_ID).cast("long")).drop("_ak_k")
         labelled = labelled.unionByName(nulls)
-    return labelled.drop("_ak_k")
-
-
-def _assign_by_coarse_join(rows: DataFrame, ranges_ov: DataFrame, out: str, lookup_limit: int) -> DataFrame:
-    """Range lookup for very many ranges: join on coarse buckets whose
-    boundaries are every M-th range start, so each bucket holds M ranges."""
-    bounded = ranges_ov.where(F.col("chunk_id") >= 0)
-    k = bounded.count()
-    m = max(1, math.ceil(k / lookup_limit))
-    coarse = [r["lo"] for r in bounded.where(F.col("chunk_id") % m == 0).orderBy("lo").select("lo").collect()]
-    splits = [float("-inf")] + [float(x) for x in coarse] + [float("inf")]
-    left = bucketize(rows, "_ak_k", splits, "_ak_b")
-    right = bucketize(bounded.select(F.col("chunk_id").alias("_ak_c"), F.col("lo").alias("_ak_lo"),
-                                     F.col("hi").alias("_ak_hi")), "_ak_lo", splits, "_ak_b")
-    cond = [left["_ak_b"] == right["_ak_b"], left["_ak_k"] >= right["_ak_lo"],
-            left["_ak_k"] <= F.coalesce(right["_ak_hi"], F.lit(2**63 - 1))]
-    joined = left.join(right, on=cond, how="inner")
-    return joined.withColumn(out, F.col("_ak_c")).drop("_ak_b", "_ak_c", "_ak_lo", "_ak_hi")
+    return labelled
 
 
 def merge_ranges_to_predicates(ranges: DataFrame, n_predicates: int = 64) -> DataFrame:

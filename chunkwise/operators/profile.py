@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,6 +94,11 @@ def _float_findings(col, dtype):
     return None
 
 
+def _named(column: str) -> Callable[[Column], Column]:
+    """Pair a reason with its column; a lambda's second argument would be the position."""
+    return lambda reason: F.struct(F.lit(column).alias("column_name"), reason.alias("reason"))
+
+
 def find_unrenderable_values(df: DataFrame, table: str, split_key: str | None) -> DataFrame:
     """One row per NaN or infinite value (array elements included):
     ``table_name, key_value, column_name, reason``."""
@@ -99,8 +106,7 @@ def find_unrenderable_values(df: DataFrame, table: str, split_key: str | None) -
     for field in df.schema.fields:
         found = _float_findings(col_ref(field.name), field.dataType)
         if found is not None:
-            parts.append(F.transform(found, lambda r, name=field.name: F.struct(F.lit(name).alias("column_name"),
-                                                                                 r.alias("reason"))))
+            parts.append(F.transform(found, _named(field.name)))
     spark = df.sparkSession
     schema = "table_name string, key_value string, column_name string, reason string"
     if not parts:
