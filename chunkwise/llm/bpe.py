@@ -18,8 +18,10 @@ from __future__ import annotations
 import functools
 import json
 import re
+from array import array
 from collections.abc import Iterable
 
+import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
@@ -68,18 +70,17 @@ class TokenizationAutomaton:
             parts[joined] = (*pair, rank)
         self._last_pieces = {i: self._edge(i, parts, 1) for i in model["vocab"].values()}
         self._first_pieces = {i: self._edge(i, parts, 0) for i in model["vocab"].values()}
-        self._arcs: dict[tuple[int, int], bool] = {}
-        self._trie: dict[int, int] = {}
-        self._token_at: dict[int, int] = {}
-        self._fill_trie({as_bytes[name]: i for name, i in model["vocab"].items()})
+        self._arcs: dict[int, bool] = {}
+        self._trie = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._token_at: dict[str, int] = {}
+        self._fill_trie({as_bytes[name].decode("latin-1"): i for name, i in model["vocab"].items()})
         self._length = {i: len(label) for i, label in self.labels.items()}
         self._longest_label = max(self._length.values())
-        self._shorter = {i: self._longest(as_bytes[name][:-1], 0) for name, i in model["vocab"].items()}
+        self._shorter = {i: self._token_at[as_bytes[name][:-1].decode("latin-1")] for name, i in model["vocab"].items()}
         self._split = regex.compile(WORD_PATTERN).findall
         self._special_split = (regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")").split
                                if self.special else None)
-        self._stretches: dict[str, tuple[int, ...]] = {}
-        self._words: dict[str, tuple[int, ...]] = {}
+        self._stretches: dict[str, array] = {}
 
     @staticmethod
     def _edge(token: int, parts: dict[int, tuple[int, int, int]], side: int) -> list[tuple[int, int]]:
@@ -91,17 +92,14 @@ class TokenizationAutomaton:
             pieces.append((token, rank))
         return pieces
 
-    def _fill_trie(self, tokens: dict[bytes, int]) -> None:
-        nodes = 0
-        for text, token in tokens.items():
-            node = 0
-            for byte in text:
-                key = node << 8 | byte
-                if key not in self._trie:
-                    nodes += 1
-                    self._trie[key] = nodes
-                node = self._trie[key]
-            self._token_at[node] = token
+    def _fill_trie(self, tokens: dict[str, int]) -> None:
+        """Store the tokens, and for each of their beginnings the longest token that it begins with."""
+        self._token_at[""] = -1
+        for text in sorted(tokens):  # a beginning comes before what it begins
+            self._trie.add_word(text, 1)
+            found = -1
+            for end in range(1, len(text) + 1):
+                found = self._token_at.setdefault(text[:end], tokens.get(text[:end], found))
 
     def _has_arc(self, token: int, following: int) -> bool:
         """Whether ``following`` may come after ``token``.
@@ -117,8 +115,8 @@ class TokenizationAutomaton:
                     return False
         return True
 
-    def encode_word(self, word: bytes) -> list[int]:
-        """The tokens on the one path that spells ``word``.
+    def encode_word(self, word: str) -> list[int]:
+        """The tokens on the one path that spells ``word``, which has a character for each byte.
 
         The longest token is tried first at each place. A place that cannot be
         left again is dead for good, as only one path leads to it.
@@ -137,9 +135,10 @@ class TokenizationAutomaton:
                 token = shorter[token]
                 continue
             if path:
-                arc = arcs.get((path[-1], token))
+                border = path[-1] << 32 | token
+                arc = arcs.get(border)
                 if arc is None:
-                    arc = arcs[path[-1], token] = self._has_arc(path[-1], token)
+                    arc = arcs[border] = self._has_arc(path[-1], token)
                 if not arc:
                     token = shorter[token]
                     continue
@@ -148,15 +147,10 @@ class TokenizationAutomaton:
             token = self._longest(word, start)
         return path
 
-    def _longest(self, word: bytes, start: int) -> int:
+    def _longest(self, word: str, start: int) -> int:
         """The longest token that ``word`` has at ``start``."""
-        trie, token_at, node, found = self._trie, self._token_at, 0, -1
-        for byte in word[start:start + self._longest_label]:
-            node = trie.get(node << 8 | byte, -1)
-            if node < 0:
-                break
-            found = token_at.get(node, found)
-        return found
+        ahead = word[start:start + self._longest_label]
+        return self._token_at[ahead[:self._trie.longest_prefix(ahead)]]
 
     def _encode_part(self, part: str, ids: list[int]) -> None:
         """Append the tokens of text without special tokens.
@@ -176,14 +170,11 @@ class TokenizationAutomaton:
                 if tokens is None:
                     if len(known) >= REMEMBERED_STRETCHES:
                         known.clear()
-                        self._words.clear()
                         self._arcs.clear()
                     tokens = []
                     for word in self._split(stretch):
-                        if word not in self._words:
-                            self._words[word] = tuple(self.encode_word(word.encode()))
-                        tokens += self._words[word]
-                    known[stretch] = tuple(tokens)
+                        tokens += known.get(word) or self.encode_word(word.encode().decode("latin-1"))
+                    known[stretch] = tokens = array("i", tokens)
                 ids += tokens
 
     def encode(self, text: str) -> list[int]:
