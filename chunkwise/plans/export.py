@@ -12,8 +12,10 @@
 5. returns one summary row per table.
 
 Data files are published under their final names only when complete, so a
-stopped export can be restarted with the same arguments and destination:
-files already final are kept and only the missing ones are written.
+stopped export can be restarted with the same arguments and destination: it
+reads the staging copy of the stopped run, keeps the files already final and
+writes the missing ones. A new export needs a folder without files of its
+tables (``plans.runs``).
 """
 
 from __future__ import annotations
@@ -28,11 +30,12 @@ from chunkwise.local import local_frame
 from chunkwise.operators.chunks import chunk_counts, chunk_ranges
 from chunkwise.operators.ranking import key_order_value
 from chunkwise.plans.ddl import derive_create_table
+from chunkwise.plans.runs import begin_run, note_finished, note_started
 from chunkwise.sinks.sqlfiles import DumpOptions, dump_table, write_definition_file
 from chunkwise.sources.catalog import ServerCatalog, parse_table_list, select_tables, split_keys
-from chunkwise.sources.snapshot import snapshot_tables
+from chunkwise.sources.snapshot import open_snapshot, snapshot_tables
 from chunkwise.spec import KeylessTableError, TableSpec, check_chunk_size, check_keyless_policy
-from chunkwise.storage import HadoopFS, new_scratch_dir
+from chunkwise.storage import HadoopFS
 
 SUMMARY_SCHEMA = ("table_schema string, table_name string, split_key string, n_rows long, n_chunks long, "
                   "n_statements long, n_files long")
@@ -132,31 +135,41 @@ def export_tables(spark: SparkSession, source, specs: list[TableSpec], dest: str
     ``(table_schema, table_name, split_key, n_rows, n_chunks, n_statements, n_files)``.
 
     Up to ``parallel_tables`` tables are submitted as concurrent Spark jobs,
-    so small tables do not leave the cluster idle while large ones run.
+    so small tables do not leave the cluster idle while large ones run. The
+    staging copy is deleted at the end, but stays after a failure, for the
+    restart; a restarted run leaves it where it is.
     """
     opts = (options or DumpOptions()).validated(spark)
     enforce_keyless_policy(specs, opts.keyless)
     fs = HadoopFS(spark)
+    run = begin_run(spark, specs, dest, opts, work_dir)
     fs.mkdirs(dest)
-    staging = new_scratch_dir(spark, "snapshot", work_dir)
     workers = max(1, min(parallel_tables, len(specs)))
-    try:
-        snap = snapshot_tables(spark, {f"{s.schema}.{s.name}": source.read(spark, s.schema, s.name) for s in specs},
-                               staging, parallel=workers)
-
-        def one(s: TableSpec) -> tuple:
-            df = snap.tables[f"{s.schema}.{s.name}"]
-            ddl = s.ddl or derive_create_table(df.schema, s.name, s.split_key, s.primary_key)
-            write_definition_file(spark, s, ddl, dest, opts)
-            result = dump_table(df, s, dest, opts, work_dir)
-            files = result.files.collect()
-            return (s.schema, s.name, s.split_key, int(result.facts["n_rows"]),
-                    int(sum(r.n_chunks or 0 for r in files)), result.n_statements, len(files))
-
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            summary = list(pool.map(one, specs))
-    finally:
-        fs.delete_own_dir(staging)
+    if run.restarted:
+        snap = open_snapshot(spark, [f"{s.schema}.{s.name}" for s in specs], run.snapshot)
+    else:
+        try:
+            snap = snapshot_tables(spark, {f"{s.schema}.{s.name}": source.read(spark, s.schema, s.name) for s in specs},
+                                   run.snapshot, parallel=workers)
+        except Exception:  # half a copy is of no use to a restart
+            fs.delete_own_dir(run.snapshot)
+            raise
+        note_started(spark, run)
+
+    def one(s: TableSpec) -> tuple:
+        df = snap.tables[f"{s.schema}.{s.name}"]
+        ddl = s.ddl or derive_create_table(df.schema, s.name, s.split_key, s.primary_key)
+        write_definition_file(spark, s, ddl, dest, opts, work_dir, keep_final=True)
+        result = dump_table(df, s, dest, opts, work_dir, keep_final=True)
+        files = result.files.collect()
+        return (s.schema, s.name, s.split_key, int(result.facts["n_rows"]),
+                int(sum(r.n_chunks or 0 for r in files)), result.n_statements, len(files))
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        summary = list(pool.map(one, specs))
+    note_finished(spark, run)
+    if not run.restarted:
+        fs.delete_own_dir(run.snapshot)
     return local_frame(spark, summary, SUMMARY_SCHEMA)
 
 

@@ -17,6 +17,7 @@ ever holds a complete file.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -110,12 +111,26 @@ def definition_text(spec: TableSpec, ddl: str, options: DumpOptions) -> str:
     return "".join(parts)
 
 
-def write_definition_file(spark: SparkSession, spec: TableSpec, ddl: str, dest: str, options: DumpOptions) -> str:
-    """Write and close ``<schema>.<table>-definition.sql[.gz]``; keeps a final
-    file of an earlier run with the same name."""
+def dumped_files(spark: SparkSession, dest: str, specs: list[TableSpec]) -> list[str]:
+    """Names of the data and definition files in ``dest`` that belong to one of the tables."""
+    tables = {f"{s.schema}.{s.name}" for s in specs}
+    names = [p.rsplit("/", 1)[-1] for p, _ in HadoopFS(spark).list_files(dest)]
+    found = [(n, re.fullmatch(r"(.*)-(thread\d+|definition)\.sql(\.gz)?", n, re.DOTALL)) for n in names]
+    return [n for n, m in found if m and m[1] in tables]
+
+
+def write_definition_file(spark: SparkSession, spec: TableSpec, ddl: str, dest: str, options: DumpOptions,
+                          work_dir: str | None = None, keep_final: bool = False) -> str:
+    """Write and close ``<schema>.<table>-definition.sql[.gz]``. A file of that
+    name is an error, or with ``keep_final`` the result of a stopped run."""
     path = f"{dest.rstrip('/')}/{definition_file_name(spec.schema, spec.name, options)}"
-    HadoopFS(spark).write_text(path, definition_text(spec, ddl, options),
-                               options.compress_level if options.compress else None)
+    fs = HadoopFS(spark)
+    if fs.exists(path):
+        if keep_final:
+            return path
+        raise FileExistsError(path)
+    fs.write_text(path, definition_text(spec, ddl, options), new_scratch_dir(spark, "definition", work_dir),
+                  options.compress_level if options.compress else None)
     return path
 
 
@@ -254,18 +269,21 @@ def write_sql_dump(df: DataFrame, spec: TableSpec, dest: str, options: DumpOptio
 
 
 def dump_table(df: DataFrame, spec: TableSpec, dest: str, options: DumpOptions | None = None,
-               work_dir: str | None = None) -> DumpResult:
+               work_dir: str | None = None, keep_final: bool = False) -> DumpResult:
     """Write one table's data files into ``dest``; return per file
     ``(file_name, n_chunks, n_rows, n_bytes)``.
 
-    Files already present under their final names are complete results of an
-    earlier run with the same arguments, and are kept: a restarted export
-    writes only the missing files. ``df`` should be a deterministic scan,
-    such as a snapshot copy.
+    Data files of the table that are already there are an error. With
+    ``keep_final`` they count as complete results of a stopped run with the
+    same rows and options, and only the missing files are written. ``df``
+    should be a deterministic scan, such as a snapshot copy.
     """
     spark = df.sparkSession
     opts = (options or DumpOptions()).validated(spark)
     fs = HadoopFS(spark)
+    present = [] if keep_final else [n for n in dumped_files(spark, dest, [spec]) if "-definition.sql" not in n]
+    if present:
+        raise FileExistsError(f"{dest} already holds {present[0]}; name a new folder")
     fs.mkdirs(dest)
     facts = table_facts(df, spec.split_key)
     plan_dir = new_scratch_dir(spark, "plan", work_dir)

@@ -74,25 +74,25 @@ class HadoopFS:
         if not self._fs(src).rename(self._path(src), self._path(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
-    def write_text(self, p: str, text: str, compress_level: int | None = None) -> bool:
+    def write_text(self, p: str, text: str, staging: str, compress_level: int | None = None) -> None:
         """Write a small text file completely, optionally gzipped, then close it.
 
-        The bytes go to a hidden file next to the target and are renamed into
-        place, so the target is either absent or complete. A target that
-        already exists is final from an earlier run and is kept; returns
-        whether the file was written.
+        The bytes go to the new file ``staging`` and are renamed into place, so
+        the target is either absent or complete. On another file system than
+        the target's, a hidden file next to the target serves instead.
         """
-        if self.exists(p):
-            return False
         data = text.encode("utf-8")
         if compress_level is not None:
             import gzip
 
             data = gzip.compress(data, compresslevel=compress_level, mtime=0)
         path = self._path(p)
-        tmp = self._path(str(path.getParent().toString()) + "/." + str(path.getName()) + ".tmp-" + uuid.uuid4().hex)
+        if not self.same_filesystem(staging, p):
+            staging = f"{path.getParent().toString()}/.{path.getName()}.tmp-{uuid.uuid4().hex}"
+        tmp = self._path(staging)
         fs = self._fs(p)
-        out = fs.create(tmp, True)
+        fs.mkdirs(path.getParent())
+        out = fs.create(tmp, False)
         try:
             out.write(bytearray(data))
         finally:
@@ -100,7 +100,6 @@ class HadoopFS:
         if not fs.rename(tmp, path):
             fs.delete(tmp, False)
             raise OSError(f"could not publish {p}")
-        return True
 
     def delete_own_dir(self, p: str) -> None:
         """Remove a scratch folder this process created in the same run."""

@@ -141,7 +141,9 @@ def test_restart_keeps_final_files_and_writes_the_rest(spark, scratch):
     kept = "s.t-thread2.sql"
     with open(os.path.join(_local(resumed), kept), "wb") as fh:
         fh.write(_read_files(once)[kept])
-    write_sql_dump(df, spec, resumed, opts)
+    with pytest.raises(FileExistsError):
+        write_sql_dump(df, spec, resumed, opts)
+    dump_table(df, spec, resumed, opts, keep_final=True)
     assert _read_files(resumed) == _read_files(once)
 
 
