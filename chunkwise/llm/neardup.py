@@ -8,7 +8,10 @@ similarity, and every promising pair is confirmed on the full sets.
 
 A bucket never lists all its pairs. Its members are compared with the few that
 lie closest to the bucket's centre, which near copies of one text share. Very
-large buckets are split, and the centres of the parts meet again.
+large buckets are split, and the centres of the parts meet again. Where a
+bucket's members are not all connected after that, those outside its largest
+component are compared with every member, in blocks, so that no link between
+two components is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -140,12 +143,16 @@ def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield compared(kept)
 
 
+def band_keys() -> Column:
+    """The bucket of each band of ``registers``."""
+    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
+                       lambda b: F.xxhash64(b, F.slice("registers", b * BAND_ROWS + 1, F.lit(BAND_ROWS))))
+
+
 def candidate_pairs(sketches: DataFrame) -> DataFrame:
     """Distinct pairs (a, b), a < b, that may be links, from rows (doc, size, registers)."""
     spark = sketches.sparkSession
-    keys = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                       lambda b: F.xxhash64(b, F.slice("registers", b * BAND_ROWS + 1, F.lit(BAND_ROWS))))
-    members = sketches.select("doc", F.explode(keys).alias("key"))
+    members = sketches.select("doc", F.explode(band_keys()).alias("key"))
     found = None
     while True:
         crowded = members.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("key"))).where("n > 1")
@@ -163,6 +170,50 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
             return found.distinct()
 
 
+def _compare_components(rows: pa.Table) -> pa.Table:
+    """Promising pairs of one block: each outsider with the members of other components."""
+    docs, sizes, component, outside = (np.asarray(rows[c]) for c in ("doc", "size", "component", "outside"))
+    marks = np.asarray(rows["registers"].combine_chunks().flatten()).reshape(-1, REGISTERS)
+    members = np.flatnonzero(~outside)
+    pairs = set()
+    for i in np.flatnonzero(outside):
+        # sets worth confirming share about WORTH_CONFIRMING of their registers; half is five standard errors below
+        near = members[(component[members] != component[i]) & ((marks[members] == marks[i]).sum(axis=1) * 2 >= REGISTERS)]
+        if len(near):
+            near = near[estimated_similarity(marks[i], sizes[i], marks[near], sizes[near]) >= WORTH_CONFIRMING]
+            pairs.update((min(docs[i], x), max(docs[i], x)) for x in docs[near])
+    return pa.table([pa.array([a for a, _ in pairs], pa.int64()), pa.array([b for _, b in pairs], pa.int64())], names=["a", "b"])
+
+
+def pairs_between_components(sketches: DataFrame, roots: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of a common bucket that may be links, though ``roots`` (id, root) does not connect them.
+
+    Buckets whose members were all centres have no such pairs. In the others,
+    everyone outside the largest component meets all members, in blocks of
+    bounded size.
+    """
+    placed = sketches.join(roots, sketches["doc"] == roots["id"], "left").select(
+        "doc", F.coalesce("root", "doc").alias("component"), F.explode(band_keys()).alias("key"))
+    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("rows"))
+    mixed_buckets = parts.groupBy("key").agg(
+        F.sum("rows").alias("n"), F.max(F.struct("rows", "component")).alias("main")).where(
+        (F.col("n") > CENTRES + 1) & (F.col("n") > F.col("main.rows")))
+    blocks = F.ceil(F.col("n") / BUCKET_ROWS).cast("int")
+    outer_blocks = F.ceil((F.col("n") - F.col("main.rows")) / BUCKET_ROWS).cast("int")
+
+    def seats(outside: bool) -> Column:
+        """A member sits in its block once for each block of outsiders, and the other way round."""
+        own, others = (outer_blocks, blocks) if outside else (blocks, outer_blocks)
+        mine = F.pmod(F.xxhash64("doc", "key"), own).cast("int")
+        return F.transform(F.sequence(F.lit(0), others - 1), lambda other: F.struct(
+            F.lit(outside).alias("outside"), (mine if outside else other).alias("outer_block"), (other if outside else mine).alias("block")))
+
+    seated = placed.join(mixed_buckets, "key").select("doc", "component", "key", F.inline(
+        F.when(F.col("component") != F.col("main.component"), F.concat(seats(True), seats(False))).otherwise(seats(False))))
+    return (seated.join(sketches, "doc").select("key", "outer_block", "block", "outside", "component", "doc", "size", "registers")
+            .groupBy("key", "outer_block", "block").applyInArrow(_compare_components, "a long, b long").distinct())
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(id, root) for every id of the links (a, b): the smallest id that it is connected with.
 
@@ -231,21 +282,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
      .select("digest", "check", "size", "first.*").write.parquet(folder))
     distinct_sets = spark.read.parquet(folder)
 
-    folder = new_scratch_dir(spark, "candidates")
-    candidate_pairs(distinct_sets.select("doc", "size", "registers")).write.parquet(folder)
-    pairs = spark.read.parquet(folder)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-
     def set_of(texts: pa.Array) -> pa.Array:
         return pa.array((s.view(np.int64) for s in shingle_sets(texts)), pa.list_(pa.int64()), size=len(texts))
 
-    sets = source.join(wanted.hint("merge"), "doc", "left_semi").select("doc", F.arrow_udf(set_of, "array<bigint>")("body").alias("shingles"))
-    both = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right")), "b"))
-    shared = F.size(F.array_intersect("left", "right"))
-    links = both.select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right") - shared).alias("either")).where(
-        F.col("shared") * 100 >= F.col("either") * LINK_PERCENT)
-    roots = connected(links.select("a", "b"))
+    def confirmed(candidates: DataFrame) -> DataFrame:
+        """The pairs that are links by their full sets."""
+        folder = new_scratch_dir(spark, "candidates")
+        candidates.write.parquet(folder)
+        pairs = spark.read.parquet(folder)
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+        sets = source.join(wanted.hint("merge"), "doc", "left_semi").select("doc", F.arrow_udf(set_of, "array<bigint>")("body").alias("shingles"))
+        both = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left")), "a")
+                .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right")), "b"))
+        shared = F.size(F.array_intersect("left", "right"))
+        return both.select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right") - shared).alias("either")).where(
+            F.col("shared") * 100 >= F.col("either") * LINK_PERCENT).select("a", "b")
+
+    marked = distinct_sets.select("doc", "size", "registers")
+    roots = connected(confirmed(candidate_pairs(marked)))
+    # a root and its members are links enough: they hold all that is connected so far
+    known = roots.select(F.col("root").alias("a"), F.col("id").alias("b")).where("a < b")
+    roots = connected(known.unionAll(confirmed(pairs_between_components(marked, roots))))
 
     same = distinct_sets.join(roots, distinct_sets["doc"] == roots["id"], "left").select(
         "digest", "check", "size", F.coalesce("root", "doc").alias("component"))
