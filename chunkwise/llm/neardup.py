@@ -285,13 +285,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def set_of(texts: pa.Array) -> pa.Array:
         return pa.array((s.view(np.int64) for s in shingle_sets(texts)), pa.list_(pa.int64()), size=len(texts))
 
-    def confirmed(candidates: DataFrame) -> DataFrame:
-        """The pairs that are links by their full sets."""
+    def confirmed(candidates: DataFrame, many: bool) -> DataFrame:
+        """The pairs that are links by their full sets.
+
+        Unless there are many, Spark may broadcast their ids while its size
+        limit allows, which spares the texts a shuffle.
+        """
         folder = new_scratch_dir(spark, "candidates")
         candidates.write.parquet(folder)
         pairs = spark.read.parquet(folder)
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-        sets = source.join(wanted.hint("merge"), "doc", "left_semi").select("doc", F.arrow_udf(set_of, "array<bigint>")("body").alias("shingles"))
+        sets = source.join(wanted.hint("merge") if many else wanted, "doc", "left_semi").select("doc", F.arrow_udf(set_of, "array<bigint>")("body").alias("shingles"))
         both = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left")), "a")
                 .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right")), "b"))
         shared = F.size(F.array_intersect("left", "right"))
@@ -299,10 +303,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             F.col("shared") * 100 >= F.col("either") * LINK_PERCENT).select("a", "b")
 
     marked = distinct_sets.select("doc", "size", "registers")
-    roots = connected(confirmed(candidate_pairs(marked)))
+    roots = connected(confirmed(candidate_pairs(marked), many=True))
     # a root and its members are links enough: they hold all that is connected so far
     known = roots.select(F.col("root").alias("a"), F.col("id").alias("b")).where("a < b")
-    roots = connected(known.unionAll(confirmed(pairs_between_components(marked, roots))))
+    roots = connected(known.unionAll(confirmed(pairs_between_components(marked, roots), many=False)))
 
     same = distinct_sets.join(roots, distinct_sets["doc"] == roots["id"], "left").select(
         "digest", "check", "size", F.coalesce("root", "doc").alias("component"))
