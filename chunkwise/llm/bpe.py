@@ -19,25 +19,40 @@ import functools
 import json
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from chunkwise.llm.words import WHITE_SPACE, joined_parts, slices
+
 #: How byte-level BPE cuts text into words before any merge.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                 r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-#: Stretches of text remembered with their tokens before a worker starts over.
-REMEMBERED_STRETCHES = 500_000
+#: Stretches of text and arcs that a worker remembers before it starts over, and the longest such stretch.
+REMEMBERED, REMEMBERED_BYTES = 1_000_000, 100
+
+#: Kinds of bytes: white space, letter, digit, apostrophe, other ASCII, part of another character.
+_SPACE, _LETTER, _DIGIT, _APOSTROPHE, _SIGN, _OTHER = range(6)
+_KIND = np.array([_SPACE if WHITE_SPACE[b] else _OTHER if b >= 128 else _APOSTROPHE if b == ord("'")
+                  else _LETTER if chr(b).isalpha() else _DIGIT if chr(b).isdigit() else _SIGN for b in range(256)])
+#: Whether a word always ends between two bytes of these kinds.
+_BORDER = np.zeros((6, 6), bool)
+_BORDER[[_LETTER, _DIGIT], :_OTHER] = True
+_BORDER[[_APOSTROPHE, _SIGN], _DIGIT] = _BORDER[_SIGN, _LETTER] = _BORDER[1:, _SPACE] = True
+
+#: The second byte from the end of all white space outside ASCII.
+_MAYBE_WHITE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0x80, 0x81])
 
-#: Two or more white-space characters, with what follows up to the next one.
-_SPACES = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WIDE_SPACE = re.compile(f"([{_SPACES}]{{2,}}[^{_SPACES}]*)")
+#: Rows of token ids decoded together.
+ROWS_DECODED = 100
 
+_IDS = pa.list_(pa.int32())
 _NEVER = 1 << 60
 
 
@@ -78,9 +93,13 @@ class TokenizationAutomaton:
         self._longest_label = max(self._length.values())
         self._shorter = {i: self._token_at[as_bytes[name][:-1].decode("latin-1")] for name, i in model["vocab"].items()}
         self._split = regex.compile(WORD_PATTERN).findall
-        self._special_split = (regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")").split
-                               if self.special else None)
-        self._stretches: dict[str, array] = {}
+        self._special_tokens = {text.encode(): array("i", [i]) for text, i in self.special.items()}
+        longest_first = sorted(self._special_tokens, key=len, reverse=True)
+        self._find_special = re.compile(b"|".join(map(re.escape, longest_first))).finditer if longest_first else None
+        self._stretches: dict[bytes, array] = {}
+        by_id = [self.labels.get(i, b"") for i in range(max(self.labels) + 1)]
+        self._label_bytes = np.frombuffer(b"".join(by_id), np.uint8)
+        self._label_ends = np.cumsum([0, *map(len, by_id)])
 
     @staticmethod
     def _edge(token: int, parts: dict[int, tuple[int, int, int]], side: int) -> list[tuple[int, int]]:
@@ -152,43 +171,75 @@ class TokenizationAutomaton:
         ahead = word[start:start + self._longest_label]
         return self._token_at[ahead[:self._trie.longest_prefix(ahead)]]
 
-    def _encode_part(self, part: str, ids: list[int]) -> None:
-        """Append the tokens of text without special tokens.
-
-        Single spaces between other characters always begin a word, so the
-        text is cut there first and the stretches are remembered.
+    def _tokens(self, stretch: bytes) -> array:
+        """The tokens of one stretch, which is a special token or begins where a word does."""
+        known = self._stretches.get(stretch)
+        if known is not None:
+            return known
+        if stretch in self._special_tokens:
+            return self._special_tokens[stretch]
+        tokens = array("i")
+        for word in self._split(stretch.decode()):
+            tokens.extend(self.encode_word(word.encode().decode("latin-1")))
+        if len(stretch) <= REMEMBERED_BYTES:
+            self._stretches[stretch] = tokens
+        return tokens
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the stretches of the texts begin, and the end: borders of words that two neighbouring bytes give away.
+
+        White space after anything else always begins a word too, but
+        characters that may be white space themselves, going by their second
+        byte from the end, stay with what follows them.
+        """
+        kinds = _KIND[data]
+        at = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
+        at = at[_BORDER[kinds[at - 1], kinds[at]]]
+        unsure = (data[at - 1] >= 0x80) & _MAYBE_WHITE_SPACE[data[np.maximum(at - 2, 0)]]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[at[~unsure]] = True
+        if self._find_special:
+            raw = data.tobytes()
+            for a, b in zip(offsets, offsets[1:]):
+                for found in self._find_special(raw, a, b):
+                    cut[found.start():found.end()] = False
+                    cut[[found.start(), found.end()]] = True
+        cut[offsets] = True
+        return np.flatnonzero(cut)
+
+    def encode_texts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(token ids, offsets of the rows) for consecutive rows; special tokens written in a text become their own id.
+
+        Every distinct stretch of text is encoded once.
         """
-        known = self._stretches
-        for k, run in enumerate(_WIDE_SPACE.split(part)):
-            if k % 2:
-                stretches = [run]
-            else:
-                first, *rest = run.split(" ")
-                stretches = [first, *[" " + x for x in rest]] if first else [" " + x for x in rest]
-            for stretch in stretches:
-                tokens = known.get(stretch)
-                if tokens is None:
-                    if len(known) >= REMEMBERED_STRETCHES:
-                        known.clear()
-                        self._arcs.clear()
-                    tokens = []
-                    for word in self._split(stretch):
-                        tokens += known.get(word) or self.encode_word(word.encode().decode("latin-1"))
-                    known[stretch] = tokens = array("i", tokens)
-                ids += tokens
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a whole text; special tokens written in it become their own id."""
-        ids: list[int] = []
-        for part in self._special_split(text) if self._special_split else [text]:
-            if part in self.special:
-                ids.append(self.special[part])
-            else:
-                self._encode_part(part, ids)
-        return ids
-
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", errors="replace")
+        for _, data, offsets in slices(texts):
+            if len(self._stretches) + len(self._arcs) > REMEMBERED:
+                self._stretches.clear()
+                self._arcs.clear()
+            cuts = self._cuts(data, offsets)
+            coded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [
+                None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
+            tokens = [self._tokens(stretch) for stretch in coded.dictionary.to_pylist()]
+            length = np.fromiter(map(len, tokens), np.int64, len(tokens))
+            which = np.asarray(coded.indices)
+            ids = joined_parts(np.frombuffer(b"".join(tokens), np.int32), (np.cumsum(length) - length)[which], length[which])
+            ends = np.concatenate([[0], np.cumsum(length[which])])
+            yield ids, ends[np.searchsorted(cuts, offsets)]
+
+    def decode_texts(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The texts that rows of token ids stand for."""
+        length = self._label_ends[ids + 1] - self._label_ends[ids]
+        data = joined_parts(self._label_bytes, self._label_ends[ids], length)
+        ends = np.concatenate([[0], np.cumsum(length)])[offsets].astype(np.int64)
+        texts = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # tokens may end inside a character
+            return pa.array([t.decode("utf-8", errors="replace") for t in texts.to_pylist()], pa.string())
+
+
+def _id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
 
 @functools.lru_cache(maxsize=2)
@@ -207,8 +258,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        automaton = _compiled(definition.value)
-        return pa.array((automaton.encode(t.as_py() or "") for t in texts), type=pa.list_(pa.int32()), size=len(texts))
+        return pa.concat_arrays([pa.array([], _IDS), *(_id_lists(*part) for part in _compiled(definition.value).encode_texts(texts))])
 
     return encode(text)
 
@@ -221,10 +271,11 @@ def round_trip(spark: SparkSession, text: Column, tokenizer_file: str) -> Column
     @F.arrow_udf("struct<ids:array<int>,decoded:string>")
     def code(texts: pa.Array) -> pa.Array:
         automaton = _compiled(definition.value)
-        ids = [automaton.encode(t.as_py() or "") for t in texts]
-        return pa.StructArray.from_arrays([pa.array(ids, type=pa.list_(pa.int32())),
-                                           pa.array(map(automaton.decode, ids), type=pa.string(), size=len(ids))],
-                                          names=["ids", "decoded"])
+        ids, decoded = [pa.array([], _IDS)], [pa.array([], pa.string())]
+        for part in automaton.encode_texts(texts):
+            ids.append(_id_lists(*part))
+            decoded.append(automaton.decode_texts(*part))
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], names=["ids", "decoded"])
 
     return code(text)
 
@@ -237,6 +288,11 @@ def decoded_text(spark: SparkSession, ids: Column, tokenizer_file: str) -> Colum
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         automaton = _compiled(definition.value)
-        return pa.array((automaton.decode(r.as_py() or ()) for r in rows), type=pa.string(), size=len(rows))
+        texts = [pa.array([], pa.string())]
+        for k in range(0, len(rows), ROWS_DECODED):
+            part = rows.slice(k, ROWS_DECODED)
+            offsets = np.concatenate([[0], np.cumsum(np.asarray(part.value_lengths().fill_null(0)))])
+            texts.append(automaton.decode_texts(np.asarray(part.flatten()), offsets))
+        return pa.concat_arrays(texts)
 
     return decode(ids)

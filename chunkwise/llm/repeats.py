@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chunkwise.llm.words import mixed, slices
+from chunkwise.llm.words import joined_parts, mixed, slices
 
 #: Bytes that must be equal.
 LENGTH = 50
@@ -64,9 +64,8 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def gathered(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> pa.Array:
     """Parts of ``data`` as an Arrow array of bytes."""
-    ends = np.cumsum(length)
-    picked = data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + length, length)]
-    return pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)), pa.py_buffer(picked)])
+    ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(joined_parts(data, first, length))])
 
 
 def sorted_windows(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -64,6 +64,12 @@ def slices(texts: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Itera
         row = end
 
 
+def joined_parts(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The parts of ``data`` that begin at ``first``, one after another."""
+    ends = np.cumsum(length)
+    return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + length, length)]
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE,
                prefix: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word, and for each row the number of its first word.

@@ -28,11 +28,15 @@ def test_tokens_equal_the_tokenizers_library(automaton):
 
     library = Tokenizer.from_file(tokenizer_path())
     draw = random.Random(3)
-    texts = [t or "" for t in ODD] + ["".join(draw.choice("aab eht'sdrn  \n12.é中-=") for _ in range(draw.randint(0, 30))) for _ in range(3000)]
-    for text in texts:
-        ids = automaton.encode(text)
-        assert ids == library.encode(text, add_special_tokens=False).ids
-        assert automaton.decode(ids) == text
+    texts = [t or "" for t in ODD] + ["".join(draw.choice("aab eht'sdrn  \n12.é中-=”\u2003") for _ in range(draw.randint(0, 30))) for _ in range(3000)]
+    wanted = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    row = 0
+    for ids, offsets in automaton.encode_texts(pa.array(texts)):
+        assert automaton.decode_texts(ids, offsets).to_pylist() == texts[row:row + len(offsets) - 1]
+        for a, b in zip(offsets, offsets[1:]):
+            assert ids[a:b].tolist() == wanted[row]
+            row += 1
+    assert row == len(texts)
 
 
 def test_token_columns_round_trip(spark):
@@ -43,6 +47,13 @@ def test_token_columns_round_trip(spark):
     assert rows[0].ids == []
 
 
+def test_special_tokens_between_other_text(automaton):
+    text = "a<|endoftext|><|endoftext|> b's"
+    (ids, offsets), = automaton.encode_texts(pa.array([text, "<|endof", "text|>"]))
+    assert [automaton.labels[i] for i in ids[:offsets[1]]] == [b"a", b"<|endoftext|>", b"<|endoftext|>", b" b", b"'s"]
+    assert automaton.special["<|endoftext|>"] not in ids[offsets[1]:]
+
+
 def _edits(item: str, text: str) -> int:
     """Fewest edits between ``item`` and any part of ``text``, by the full table."""
     row = [0] * (len(text) + 1)
