@@ -10,13 +10,13 @@ A bucket never lists all its pairs. Its members are compared with the few that
 lie closest to the bucket's centre, which near copies of one text share. Very
 large buckets are split, and the centres of the parts meet again. Where a
 bucket's members are not all connected after that, those outside its largest
-component are compared with every member, in blocks, so that no link between
-two components is lost.
+component are compared with every member by their full sets, in blocks, so that
+no link between two components is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,8 @@ WORTH_CONFIRMING = 0.71
 SURE = 0.93
 #: Members next to a bucket's centre that the others are compared with, and a bucket's most members.
 CENTRES, BUCKET_ROWS = 5, 4096
+#: Shingles in a block of members that are compared by their full sets; a longer text makes the block longer.
+BLOCK_SHINGLES = 2_000_000
 
 _PLACE = mixed(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 _FACTOR = mixed(np.arange(101, 101 + REGISTERS, dtype=np.uint64)) | np.uint64(1)
@@ -170,36 +172,44 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
             return found.distinct()
 
 
-def _compare_components(rows: pa.Table) -> pa.Table:
-    """Promising pairs of one block: each outsider with the members of other components."""
-    docs, sizes, component, outside = (np.asarray(rows[c]) for c in ("doc", "size", "component", "outside"))
-    marks = np.asarray(rows["registers"].combine_chunks().flatten()).reshape(-1, REGISTERS)
+def _link_components(rows: pa.Table) -> pa.Table:
+    """Links of one block by full sets: one from each outsider to every other component that it has links with."""
+    docs, component, outside = (np.asarray(rows[c]) for c in ("doc", "component", "outside"))
+    sets = rows["shingles"].combine_chunks()
+    size = np.asarray(sets.value_lengths()).astype(np.int64)
+    values, codes = np.unique(np.asarray(sets.flatten()), return_inverse=True)
+    own = np.split(codes, np.cumsum(size)[:-1])
     members = np.flatnonzero(~outside)
-    pairs = set()
-    for i in np.flatnonzero(outside):
-        # sets worth confirming share about WORTH_CONFIRMING of their registers; half is five standard errors below
-        near = members[(component[members] != component[i]) & ((marks[members] == marks[i]).sum(axis=1) * 2 >= REGISTERS)]
-        if len(near):
-            near = near[estimated_similarity(marks[i], sizes[i], marks[near], sizes[near]) >= WORTH_CONFIRMING]
-            pairs.update((min(docs[i], x), max(docs[i], x)) for x in docs[near])
-    return pa.table([pa.array([a for a, _ in pairs], pa.int64()), pa.array([b for _, b in pairs], pa.int64())], names=["a", "b"])
-
-
-def pairs_between_components(sketches: DataFrame, roots: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of a common bucket that may be links, though ``roots`` (id, root) does not connect them.
-
-    Buckets whose members were all centres have no such pairs. In the others,
+    links = []
+    if len(members):
+        theirs = np.concatenate([own[m] for m in members])
+        starts = np.cumsum(size[members]) - size[members]
+        wanted = np.zeros(len(values), bool)
+        for i in np.flatnonzero(outside):
+            wanted[own[i]] = True
+            shared = np.add.reduceat(wanted[theirs], starts, dtype=np.int64)
+            wanted[own[i]] = False
+            linked = members[(shared * 100 >= (size[members] + size[i] - shared) * LINK_PERCENT) & (component[members] != component[i])]
+            links += [(docs[i], docs[m]) for m in linked[np.unique(component[linked], return_index=True)[1]]]
+    return pa.table([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], names=["a", "b"])
+
+
+def links_between_components(sketches: DataFrame, roots: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links (a, b) within buckets that join what ``roots`` (id, root) does not connect yet.
+
+    Buckets whose members were all centres have no such links. In the others,
     everyone outside the largest component meets all members, in blocks of
-    bounded size.
+    bounded size, with their full sets, which ``sets_of`` gives for a table of
+    ids. Only links leave a block, however many pairs are nearly alike.
     """
     placed = sketches.join(roots, sketches["doc"] == roots["id"], "left").select(
-        "doc", F.coalesce("root", "doc").alias("component"), F.explode(band_keys()).alias("key"))
-    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("rows"))
+        "doc", "size", F.coalesce("root", "doc").alias("component"), F.explode(band_keys()).alias("key"))
+    parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("shingles"))
     mixed_buckets = parts.groupBy("key").agg(
-        F.sum("rows").alias("n"), F.max(F.struct("rows", "component")).alias("main")).where(
+        F.sum("rows").alias("n"), F.sum("shingles").alias("all"), F.max(F.struct("rows", "component", "shingles")).alias("main")).where(
         (F.col("n") > CENTRES + 1) & (F.col("n") > F.col("main.rows")))
-    blocks = F.ceil(F.col("n") / BUCKET_ROWS).cast("int")
-    outer_blocks = F.ceil((F.col("n") - F.col("main.rows")) / BUCKET_ROWS).cast("int")
+    blocks = F.ceil(F.col("all") / BLOCK_SHINGLES).cast("int")
+    outer_blocks = F.ceil((F.col("all") - F.col("main.shingles")) / BLOCK_SHINGLES).cast("int")
 
     def seats(outside: bool) -> Column:
         """A member sits in its block once for each block of outsiders, and the other way round."""
@@ -208,10 +218,14 @@ def pairs_between_components(sketches: DataFrame, roots: DataFrame) -> DataFrame
         return F.transform(F.sequence(F.lit(0), others - 1), lambda other: F.struct(
             F.lit(outside).alias("outside"), (mine if outside else other).alias("outer_block"), (other if outside else mine).alias("block")))
 
-    seated = placed.join(mixed_buckets, "key").select("doc", "component", "key", F.inline(
+    folder = new_scratch_dir(sketches.sparkSession, "seats")
+    (placed.join(mixed_buckets, "key").select("doc", "component", "key", F.inline(
         F.when(F.col("component") != F.col("main.component"), F.concat(seats(True), seats(False))).otherwise(seats(False))))
-    return (seated.join(sketches, "doc").select("key", "outer_block", "block", "outside", "component", "doc", "size", "registers")
-            .groupBy("key", "outer_block", "block").applyInArrow(_compare_components, "a long, b long").distinct())
+     .write.parquet(folder))
+    seated = sketches.sparkSession.read.parquet(folder)
+    return (seated.join(sets_of(seated.select("doc").distinct()), "doc")
+            .select("key", "outer_block", "block", "outside", "component", "doc", "shingles")
+            .groupBy("key", "outer_block", "block").applyInArrow(_link_components, "a long, b long").distinct())
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -285,17 +299,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def set_of(texts: pa.Array) -> pa.Array:
         return pa.array((s.view(np.int64) for s in shingle_sets(texts)), pa.list_(pa.int64()), size=len(texts))
 
-    def confirmed(candidates: DataFrame, many: bool) -> DataFrame:
-        """The pairs that are links by their full sets.
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """(doc, shingles) of the wanted documents."""
+        return source.join(wanted, "doc", "left_semi").select("doc", F.arrow_udf(set_of, "array<bigint>")("body").alias("shingles"))
 
-        Unless there are many, Spark may broadcast their ids while its size
-        limit allows, which spares the texts a shuffle.
-        """
+    def confirmed(candidates: DataFrame) -> DataFrame:
+        """The pairs that are links by their full sets."""
         folder = new_scratch_dir(spark, "candidates")
         candidates.write.parquet(folder)
         pairs = spark.read.parquet(folder)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-        sets = source.join(wanted.hint("merge") if many else wanted, "doc", "left_semi").select("doc", F.arrow_udf(set_of, "array<bigint>")("body").alias("shingles"))
+        sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct().hint("merge"))
         both = (pairs.join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left")), "a")
                 .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right")), "b"))
         shared = F.size(F.array_intersect("left", "right"))
@@ -303,10 +316,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             F.col("shared") * 100 >= F.col("either") * LINK_PERCENT).select("a", "b")
 
     marked = distinct_sets.select("doc", "size", "registers")
-    roots = connected(confirmed(candidate_pairs(marked), many=True))
+    roots = connected(confirmed(candidate_pairs(marked)))
     # a root and its members are links enough: they hold all that is connected so far
     known = roots.select(F.col("root").alias("a"), F.col("id").alias("b")).where("a < b")
-    roots = connected(known.unionAll(confirmed(pairs_between_components(marked, roots), many=False)))
+    roots = connected(known.unionAll(links_between_components(marked, roots, sets_of)))
 
     same = distinct_sets.join(roots, distinct_sets["doc"] == roots["id"], "left").select(
         "digest", "check", "size", F.coalesce("root", "doc").alias("component"))
