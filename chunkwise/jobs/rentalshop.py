@@ -365,7 +365,7 @@ def _export(spark: SparkSession, data_dir: str, selection: Selection, opts: Dump
     cat = _catalog(spark, data_dir)
     specs = resolve_specs(cat, selection)
     dest = dest or new_scratch_dir(spark, "export")
-    summary = export_tables(spark, ParquetSource(data_dir), specs, dest, opts)
+    summary = export_tables(spark, ParquetSource(data_dir), specs, dest, opts, catalog=cat)
     return summary, dest
 
 

@@ -7,7 +7,8 @@
 2. takes each table's split key from the catalog, and applies the keyless
    policy before any file is written;
 3. copies every selected table once to a staging folder (``snapshot_tables``)
-   so that ranges, counts and files describe the same rows;
+   so that ranges, counts and files describe the same rows, and refuses
+   tables that differ from the catalog or hold NaN or infinite numbers;
 4. writes one definition file per table and the data files of each table;
 5. returns one summary row per table.
 
@@ -31,6 +32,7 @@ from chunkwise.operators.chunks import chunk_counts, chunk_ranges
 from chunkwise.operators.ranking import key_order_value
 from chunkwise.plans.ddl import derive_create_table
 from chunkwise.plans.runs import begin_run, note_finished, note_started
+from chunkwise.plans.validate import refuse_invalid, refuse_unrenderable, validate_table
 from chunkwise.sinks.sqlfiles import DumpOptions, dump_table, write_definition_file
 from chunkwise.sources.catalog import ServerCatalog, parse_table_list, select_tables, split_keys
 from chunkwise.sources.snapshot import open_snapshot, snapshot_tables
@@ -128,6 +130,13 @@ def export_plan(spark: SparkSession, tables: dict[str, DataFrame], specs: list[T
     return plan
 
 
+def _refuse_unfit(spark: SparkSession, spec: TableSpec, df: DataFrame, catalog: ServerCatalog | None) -> None:
+    """Raise when the table differs from its definition or holds numbers that SQL lacks."""
+    if catalog is not None:
+        refuse_invalid(validate_table(spark, spec.schema, spec.name, df, catalog.tables, catalog.columns))
+    refuse_unrenderable(df, spec.name)
+
+
 def export_tables(spark: SparkSession, source, specs: list[TableSpec], dest: str,
                   options: DumpOptions | None = None, work_dir: str | None = None,
                   catalog: ServerCatalog | None = None, parallel_tables: int = 4) -> DataFrame:
@@ -138,6 +147,11 @@ def export_tables(spark: SparkSession, source, specs: list[TableSpec], dest: str
     so small tables do not leave the cluster idle while large ones run. The
     staging copy is deleted at the end, but stays after a failure, for the
     restart; a restarted run leaves it where it is.
+
+    Before any file is written, tables with NaN or infinite numbers are
+    refused, and with a ``catalog`` also those that differ from their
+    definition in columns, types or nulls. Leave the catalog out for a source
+    whose types differ from the server's.
     """
     opts = (options or DumpOptions()).validated(spark)
     enforce_keyless_policy(specs, opts.keyless)
@@ -151,7 +165,9 @@ def export_tables(spark: SparkSession, source, specs: list[TableSpec], dest: str
         try:
             snap = snapshot_tables(spark, {f"{s.schema}.{s.name}": source.read(spark, s.schema, s.name) for s in specs},
                                    run.snapshot, parallel=workers)
-        except Exception:  # half a copy is of no use to a restart
+            with ThreadPoolExecutor(max_workers=workers) as pool:
+                list(pool.map(lambda s: _refuse_unfit(spark, s, snap.tables[f"{s.schema}.{s.name}"], catalog), specs))
+        except Exception:  # half a copy, or one that may not be written, is of no use to a restart
             fs.delete_own_dir(run.snapshot)
             raise
         note_started(spark, run)
@@ -175,11 +191,14 @@ def export_tables(spark: SparkSession, source, specs: list[TableSpec], dest: str
 
 def export_database(spark: SparkSession, source, catalog: ServerCatalog, dest: str,
                     selection: Selection, options: DumpOptions | None = None,
-                    work_dir: str | None = None) -> DataFrame:
-    """Select tables from the catalog and dump them; see the module notes."""
+                    work_dir: str | None = None, validate: bool = True) -> DataFrame:
+    """Select tables from the catalog and dump them; see the module notes.
+
+    With ``validate``, tables that differ from the catalog are refused.
+    """
     opts = (options or DumpOptions()).validated(spark)
     specs = resolve_specs(catalog, selection)
-    return export_tables(spark, source, specs, dest, opts, work_dir, catalog)
+    return export_tables(spark, source, specs, dest, opts, work_dir, catalog if validate else None)
 
 
 def _union(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:

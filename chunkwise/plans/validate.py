@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from chunkwise.local import local_frame
 from chunkwise.functions.literals import col_ref
+from chunkwise.operators.profile import find_unrenderable_values
 from chunkwise.sources.catalog import spark_types
 
 VALIDATION_SCHEMA = ("table_name string, column_name string, in_catalog boolean, in_data boolean, "
@@ -62,3 +63,14 @@ def refuse_invalid(report: DataFrame) -> None:
     if bad:
         names = ", ".join(f"{r.table_name}.{r.column_name}" for r in bad)
         raise ValueError(f"tables do not match their catalog definition: {names}")
+
+
+def refuse_unrenderable(df: DataFrame, table: str) -> None:
+    """Raise when a column holds NaN or infinite numbers, naming each such column."""
+    kinds = [f.dataType.jsonValue() for f in df.schema.fields]
+    if not any("float" in str(k) or "double" in str(k) for k in kinds):
+        return
+    bad = find_unrenderable_values(df, table, None).groupBy("column_name").count().orderBy("column_name").collect()
+    if bad:
+        names = ", ".join(f"{table}.{r.column_name} ({r['count']} values)" for r in bad)
+        raise ValueError(f"NaN and infinite numbers cannot be written as SQL: {names}")
