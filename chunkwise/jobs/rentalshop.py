@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwise.local import local_frame
-from chunkwise.functions.literals import double_literal_frame
+from chunkwise.functions.literals import col_ref, double_literal_frame
 from chunkwise.operators.chunks import (
     approx_chunk_ranges,
     assign_chunks,
@@ -428,30 +428,50 @@ def definition_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    opts = DumpOptions(chunk_size=1000, n_files=8, keyless="single-chunk")
+    """Export the database, read the files back and compare them with the source, per table."""
+    return _reconciled_export(spark, data_dir, DumpOptions(chunk_size=1000, n_files=8, keyless="single-chunk"))
+
+
+def gzip_dump_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comparison for a gzip-compressed export; an incomplete gzip stream fails the job."""
+    return _reconciled_export(spark, data_dir, DumpOptions(chunk_size=1000, n_files=8, keyless="single-chunk", compress=True, compress_level=9))
+
+
+def _reconciled_export(spark: SparkSession, data_dir: str, opts: DumpOptions) -> DataFrame:
     _, dest = _export(spark, data_dir, Selection(databases=SCHEMA), opts)
     return reconcile_dump(spark, data_dir, dest, opts)
 
 
+def compare_rows(source: DataFrame, dumped: DataFrame) -> DataFrame:
+    """One row that compares two tables as multisets: n_rows_source, n_rows_dumped, n_missing, n_extra.
+
+    Floating-point numbers are compared by their digits, as grouping takes
+    -0.0 and 0.0 for the same.
+    """
+    def exact(df: DataFrame, in_source: int) -> DataFrame:
+        columns = [col_ref(f.name).cast("string") if f.dataType.typeName() in ("float", "double") else col_ref(f.name) for f in df.schema.fields]
+        return df.select(*[c.alias(f"c{i}") for i, c in enumerate(columns)], F.lit(in_source).alias("s"), F.lit(1 - in_source).alias("d"))
+
+    both = exact(source, 1).unionAll(exact(dumped, 0))
+    counted = both.groupBy(*both.columns[:-2]).agg(F.sum("s").alias("s"), F.sum("d").alias("d"))
+    sums = {"n_rows_source": F.col("s"), "n_rows_dumped": F.col("d"),
+            "n_missing": F.greatest(F.col("s") - F.col("d"), F.lit(0)), "n_extra": F.greatest(F.col("d") - F.col("s"), F.lit(0))}
+    return counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for name, c in sums.items()])
+
+
 def reconcile_dump(spark: SparkSession, data_dir: str, dest: str, opts: DumpOptions) -> DataFrame:
+    """Compare every table with its dump, and count its definition files, which are read to their end."""
     fs = HadoopFS(spark)
     rows = []
     for t in TABLES:
         source = _read(spark, data_dir, t)
-        paths = dump_data_files(spark, dest, SCHEMA, t)
-        dumped = restore_table(spark, paths, source.schema)
-        n_def = 1 if fs.exists(f"{dest}/{definition_file_name(SCHEMA, t, opts)}") else 0
-        rows.append(spark.range(1).select(
-            F.lit(t).alias("table_name"),
-            F.lit(source.count()).alias("n_rows_source"),
-            F.lit(dumped.count()).alias("n_rows_dumped"),
-            F.lit(source.exceptAll(dumped).count()).alias("n_missing"),
-            F.lit(dumped.exceptAll(source).count()).alias("n_extra"),
-            F.lit(n_def).cast("long").alias("n_definition_files")))
+        dumped = restore_table(spark, dump_data_files(spark, dest, SCHEMA, t), source.schema)
+        definition = f"{dest}/{definition_file_name(SCHEMA, t, opts)}"
+        n_def = int(fs.exists(definition) and spark.read.text(definition).count() > 0)
+        rows.append(compare_rows(source, dumped).select(F.lit(t).alias("table_name"), "*", F.lit(n_def).cast("long").alias("n_definition_files")))
     return _union(rows)
 
 
-
 # ---- oracle SQL (DuckDB dialect): the same results stated as SQL over the same tables, for tests ----
 
 def _ranges_sql(table: str, key: str, size: int) -> str:
