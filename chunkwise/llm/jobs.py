@@ -46,7 +46,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that each document belongs to; its first one is kept."""
-    grouped = neardup.near_duplicates(_table(spark, data_dir, "documents"))
+    grouped = neardup.near_duplicates(_table(spark, data_dir, "documents"), similarity=0.85)
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 

@@ -16,7 +16,10 @@ no link between two components is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -28,24 +31,44 @@ from chunkwise.llm.words import hash_words, mixed, slices
 from chunkwise.storage import new_scratch_dir
 
 SHINGLE_WORDS = 5
-#: Registers: BANDS bands of BAND_ROWS each. A pair of similarity 0.85 misses all bands once in four million times.
-BANDS, BAND_ROWS = 26, 5
-REGISTERS = BANDS * BAND_ROWS
+#: Registers in a band, and how often a pair that is just similar enough for a link may share no band.
+BAND_ROWS, MISSED = 5, 1 / 4_000_000
 #: Ratio of neighbouring steps on the registers' scale.
 BASE = 1.01
-#: Similarity of a link, and of a pair worth confirming, 4.5 standard errors below it.
-LINK_PERCENT = 85
-WORTH_CONFIRMING = 0.71
-#: An estimate that leaves no doubt about a link.
-SURE = 0.93
+#: Standard errors by which an estimate may fall short of a link and still be confirmed, and exceed it to leave no doubt.
+SHORT_ERRORS, SURE_ERRORS = 4.5, 3.5
 #: Members next to a bucket's centre that the others are compared with, and a bucket's most members.
 CENTRES, BUCKET_ROWS = 5, 4096
 #: Shingles in a block of members that are compared by their full sets; a longer text makes the block longer.
 BLOCK_SHINGLES = 2_000_000
 
 _PLACE = mixed(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
-_FACTOR = mixed(np.arange(101, 101 + REGISTERS, dtype=np.uint64)) | np.uint64(1)
-_SHIFT = mixed(np.arange(7001, 7001 + REGISTERS, dtype=np.uint64))
+
+
+@dataclass(frozen=True)
+class LinkRule:
+    """The similarity of a link, and what finding all links of that similarity takes."""
+
+    similarity: Fraction
+    bands: int
+    worth_confirming: float
+    sure: float
+
+    @classmethod
+    def of(cls, similarity: float) -> LinkRule:
+        """Less similar links need more bands: 26 at 0.85, 39 at 0.8, and 479 at 0.5, the least that is accepted."""
+        if not 0.5 <= similarity <= 1:
+            raise ValueError(f"similarity must be from 0.5 to 1, not {similarity}")
+        agree = min(similarity, 0.85) ** BAND_ROWS  # more similar links keep the 26 bands, for exact estimates
+        bands = math.ceil(math.log(MISSED) / math.log1p(-agree))
+        n, variance = bands * BAND_ROWS, similarity * (1 - similarity)
+        spread = SURE_ERRORS ** 2 / n
+        sure = (similarity + spread / 2 + math.sqrt(spread * (variance + spread / 4))) / (1 + spread)
+        return cls(Fraction(similarity).limit_denominator(10_000), bands, similarity - SHORT_ERRORS * math.sqrt(variance / n), sure)
+
+    def links(self, shared, either):
+        """Whether sets with so many shared shingles, of so many that either has, are linked; for arrays and columns."""
+        return shared * self.similarity.denominator >= either * self.similarity.numerator
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -68,11 +91,13 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(total[a:max(b - SHINGLE_WORDS + 1, min(a + 1, b))])
 
 
-def registers(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of registers for each set, none of which may be empty."""
+def registers(sets: list[np.ndarray], count: int) -> np.ndarray:
+    """A row of ``count`` registers for each set, none of which may be empty."""
+    factors = mixed(np.arange(101, 101 + count, dtype=np.uint64)) | np.uint64(1)
+    shifts = mixed(np.arange(7001, 7001 + count, dtype=np.uint64))
     values = np.concatenate(sets)
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
-    least = np.stack([np.minimum.reduceat(values * f + s, starts) for f, s in zip(_FACTOR, _SHIFT)], axis=1)
+    least = np.stack([np.minimum.reduceat(values * f + s, starts) for f, s in zip(factors, shifts)], axis=1)
     exponential = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0 ** 64)
     return np.clip(np.floor(1 - np.log(np.maximum(exponential, 1e-300)) / np.log(BASE)) + 2000, 0, 32767).astype(np.int16)
 
@@ -91,11 +116,11 @@ def estimated_similarity(a: np.ndarray, size_a: int, b: np.ndarray, sizes_b: np.
     up, down = chance(u - v * similarity), chance(v - u * similarity)
     tiny = 1e-12
     fit = (higher * np.log(up + tiny) + lower * np.log(down + tiny)
-           + (REGISTERS - higher - lower) * np.log(np.maximum(1 - up - down, 0) + tiny))
+           + (len(a) - higher - lower) * np.log(np.maximum(1 - up - down, 0) + tiny))
     return similarity[np.arange(len(b)), fit.argmax(axis=1)]
 
 
-def bucket_links(docs: np.ndarray, sizes: np.ndarray, marks: np.ndarray) -> tuple[int, list[tuple[int, int]]]:
+def bucket_links(docs: np.ndarray, sizes: np.ndarray, marks: np.ndarray, rule: LinkRule) -> tuple[int, list[tuple[int, int]]]:
     """The member at a bucket's centre, and the pairs worth confirming."""
     typical = np.sort(marks, axis=0)[len(marks) // 2]
     order = np.lexsort((docs, -(marks == typical).sum(axis=1)))
@@ -103,26 +128,26 @@ def bucket_links(docs: np.ndarray, sizes: np.ndarray, marks: np.ndarray) -> tupl
     pairs, sure = [], None
     for c in range(min(CENTRES, len(docs) - 1)):
         similar = estimated_similarity(marks[c], sizes[c], marks[c + 1:], sizes[c + 1:])
-        worth = similar >= WORTH_CONFIRMING
+        worth = similar >= rule.worth_confirming
         if sure is None:
-            sure = np.concatenate([[True], similar >= SURE])
+            sure = np.concatenate([[True], similar >= rule.sure])
         elif sure[c]:  # both hang on the first centre already
             worth &= ~sure[c + 1:]
         pairs += [(min(docs[c], x), max(docs[c], x)) for x in docs[c + 1:][worth]]
     return docs[0], pairs
 
 
-def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_buckets(batches: Iterator[pa.RecordBatch], rule: LinkRule) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b) of sorted buckets; for a part of a split bucket also (its key, its centre)."""
     kept: pa.Table | None = None
 
     def compared(rows: pa.Table) -> pa.RecordBatch:
         key, part, parts, docs, sizes = (np.asarray(rows[c]) for c in ("key", "part", "parts", "doc", "size"))
-        marks = np.asarray(rows["registers"].combine_chunks().flatten()).reshape(-1, REGISTERS)
+        marks = np.asarray(rows["registers"].combine_chunks().flatten()).reshape(-1, rule.bands * BAND_ROWS)
         edges = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (part[1:] != part[:-1]), [True]]))
         found, keys = set(), []
         for a, b in zip(edges, edges[1:]):
-            centre, pairs = bucket_links(docs[a:b], sizes[a:b], marks[a:b])
+            centre, pairs = bucket_links(docs[a:b], sizes[a:b], marks[a:b], rule)
             found.update(pairs)
             if parts[a] > 1:
                 keys.append((key[a], centre))
@@ -145,16 +170,20 @@ def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield compared(kept)
 
 
-def band_keys() -> Column:
+def band_keys(rule: LinkRule) -> Column:
     """The bucket of each band of ``registers``."""
-    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
+    return F.transform(F.sequence(F.lit(0), F.lit(rule.bands - 1)),
                        lambda b: F.xxhash64(b, F.slice("registers", b * BAND_ROWS + 1, F.lit(BAND_ROWS))))
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
+def candidate_pairs(sketches: DataFrame, rule: LinkRule) -> DataFrame:
     """Distinct pairs (a, b), a < b, that may be links, from rows (doc, size, registers)."""
     spark = sketches.sparkSession
-    members = sketches.select("doc", F.explode(band_keys()).alias("key"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _compare_buckets(batches, rule)
+
+    members = sketches.select("doc", F.explode(band_keys(rule)).alias("key"))
     found = None
     while True:
         crowded = members.withColumn("n", F.count(F.lit(1)).over(W.partitionBy("key"))).where("n > 1")
@@ -163,7 +192,7 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
         folder = new_scratch_dir(spark, "pairs")
         (placed.join(sketches, "doc").repartition("key", "part").sortWithinPartitions("key", "part")
          .select("key", "part", "parts", "doc", "size", "registers")
-         .mapInArrow(_compare_buckets, "key long, a long, b long").write.parquet(folder))
+         .mapInArrow(compare, "key long, a long, b long").write.parquet(folder))
         rows = spark.read.parquet(folder)
         pairs = rows.where("key is null").select("a", "b")
         found = pairs if found is None else found.unionAll(pairs)
@@ -172,7 +201,7 @@ def candidate_pairs(sketches: DataFrame) -> DataFrame:
             return found.distinct()
 
 
-def _link_components(rows: pa.Table) -> pa.Table:
+def _link_components(rows: pa.Table, rule: LinkRule) -> pa.Table:
     """Links of one block by full sets: one from each outsider to every other component that it has links with."""
     docs, component, outside = (np.asarray(rows[c]) for c in ("doc", "component", "outside"))
     sets = rows["shingles"].combine_chunks()
@@ -189,12 +218,12 @@ def _link_components(rows: pa.Table) -> pa.Table:
             wanted[own[i]] = True
             shared = np.add.reduceat(wanted[theirs], starts, dtype=np.int64)
             wanted[own[i]] = False
-            linked = members[(shared * 100 >= (size[members] + size[i] - shared) * LINK_PERCENT) & (component[members] != component[i])]
+            linked = members[rule.links(shared, size[members] + size[i] - shared) & (component[members] != component[i])]
             links += [(docs[i], docs[m]) for m in linked[np.unique(component[linked], return_index=True)[1]]]
     return pa.table([pa.array([a for a, _ in links], pa.int64()), pa.array([b for _, b in links], pa.int64())], names=["a", "b"])
 
 
-def links_between_components(sketches: DataFrame, roots: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def links_between_components(sketches: DataFrame, roots: DataFrame, sets_of: Callable[[DataFrame], DataFrame], rule: LinkRule) -> DataFrame:
     """Links (a, b) within buckets that join what ``roots`` (id, root) does not connect yet.
 
     Buckets whose members were all centres have no such links. In the others,
@@ -203,7 +232,7 @@ def links_between_components(sketches: DataFrame, roots: DataFrame, sets_of: Cal
     ids. Only links leave a block, however many pairs are nearly alike.
     """
     placed = sketches.join(roots, sketches["doc"] == roots["id"], "left").select(
-        "doc", "size", F.coalesce("root", "doc").alias("component"), F.explode(band_keys()).alias("key"))
+        "doc", "size", F.coalesce("root", "doc").alias("component"), F.explode(band_keys(rule)).alias("key"))
     parts = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("rows"), F.sum("size").alias("shingles"))
     mixed_buckets = parts.groupBy("key").agg(
         F.sum("rows").alias("n"), F.sum("shingles").alias("all"), F.max(F.struct("rows", "component", "shingles")).alias("main")).where(
@@ -218,6 +247,9 @@ def links_between_components(sketches: DataFrame, roots: DataFrame, sets_of: Cal
         return F.transform(F.sequence(F.lit(0), others - 1), lambda other: F.struct(
             F.lit(outside).alias("outside"), (mine if outside else other).alias("outer_block"), (other if outside else mine).alias("block")))
 
+    def link(rows: pa.Table) -> pa.Table:
+        return _link_components(rows, rule)
+
     folder = new_scratch_dir(sketches.sparkSession, "seats")
     (placed.join(mixed_buckets, "key").select("doc", "component", "key", F.inline(
         F.when(F.col("component") != F.col("main.component"), F.concat(seats(True), seats(False))).otherwise(seats(False))))
@@ -225,7 +257,7 @@ def links_between_components(sketches: DataFrame, roots: DataFrame, sets_of: Cal
     seated = sketches.sparkSession.read.parquet(folder)
     return (seated.join(sets_of(seated.select("doc").distinct()), "doc")
             .select("key", "outer_block", "block", "outside", "component", "doc", "shingles")
-            .groupBy("key", "outer_block", "block").applyInArrow(_link_components, "a long, b long").distinct())
+            .groupBy("key", "outer_block", "block").applyInArrow(link, "a long, b long").distinct())
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -258,16 +290,16 @@ def connected(links: DataFrame) -> DataFrame:
         state = after
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
     """``id_col``, n_shingles and component_id of every document.
 
     Documents are linked if their sets of 5-word shingles have a similarity of
-    0.85 or more; component_id is the smallest id that links lead to. Documents
+    ``similarity`` or more; component_id is the smallest id that links lead to. Documents
     without words are linked with nothing. Ids are whole numbers; rows without
     one are left out, and rows that share one are looked at singly but end up in
     the same component.
     """
-    spark = docs.sparkSession
+    spark, rule = docs.sparkSession, LinkRule.of(similarity)
     source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("body")).where("doc is not null")
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -279,7 +311,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 full = [k for k, s in enumerate(sets) if len(s)]
                 marks: list = [None] * rows
                 if full:
-                    for k, m in zip(full, registers([sets[k] for k in full])):
+                    for k, m in zip(full, registers([sets[k] for k in full], rule.bands * BAND_ROWS)):
                         marks[k] = m
                 digest = [int(np.bitwise_xor.reduce(mixed(s ^ np.uint64(0x5DEECE66D))).astype(np.int64)) if len(s) else None for s in sets]
                 check = [int(s.sum().astype(np.int64)) if len(s) else None for s in sets]
@@ -313,13 +345,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right")), "b"))
         shared = F.size(F.array_intersect("left", "right"))
         return both.select("a", "b", shared.alias("shared"), (F.size("left") + F.size("right") - shared).alias("either")).where(
-            F.col("shared") * 100 >= F.col("either") * LINK_PERCENT).select("a", "b")
+            rule.links(F.col("shared").cast("long"), F.col("either").cast("long"))).select("a", "b")
 
     marked = distinct_sets.select("doc", "size", "registers")
-    roots = connected(confirmed(candidate_pairs(marked)))
+    roots = connected(confirmed(candidate_pairs(marked, rule)))
     # a root and its members are links enough: they hold all that is connected so far
     known = roots.select(F.col("root").alias("a"), F.col("id").alias("b")).where("a < b")
-    roots = connected(known.unionAll(links_between_components(marked, roots, sets_of)))
+    roots = connected(known.unionAll(links_between_components(marked, roots, sets_of, rule)))
 
     same = distinct_sets.join(roots, distinct_sets["doc"] == roots["id"], "left").select(
         "digest", "check", "size", F.coalesce("root", "doc").alias("component"))

@@ -51,7 +51,8 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_brute_force(docs, texts, percent):
     sets = {}
     for i, text in texts.items():
         words = WORD.findall((text or "").translate(LOWER))
@@ -62,9 +63,9 @@ def test_near_duplicates_equal_brute_force(docs, texts):
         changed = False
         for a in sets:
             for b in sets:
-                if root[a] < root[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if root[a] < root[b] and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                     root[b], changed = root[a], True
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.near_duplicates(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.near_duplicates(docs, similarity=percent / 100).collect()}
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
