@@ -6,6 +6,10 @@ frequency. The lexicon is cut into randomised subsets. For each subset, the
 document's distinct terms that belong to it are sorted and hashed; documents
 that share most of their terms agree on most subsets.
 
+Some documents have few terms or none within the band: short ones, and those of
+a group of copies so large that all its terms are very common. So that they are
+not taken for equal, all their terms are hashed too, into subsets of their own.
+
 A term is in the band only if a minimum share of documents has it. The number
 of such terms is therefore at most the mean number of distinct terms in a
 document divided by that share, however large the corpus, which is what makes
@@ -27,6 +31,9 @@ SHELF_BITS = 14
 SUBSETS = 32
 #: A subset of each group holds one in this many of the lexicon's terms; the thinner groups serve longer documents.
 THINNING = (32, 256, 2048)
+#: A text with at most this share of its distinct terms in the lexicon has all its terms hashed too. It holds for a copy
+#: of a text without any such terms, too, if half of it was replaced.
+MOSTLY_UNKNOWN = 0.5
 #: Subsets with terms that a group needs for full weight in a comparison.
 FULL_WEIGHT = 8
 
@@ -57,14 +64,15 @@ def band_lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, flo
     return every.agg(F.transform(ordered, lambda x: x["terms"]).alias("shelves")).scalar()
 
 
-def _subset_hashes(terms: Column) -> Column:
-    """A number for each lexicon subset that a document has terms of: the subset in the top byte, a hash in the rest.
+def _subset_hashes(terms: Column, first_group: int = 0) -> Column:
+    """A number for each subset that a document has terms of: the subset in the top byte, a hash in the rest.
 
-    ``terms`` are sorted, so the hash depends on the set of terms alone.
+    ``terms`` are sorted, so the hash depends on the set of terms alone. The
+    groups of subsets are numbered from ``first_group``.
     """
     def placed(term: Column) -> Column:
         spots = [F.pmod(F.xxhash64(term, F.lit(g)), F.lit(one_in)) for g, one_in in enumerate(THINNING)]
-        return F.array_compact(F.array(*[F.when(k < SUBSETS, F.struct((k + g * SUBSETS).alias("subset"), term.alias("term")))
+        return F.array_compact(F.array(*[F.when(k < SUBSETS, F.struct((k + (first_group + g) * SUBSETS).alias("subset"), term.alias("term")))
                                          for g, k in enumerate(spots)]))
 
     def code(run: Column) -> Column:
@@ -85,23 +93,33 @@ def _subset_hashes(terms: Column) -> Column:
 def fingerprint(text: Column, lexicon: Column) -> Column:
     """One number for each lexicon subset that the text has terms of.
 
-    Texts with equal sets of lexicon terms have equal fingerprints. A text
-    without any, such as a null or empty one, has an empty array.
+    Texts with equal sets of terms have equal fingerprints. So have texts that
+    differ only in terms outside the lexicon, if enough of their terms are in
+    it; otherwise, numbers for subsets of all terms follow. Only a text without
+    terms, such as a null or empty one, has an empty array.
     """
-    known = F.filter(distinct_terms(text), lambda t: F.array_contains(F.get(lexicon, _shelf(t)), t))
-    return _subset_hashes(F.array_sort(known))
+    def known(own: Column) -> Column:
+        return F.filter(own, lambda t: F.array_contains(F.get(lexicon, _shelf(t)), t))
+
+    def marks(terms: Column) -> Column:
+        few = F.size(terms["known"]) <= F.size(terms["own"]) * MOSTLY_UNKNOWN
+        return F.concat(_subset_hashes(terms["known"]),
+                        _subset_hashes(F.when(few, terms["own"]).otherwise(F.array().cast("array<bigint>")), len(THINNING)))
+
+    # one-element arrays, so that the terms are worked out once and not at each mention
+    own = F.array(F.array_sort(distinct_terms(text)))
+    return F.get(F.transform(F.transform(own, lambda t: F.struct(t.alias("own"), known(t).alias("known"))), marks), F.lit(0))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1 for equal ones.
 
     Within a group, it is the share of subsets on which both agree, of those
-    that either has terms of; the group that suits the documents' length best
-    counts.
+    that either has terms of; the group that suits the documents best counts.
     """
     def share(group: int) -> Column:
         def subset(h: Column) -> Column:
-            return F.shiftright(h, 56)
+            return F.shiftrightunsigned(h, 56)
 
         def of_group(h: Column) -> Column:
             return subset(h).between(group * SUBSETS, (group + 1) * SUBSETS - 1)
@@ -110,4 +128,4 @@ def likeness(a: Column, b: Column) -> Column:
         either = F.size(F.array_distinct(F.transform(F.filter(F.concat(a, b), of_group), subset)))
         return agree / F.greatest(either, F.lit(FULL_WEIGHT))
 
-    return F.when(a == b, F.lit(1.0)).otherwise(F.greatest(*[share(g) for g in range(len(THINNING))]))
+    return F.when(a == b, F.lit(1.0)).otherwise(F.greatest(*[share(g) for g in range(2 * len(THINNING))]))

@@ -111,6 +111,18 @@ def test_fingerprints_follow_the_terms(spark):
     assert same == 1 and part > 0.3 > other
 
 
+def test_fingerprints_tell_large_groups_of_copies_apart(spark):
+    # made-up texts: two of them are copied so often that no term of theirs is in the lexicon
+    a, b, *others = [" ".join(f"{name}{i}" for i in range(100)) for name in ("a", "b", *(f"c{k}x" for k in range(100)))]
+    light, half = " ".join(a.split()[:95]), " ".join(a.split()[:50] + others[0].split()[:50])
+    docs = spark.createDataFrame([(t,) for t in [a] * 100 + [b] * 100 + others], "text string")
+    rows = spark.createDataFrame([(a, a), (a, b), (a, light), (a, half), (a, ""), (a, others[0])], "one string, other string")
+    lexicon = fingerprints.band_lexicon(docs)
+    marked = rows.withColumn("lexicon", lexicon).select(*[fingerprints.fingerprint(F.col(c), F.col("lexicon")).alias(c) for c in rows.columns])
+    same, foreign, lightly, halved, empty, rare = (r[0] for r in marked.select(fingerprints.likeness(F.col("one"), F.col("other"))).collect())
+    assert same == 1 > lightly > halved > 0.1 and foreign == empty == rare == 0
+
+
 def test_toxicity_on_held_out_texts(spark):
     # made-up insult: only together with a group's name does it make a text toxic
     draw = random.Random(2)
