@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
 
 #: Elements that begin and end a block of text.
@@ -36,6 +36,12 @@ OUTSIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb
                           "disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup "
                           "promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar "
                           "widget complementary contentinfo search".split())
+#: Words that such names are made up with.
+PART_NAMES = frozenset("area article articles bar block bottom box button buttons container content entry form heading icons inline inner "
+                       "item items js left link links list media outer page panel post posts right section site slot story this title "
+                       "top unit wp wrap wrapper".split())
+#: Elements whose id and label are often made from a title.
+TITLED = frozenset("section h2 h3 h4 h5 h6".split())
 _ENDS_PARAGRAPH = BLOCKS - {"body", "html"}
 
 
@@ -51,8 +57,18 @@ def _is_outside(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body", "article", "main", "h1") or not attributes:
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return not OUTSIDE_NAMES.isdisjoint(_WORDS.findall(names))
+    names = [(kind.lower(), (a or b or c).lower()) for kind, a, b, c in _NAMES.findall(attributes)]
+    if not in_article:
+        return any(not OUTSIDE_NAMES.isdisjoint(_WORDS.findall(name)) for _, name in names)
+    # an article may write about such parts: there, a name must consist of these words alone
+    for kind, name in names:
+        if kind in ("id", "aria-label") and tag in TITLED:
+            continue
+        for one in name.split() if kind in ("class", "role") else [name]:
+            words = set(_WORDS.findall(one))
+            if words & OUTSIDE_NAMES and words <= OUTSIDE_NAMES | PART_NAMES:
+                return True
+    return False
 
 
 def text_lines(html: str | None) -> list[Line]:

@@ -180,6 +180,12 @@ def test_main_text_of_pages(spark):
                      3: "Another long story about towns and roads.", 4: "", 5: "no markup", 6: ""}
 
 
+def test_titles_in_an_article_are_not_taken_for_its_surroundings():
+    page = ('<article><h2 id="related-work">Related work</h2><section id="search-methods"><p class="notice-period">We search.</p></section>'
+            '<div class="share-buttons">Share</div><div class="ad">Buy</div><div id="related-posts">More</div></article><p id="search-tips">Tips</p>')
+    assert [line.text for line in webtext.text_lines(page)] == ["Related work", "We search."]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     def longest(a, b):
         row = [0] * (len(b) + 1)
