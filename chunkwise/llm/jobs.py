@@ -9,7 +9,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from chunkwise.functions.search import range_of
-from chunkwise.llm import bpe, chat, decontaminate, fingerprints, neardup, ngram, repeats, sharding, toxicity, webtext
+from chunkwise.llm import bpe, chat, credentials, decontaminate, fingerprints, neardup, ngram, repeats, search, sharding, toxicity, webtext
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -126,3 +126,23 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         _hex(F.col("own")).alias("fingerprint"), _hex(F.col("changed")).alias("edited_fingerprint"),
         fingerprints.likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         fingerprints.likeness(F.col("own"), F.col("next_own")).alias("near_next"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets each document holds, and where they are."""
+    found = _table(spark, data_dir, "documents").select("doc_id", credentials.secret_spans(F.col("text")).alias("s"))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("s", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("s", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("s")).alias("spans"))
