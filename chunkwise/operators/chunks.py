@@ -26,7 +26,6 @@ from chunkwise.local import local_frame
 from chunkwise.functions.literals import col_ref
 from chunkwise.functions.search import range_of
 from chunkwise.operators.ranking import (
-    bucketize,
     key_order_value,
     order_value_to_key,
     with_exact_rank,
@@ -175,7 +174,7 @@ def _ranges_in_order_values(ranges: DataFrame) -> tuple[DataFrame, T.DataType]:
 
 
 def assign_chunks_by_ranges(df: DataFrame, split_key: str, ranges: DataFrame, out: str = "chunk_id",
-                            lookup_limit: int = RANGE_LOOKUP_LIMIT) -> DataFrame:
+                            lookup_limit: int = RANGE_LOOKUP_LIMIT, bounds: tuple[str, str] | None = None) -> DataFrame:
     """Label rows with the chunk whose ``[lo, hi]`` range holds their key.
 
     ``ranges`` are contiguous and ascending with consecutive chunk ids, as
@@ -183,7 +182,8 @@ def assign_chunks_by_ranges(df: DataFrame, split_key: str, ranges: DataFrame, ou
     snapshot). Rows whose key lies in no range are dropped; null keys get
     chunk -1 when ``ranges`` has a null chunk. Every m-th range start, at most
     ``lookup_limit`` of them, begins a bucket; rows and ranges meet in a join
-    on the bucket, and keys are compared as 64-bit integers.
+    on the bucket, and keys are compared as 64-bit integers. ``bounds`` names
+    two more columns for the range's own lower and upper bound, as integers.
     """
     dtype = df.schema[split_key].dataType
     ov, _ = _ranges_in_order_values(ranges)
@@ -198,13 +198,15 @@ def assign_chunks_by_ranges(df: DataFrame, split_key: str, ranges: DataFrame, ou
     keyed = df.withColumn("_ak_k", key_order_value(col_ref(split_key), dtype))
     rows = keyed.where(F.col("_ak_k").isNotNull()).withColumn("_ak_b", range_of(F.col("_ak_k"), starts))
     held = bounded.select(F.col("chunk_id").cast("long").alias(out), F.col("lo").alias("_ak_lo"),
-                          F.coalesce("hi", F.lit(2**63 - 1)).alias("_ak_hi"), range_of(F.col("lo"), starts).alias("_ak_b"))
+                          F.col("hi").alias("_ak_end"), F.coalesce("hi", F.lit(2**63 - 1)).alias("_ak_hi"), range_of(F.col("lo"), starts).alias("_ak_b"))
     held = held.withColumnRenamed("_ak_b", "_ak_rb")
     labelled = rows.join(held, on=[rows["_ak_b"] == held["_ak_rb"], rows["_ak_k"].between(held["_ak_lo"], held["_ak_hi"])])
-    labelled = labelled.select(*[col_ref(c) for c in df.columns if c != out], col_ref(out))
+    lower, upper = bounds or ("_ak_lo", "_ak_end")
+    kept = [col_ref(out), *([F.col("_ak_lo").alias(lower), F.col("_ak_end").alias(upper)] if bounds else [])]
+    labelled = labelled.select(*[col_ref(c) for c in df.columns if c != out], *kept)
     if int(stats["has_null"]):
         nulls = keyed.where(F.col("_ak_k").isNull()).withColumn(out, F.lit(NULL_CHUNK_ID).cast("long")).drop("_ak_k")
-        labelled = labelled.unionByName(nulls)
+        labelled = labelled.unionByName(nulls, allowMissingColumns=True)
     return labelled
 
 
@@ -257,10 +259,8 @@ def approx_chunk_ranges(df: DataFrame, split_key: str, target_rows: int = 50_000
         lo = cut + 1
     bounds.append((len(cuts), lo, None))
     ranges = local_frame(spark, bounds, "chunk_id long, lo long, hi long")
-    splits = [float("-inf")] + [float(b[1]) for b in bounds] + [float("inf")]
-    counted = (bucketize(keys.where(F.col("_k").isNotNull()), "_k", splits, "_b")
-               .groupBy("_b").agg(F.count(F.lit(1)).alias("n_rows"))
-               .select((F.col("_b") - 1).alias("chunk_id"), "n_rows"))
+    chunk = range_of(F.col("_k"), [cut + 1 for cut in cuts]).cast("long")
+    counted = keys.where(F.col("_k").isNotNull()).groupBy(chunk.alias("chunk_id")).agg(F.count(F.lit(1)).alias("n_rows"))
     out = (ranges.join(counted, on="chunk_id", how="left")
            .select("chunk_id", order_value_to_key(F.col("lo"), dtype).alias("lo"),
                    order_value_to_key(F.col("hi"), dtype).alias("hi"),

@@ -21,14 +21,13 @@ the accuracy of the quantiles. Quantile accuracy only affects balance.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkwise.functions.literals import col_ref, micros_to_ntz, ntz_to_micros
+from chunkwise.functions.literals import micros_to_ntz, ntz_to_micros
 
 # Keys per rank bucket (one window partition each) and the most buckets; a
 # table above MAX_BUCKETS * ROWS_PER_BUCKET keys gets larger buckets.
@@ -65,28 +64,6 @@ def order_value_to_key(col: Column, dtype: T.DataType) -> Column:
     raise TypeError(dtype.simpleString())
 
 
-@dataclass(frozen=True)
-class KeyStats:
-    n_rows: int
-    n_keys: int
-    min_key: int | None
-    max_key: int | None
-
-    @property
-    def n_null(self) -> int:
-        return self.n_rows - self.n_keys
-
-
-def key_stats(df: DataFrame, order_col: str) -> KeyStats:
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(order_col).alias("k"),
-        F.min(order_col).alias("lo"),
-        F.max(order_col).alias("hi"),
-    ).first()
-    return KeyStats(int(row["n"]), int(row["k"]), row["lo"], row["hi"])
-
-
 def bucket_splits(df: DataFrame, order_col: str, n_keys: int, rows_per_bucket: int | None = None,
                   max_buckets: int | None = None) -> list[float]:
     """Strictly increasing Bucketizer splits from -inf to +inf."""
@@ -111,6 +88,11 @@ def bucketize(df: DataFrame, input_col: str, splits: list[float], output_col: st
     return out.withColumn(output_col, F.col(output_col).cast("long")).drop(tmp)
 
 
+def _spread_nulls(order_col: str, bucket: Column) -> Column:
+    """A key's bucket; rows without a key, which get no rank, stay apart by input partition instead of meeting in one task."""
+    return F.when(F.col(order_col).isNotNull(), bucket).otherwise(-1 - F.spark_partition_id().cast("long"))
+
+
 def with_exact_rank(df: DataFrame, order_col: str, rank_col: str = "_rank", *,
                     n_keys: int | None = None, rows_per_bucket: int | None = None,
                     max_buckets: int | None = None) -> DataFrame:
@@ -125,14 +107,15 @@ def with_exact_rank(df: DataFrame, order_col: str, rank_col: str = "_rank", *,
     bucket = rank_col + "_bucket"
     if len(splits) == 2:
         # one bucket: at most ROWS_PER_BUCKET keys, ranked in one window
-        w1 = Window.partitionBy(F.col(order_col).isNull()).orderBy(F.col(order_col))
-        return df.withColumn(rank_col, F.when(F.col(order_col).isNull(), F.lit(None).cast("long"))
-                             .otherwise(F.row_number().over(w1) - 1))
+        spread = df.withColumn(bucket, _spread_nulls(order_col, F.lit(0).cast("long")))
+        w1 = Window.partitionBy(bucket).orderBy(F.col(order_col))
+        return spread.withColumn(rank_col, F.when(F.col(order_col).isNull(), F.lit(None).cast("long"))
+                                 .otherwise(F.row_number().over(w1) - 1)).drop(bucket)
     labelled = bucketize(df, order_col, splits, bucket)
-    labelled = labelled.withColumn(bucket, F.when(F.col(order_col).isNull(), F.lit(None)).otherwise(F.col(bucket)))
+    labelled = labelled.withColumn(bucket, _spread_nulls(order_col, F.col(bucket)))
     # per-bucket counts and their running offsets: at most len(splits) rows,
     # computed on the cluster and broadcast
-    counts = labelled.where(F.col(bucket).isNotNull()).groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"))
+    counts = labelled.where(F.col(bucket) >= 0).groupBy(bucket).agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(bucket, F.coalesce(F.sum("_n").over(running), F.lit(0)).cast("long").alias("_offset"))
     w = Window.partitionBy(bucket).orderBy(F.col(order_col))
@@ -143,8 +126,3 @@ def with_exact_rank(df: DataFrame, order_col: str, rank_col: str = "_rank", *,
         .drop(bucket, "_offset")
     )
     return ranked
-
-
-def key_column(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """Add ``order_col`` (the key's order value) to ``df``."""
-    return df.withColumn(order_col, key_order_value(col_ref(key), df.schema[key].dataType))

@@ -7,20 +7,23 @@ with tuples in key order. Chunk ``c`` goes to file ``pmod(c, n_files)``, so
 each file is loadable on its own.
 
 Execution: every rendered row becomes one text line carrying its own prefix
-(preamble, header, statement opening) and suffix (``,`` or ``;``). Rows are
-hash-partitioned by file, sorted by chunk and position, and written by
-Spark's text writer with one output file per file number; nothing is
-gathered per chunk or per file. Spark commits the files into a staging
-folder, and each is then renamed to its final name, so a final name only
-ever holds a complete file.
+(preamble, header, statement opening) and suffix (``,`` or ``;``). A file is
+made of parts of about ``PART_ROWS`` rows, cut between chunks, or anywhere
+among rows without a key. Each part is sorted and written by a task of its own;
+nothing is gathered per chunk or per file. Spark commits the parts into a
+staging folder. They are joined in order, without another sort, and the file is
+then renamed to its final name, so a final name only ever holds a complete file.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkwise.local import local_frame
@@ -29,10 +32,10 @@ from chunkwise.functions.literals import with_tuple_sql
 from chunkwise.functions.literals import col_ref
 from chunkwise.operators.chunks import assign_chunks_by_ranges, chunk_ranges, n_chunks_exact, table_facts
 from chunkwise.operators.ranking import key_order_value
-from chunkwise.operators.layout import chunk_header, dense_positions, header_bounds, with_statements
+from chunkwise.operators.layout import chunk_header, dense_positions, with_statements
 from chunkwise.operators.statements import insert_prefix
 from chunkwise.spec import NULL_CHUNK_ID, SINGLE_CHUNK_ID, TableSpec, check_chunk_size, check_compress_level, check_keyless_policy
-from chunkwise.storage import HadoopFS, new_scratch_dir
+from chunkwise.storage import HadoopFS, glob_escape, new_scratch_dir
 
 # Session settings at the top of every data file, one per line.
 SESSION_PREAMBLE = (
@@ -48,9 +51,8 @@ SESSION_PREAMBLE = (
 _ZLIB_LEVEL_NAMES = {1: "BEST_SPEED", 2: "TWO", 3: "THREE", 4: "FOUR", 5: "FIVE", 6: "SIX", 7: "SEVEN",
                      8: "EIGHT", 9: "BEST_COMPRESSION"}
 
-# Chunk headers are joined to the rows through a broadcast up to this many
-# chunks; beyond it the join shuffles.
-HEADER_BROADCAST_LIMIT = 500_000
+# Rows that one task writes, about; a larger file is joined from several parts.
+PART_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,7 @@ class DumpOptions:
     keyless: str = "error"
     timestamp_precision: int = 6
     preamble: str = SESSION_PREAMBLE
+    rows_per_part: int = PART_ROWS
 
     def validated(self, spark: SparkSession) -> "DumpOptions":
         check_chunk_size(self.chunk_size)
@@ -76,9 +79,9 @@ class DumpOptions:
         n_files = self.n_files or spark.sparkContext.defaultParallelism
         if n_files < 1:
             raise ValueError("n_files must be at least 1")
-        return DumpOptions(self.chunk_size, n_files, self.rows_per_statement, self.skip_use_database,
-                           self.add_drop_table, self.compress, self.compress_level, self.keyless,
-                           self.timestamp_precision, self.preamble)
+        if self.rows_per_part < 1:
+            raise ValueError("rows_per_part must be at least 1")
+        return replace(self, n_files=n_files)
 
     @property
     def suffix(self) -> str:
@@ -136,11 +139,15 @@ def write_definition_file(spark: SparkSession, spec: TableSpec, ddl: str, dest:
 
 @dataclass(frozen=True)
 class DumpLines:
-    """Rendered lines of one table, plus what the file layout needs."""
+    """Rendered lines of one table, plus what the file layout needs.
+
+    ``parts`` lists the parts of each file, in order.
+    """
 
     lines: DataFrame
     facts: dict
     ranges: DataFrame | None
+    parts: dict[int, list[int]]
 
 
 def materialized_ranges(df: DataFrame, spec: TableSpec, opts: DumpOptions, facts: dict,
@@ -157,14 +164,13 @@ def materialized_ranges(df: DataFrame, spec: TableSpec, opts: DumpOptions, facts
 
 def dump_lines(df: DataFrame, spec: TableSpec, options: DumpOptions, facts: dict | None = None,
                scratch: str | None = None) -> DumpLines:
-    """``(file_id, chunk_id, _wkey, _sortv, value)``: one text line per row,
-    already partitioned by ``file_id``.
-
-    Full rows cross the network once. Chunk ids come from the key-only chunk
-    plan (a binary search over range starts, no shuffle while the plan fits
-    ``RANGE_LOOKUP_LIMIT``); rows are rendered before the shuffle; the
-    position of a row inside its chunk comes from a window over the file
-    partitioning, which needs no further exchange.
+    """``(file_id, part, chunk_id, _wkey, _sortv, value)``: one text line per
+    row, one partition per part.
+
+    Chunk ids and their bounds come from the key-only chunk plan; rows are
+    rendered before they are dealt to the parts; the position of a row inside
+    its chunk comes from a window over the same partitioning, which needs no
+    further exchange.
     """
     opts = options
     key = spec.split_key
@@ -185,15 +191,15 @@ def dump_lines(df: DataFrame, spec: TableSpec, options: DumpOptions, facts: dict
         dtype = df.schema[key].dataType
         keyed = df.where(kcol.isNotNull())
         if ranges is not None and facts["n_keys"]:
-            keyed = assign_chunks_by_ranges(keyed, key, ranges)
+            keyed = assign_chunks_by_ranges(keyed, key, ranges, bounds=("_h_lo", "_h_hi"))
         else:
-            keyed = keyed.withColumn("chunk_id", F.lit(None).cast("long"))
+            keyed = keyed.withColumns({c: F.lit(None).cast("long") for c in ("chunk_id", "_h_lo", "_h_hi")})
         rows = keyed.withColumns({"_sortv": key_order_value(kcol, dtype), "_wkey": F.lit(-1).cast("long"),
                                   "_pos": F.lit(None).cast("long")})
         if facts["n_null"]:
             nulls = dense_positions(df.where(kcol.isNull()))
             rows = rows.unionByName(nulls.withColumns({
-                "chunk_id": F.lit(NULL_CHUNK_ID).cast("long"), "_sortv": F.col("_pos"), "_wkey": F.col("_pos")}))
+                "chunk_id": F.lit(NULL_CHUNK_ID).cast("long"), "_sortv": F.col("_pos"), "_wkey": F.col("_pos")}), allowMissingColumns=True)
         c = F.col("chunk_id")
         n_keys = facts["n_keys"]
         chunk_rows = (F.when(c == NULL_CHUNK_ID, F.lit(facts["n_null"]))
@@ -201,26 +207,19 @@ def dump_lines(df: DataFrame, spec: TableSpec, options: DumpOptions, facts: dict
                       .otherwise(F.least(F.lit(n), F.lit(n_keys) - c * n - 1)))
     else:
         rows = dense_positions(df).withColumns({"chunk_id": F.lit(SINGLE_CHUNK_ID).cast("long"),
-                                                "_sortv": F.col("_pos"), "_wkey": F.col("_pos")})
+                                                "_sortv": F.col("_pos"), "_wkey": F.col("_pos"),
+                                                "_h_lo": F.lit(None).cast("long"), "_h_hi": F.lit(None).cast("long")})
         chunk_rows = F.lit(facts["n_rows"])
     n_files = int(opts.n_files)
     rendered = with_tuple_sql(rows, columns=df.columns, timestamp_precision=opts.timestamp_precision)
-    slim = rendered.select(F.pmod(F.col("chunk_id"), F.lit(n_files)).cast("int").alias("file_id"), "chunk_id",
-                           "_wkey", "_sortv", "_pos", "tuple_sql")
-    n_parts = max(1, min(n_files, facts["n_chunks"]))
-    by_file = slim.repartition(n_parts, "file_id")
-    w = Window.partitionBy("file_id", "chunk_id", "_wkey").orderBy("_sortv")
-    laid = by_file.withColumn("_pos", F.coalesce(F.col("_pos"), F.row_number().over(w) - 1)).withColumn(
+    parts, part = file_parts(facts, n, n_files, opts.rows_per_part)
+    slim = rendered.select(F.pmod(F.col("chunk_id"), F.lit(n_files)).cast("int").alias("file_id"), part.alias("part"), "chunk_id",
+                           "_wkey", "_sortv", "_pos", "_h_lo", "_h_hi", "tuple_sql")
+    by_part = slim.repartitionById(max(1, sum(map(len, parts.values()))), "part")
+    w = Window.partitionBy("part", "chunk_id", "_wkey").orderBy("_sortv")
+    laid = by_part.withColumn("_pos", F.coalesce(F.col("_pos"), F.row_number().over(w) - 1)).withColumn(
         "_chunk_rows", chunk_rows.cast("long"))
     stmts = with_statements(laid, opts.rows_per_statement)
-    if facts["keyed"]:
-        bounds = header_bounds(ranges) if ranges is not None else \
-            local_frame(spark, [], "chunk_id long, _h_lo long, _h_hi long")
-        if facts["n_chunks"] <= HEADER_BROADCAST_LIMIT:
-            bounds = F.broadcast(bounds)
-        stmts = stmts.join(bounds, on="chunk_id", how="left")
-    else:
-        stmts = stmts.withColumns({"_h_lo": F.lit(None).cast("long"), "_h_hi": F.lit(None).cast("long")})
     c = F.col("chunk_id")
     file_id = F.col("file_id")
     if facts["keyed"]:
@@ -238,19 +237,29 @@ def dump_lines(df: DataFrame, spec: TableSpec, options: DumpOptions, facts: dict
         F.col("tuple_sql"),
         F.when(F.col("_last_in_stmt"), F.lit(";")).otherwise(F.lit(",")),
     )
-    lines = stmts.select("file_id", "chunk_id", "_wkey", "_sortv", value.alias("value"))
-    return DumpLines(lines, facts, ranges)
+    lines = stmts.select("file_id", "part", "chunk_id", "_wkey", "_sortv", value.alias("value"))
+    return DumpLines(lines, facts, ranges, parts)
+
 
+def file_parts(facts: dict, chunk_size: int, n_files: int, part_rows: int) -> tuple[dict[int, list[int]], Column]:
+    """The parts of each file, in order, and the part of a row with ``chunk_id`` and ``_pos``.
 
-def files_of_chunks(facts: dict, n_files: int) -> list[int]:
-    """File numbers that receive at least one chunk."""
-    if not facts["keyed"]:
-        return [1 % n_files] if facts["n_rows"] else []
-    k = facts["n_chunks"] - (1 if facts["n_null"] else 0)
-    ids = set(range(min(k, n_files)))
-    if facts["n_null"]:
-        ids.add((NULL_CHUNK_ID) % n_files)
-    return sorted(ids)
+    Rows without a key come first in their file, cut by position; what is left
+    of them shares a part with the file's first chunks. Each part of a file
+    holds as many chunks as ``part_rows`` rows fill.
+    """
+    unkeyed = facts["n_null"] if facts["keyed"] else facts["n_rows"]
+    unkeyed_file = (NULL_CHUNK_ID if facts["keyed"] else SINGLE_CHUNK_ID) % n_files
+    full = unkeyed // part_rows
+    chunks = facts["n_chunks"] - (1 if unkeyed else 0)
+    files, together = min(chunks, n_files), max(1, part_rows // chunk_size)
+    parts = {i: [full + i + files * p for p in range(math.ceil(math.ceil((chunks - i) / n_files) / together))] for i in range(files)}
+    rest = full + unkeyed_file if unkeyed_file < files else full + sum(map(len, parts.values()))
+    if unkeyed:
+        parts[unkeyed_file] = [*range(full), *parts.get(unkeyed_file, [rest] if unkeyed % part_rows else [])]
+    keyed = F.expr(f"{full} + chunk_id % {n_files} + {files} * (chunk_id div {n_files} div {together})")
+    is_keyed = (F.col("chunk_id") >= 0) & F.lit(facts["keyed"])
+    return parts, F.when(is_keyed, keyed).when(F.col("_pos") >= full * part_rows, F.lit(rest)).otherwise(F.expr(f"_pos div {part_rows}")).cast("int")
 
 
 @dataclass(frozen=True)
@@ -298,8 +307,7 @@ def _dump_table(df, spec, dest, opts, work_dir, facts, plan_dir) -> DumpResult:
     spark = df.sparkSession
     fs = HadoopFS(spark)
     built = dump_lines(df, spec, opts, facts, plan_dir)
-    n_files = int(opts.n_files)
-    expected = files_of_chunks(built.facts, n_files)
+    expected = sorted(built.parts)
     final = {i: f"{dest.rstrip('/')}/{data_file_name(spec.schema, spec.name, i, opts)}" for i in expected}
     missing = [i for i in expected if not fs.exists(final[i])]
     if missing:
@@ -309,20 +317,13 @@ def _dump_table(df, spec, dest, opts, work_dir, facts, plan_dir) -> DumpResult:
         lines = built.lines
         if len(missing) < len(expected):
             lines = lines.where(F.col("file_id").isin(missing))
-        writer = (lines.sortWithinPartitions("file_id", "chunk_id", "_wkey", "_sortv")
-                  .select("file_id", "value")
-                  .write.partitionBy("file_id").option("maxRecordsPerFile", 0))
-        if opts.compress:
-            writer = writer.option("compression", "gzip").option("zlib.compress.level", _ZLIB_LEVEL_NAMES[opts.compress_level])
-        else:
-            writer = writer.option("compression", "none")
-        writer.text(staging)
+        ordered = lines.sortWithinPartitions("part", "chunk_id", "_wkey", "_sortv")
+        text_writer(ordered.select("part", "value"), opts).partitionBy("part").text(f"{staging}/parts")
         try:
-            for i in missing:
-                parts = [p for p, _ in fs.list_files(f"{staging}/file_id={i}") if p.rsplit("/", 1)[-1].startswith("part-")]
-                if len(parts) != 1:
-                    raise RuntimeError(f"expected one written part for file {i}, found {len(parts)}")
-                fs.rename(parts[0], final[i])
+            with ThreadPoolExecutor(max_workers=8) as pool:
+                whole = list(pool.map(lambda i: join_parts(spark, f"{staging}/parts", built.parts[i], f"{staging}/file{i}", opts), missing))
+            for i, path in zip(missing, whole):
+                fs.rename(path, final[i])
         finally:
             fs.delete_own_dir(staging)
     files = file_summary(spark, built, spec, opts, {i: final[i] for i in expected})
@@ -330,6 +331,32 @@ def _dump_table(df, spec, dest, opts, work_dir, facts, plan_dir) -> DumpResult:
     return DumpResult(files, built.facts, built.ranges, statement_count(built, opts))
 
 
+def text_writer(lines: DataFrame, opts: DumpOptions) -> DataFrameWriter:
+    writer = lines.write.option("maxRecordsPerFile", 0)
+    if not opts.compress:
+        return writer.option("compression", "none")
+    return writer.option("compression", "gzip").option("zlib.compress.level", _ZLIB_LEVEL_NAMES[opts.compress_level])
+
+
+def written_file(fs: HadoopFS, folder: str) -> str:
+    """The one file that a task has written into ``folder``."""
+    files = [p for p, _ in fs.list_files(folder) if p.rsplit("/", 1)[-1].startswith("part-")]
+    if len(files) != 1:
+        raise RuntimeError(f"expected one written file in {folder}, found {len(files)}")
+    return files[0]
+
+
+def join_parts(spark: SparkSession, staging: str, parts: list[int], folder: str, opts: DumpOptions) -> str:
+    """Path of a whole file made of ``parts``. HDFS joins them itself; elsewhere one task copies line by line into ``folder``."""
+    fs = HadoopFS(spark)
+    paths = [written_file(fs, f"{staging}/part={p}") for p in parts]
+    if len(paths) == 1 or fs.concat(paths):
+        return paths[0]
+    lines = [spark.read.text(glob_escape(p), lineSep="\n") for p in paths]
+    text_writer(reduce(DataFrame.unionAll, lines).coalesce(1), opts).text(folder)
+    return written_file(fs, folder)
+
+
 def statement_count(built: DumpLines, opts: DumpOptions) -> int:
     """INSERT statements written: one per chunk, or ``ceil(rows / R)`` per
     chunk with ``rows_per_statement = R``."""

@@ -6,8 +6,10 @@ moves go through the JVM so that the same code runs on a cluster.
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +27,11 @@ def new_scratch_dir(spark: SparkSession, label: str, root: str | None = None) ->
     return f"{base}/chunkwise-{label}-{uuid.uuid4().hex}"
 
 
+def glob_escape(path: str) -> str:
+    """A path that Spark's readers take literally."""
+    return re.sub(r"([{}\[\]*?\\])", r"\\\1", path)
+
+
 class HadoopFS:
     """Small wrapper over ``org.apache.hadoop.fs.FileSystem``."""
 
@@ -74,6 +81,17 @@ class HadoopFS:
         if not self._fs(src).rename(self._path(src), self._path(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
+    def concat(self, parts: list[str]) -> bool:
+        """Append the other parts to the first one without copying them, where the file system can (HDFS)."""
+        others = self._spark.sparkContext._gateway.new_array(self._jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+        for i, part in enumerate(parts[1:]):
+            others[i] = self._path(part)
+        try:
+            self._fs(parts[0]).concat(self._path(parts[0]), others)
+        except UnsupportedOperationException:
+            return False
+        return True
+
     def write_text(self, p: str, text: str, staging: str, compress_level: int | None = None) -> None:
         """Write a small text file completely, optionally gzipped, then close it.
 

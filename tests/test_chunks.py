@@ -165,3 +165,20 @@ def test_timestamp_keys_rank_by_microsecond(spark):
         "chunk_id", F.unix_micros("lo").alias("lo"), F.unix_micros("hi").alias("hi"), "n_rows").collect())
     assert got == [(0, 0, 10_007, 11), (1, 10_008, 20_007, 10), (2, 20_008, None, 4)]
     assert math.isfinite(got[0][1])
+
+
+def test_approximate_ranges_count_exactly_beyond_the_digits_of_doubles(spark):
+    keys = [2**60 + i for i in range(3000)]
+    df = spark.createDataFrame([(k,) for k in keys] + [(None,)] * 3, "k long").repartition(4)
+    rows = approx_chunk_ranges(df, "k", 1000).collect()
+    for r in rows:
+        inside = 3 if r.chunk_id == -1 else sum(r.lo <= k and (r.hi is None or k <= r.hi) for k in keys)
+        assert r.n_rows == inside
+    assert sum(r.n_rows for r in rows) == 3003
+
+
+def test_rows_without_a_key_do_not_meet_in_one_task(spark):
+    df = spark.createDataFrame([(None,)] * 400 + [(i,) for i in range(10)], "k long").repartition(4)
+    ranked = ranking.with_exact_rank(df, "k", "r").withColumn("task", F.spark_partition_id())
+    assert ranked.where("k is null and r is not null").count() == 0
+    assert ranked.where("k is null").select("task").distinct().count() > 1

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from chunkwise.sinks.sqlfiles import SESSION_PREAMBLE, DumpOptions, dump_table, write_sql_dump
+from chunkwise.sinks.sqlfiles import SESSION_PREAMBLE, DumpOptions, dump_table, file_parts, write_sql_dump
 from chunkwise.sources.dumpfiles import dump_data_files, restore_table
 from chunkwise.spec import TableSpec
 from chunkwise.storage import HadoopFS
@@ -78,18 +78,19 @@ def model_files(rows: list[tuple[int | None, str]], n: int, n_files: int, per_st
     return {f"{schema}.{table}-thread{i}.sql": t.encode() for i, t in files.items()}
 
 
-@pytest.mark.parametrize("per_stmt", [0, 4])
-def test_files_match_the_model(spark, scratch, per_stmt):
+@pytest.mark.parametrize(("per_stmt", "per_part", "compress"), [(0, 1_000_000, False), (4, 1_000_000, False), (4, 20, False), (0, 1, True)])
+def test_files_match_the_model(spark, scratch, per_stmt, per_part, compress):
+    """Files are the same whether one task writes them or they are joined from many parts."""
     rng = random.Random(3)
     keys = rng.sample(range(-50, 5000), 230)
     # made-up text values with the characters that need escaping
     texts = ["plain", "it's", 'say "hi"', "back\\slash", "two\nlines\r", "", "NULL", "é中😀"]
-    rows = [(k, rng.choice(texts)) for k in keys] + [(None, "no key"), (None, "other")]
+    rows = [(k, rng.choice(texts)) for k in keys] + [(None, "no key")] + [(None, "other")] * 30
     df = spark.createDataFrame(rows, "id long, note string").repartition(5)
-    opts = DumpOptions(chunk_size=10, n_files=3, rows_per_statement=per_stmt)
+    opts = DumpOptions(chunk_size=10, n_files=3, rows_per_statement=per_stmt, rows_per_part=per_part, compress=compress)
     result = dump_table(df, TableSpec("shop", "notes", "id"), scratch, opts)
     null_rows = [r for r in rows if r[0] is None]
-    got = _read_files(scratch)
+    got = {name.removesuffix(".gz"): data for name, data in _read_files(scratch).items()}
     want = model_files(rows, 10, 3, per_stmt, "shop", "notes")
     # the null-key chunk has no row order; compare it as a set of lines
     null_file = "shop.notes-thread2.sql"
@@ -117,10 +118,37 @@ def test_gzip_files_hold_the_same_bytes(spark, scratch):
     assert not HadoopFS(spark).exists(scratch + "/bad")
 
 
-def test_keyless_table_is_one_chunk_of_bounded_statements(spark, scratch):
+def test_files_do_not_depend_on_how_tables_are_joined(spark, scratch):
+    df = spark.createDataFrame([(i * 3, f"row {i}") for i in range(500)], "id long, s string").repartition(6)
+    spec, opts = TableSpec("s", "t", "id"), DumpOptions(chunk_size=5, n_files=3)
+    write_sql_dump(df, spec, scratch + "/usual", opts)
+    changed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        write_sql_dump(df, spec, scratch + "/shuffled", opts)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert _read_files(scratch + "/usual") == _read_files(scratch + "/shuffled")
+
+
+def test_rows_without_a_key_are_written_by_several_tasks():
+    facts = {"keyed": False, "n_rows": 95, "n_null": 0, "n_chunks": 1}
+    assert file_parts(facts, 10, 4, 20)[0] == {1: [0, 1, 2, 3, 4]}
+    facts = {"keyed": True, "n_rows": 95, "n_null": 40, "n_chunks": 7}
+    parts = file_parts(facts, 10, 4, 20)[0]
+    assert parts == {3: [0, 1, 5], 0: [2], 1: [3], 2: [4]}
+    facts = {"keyed": True, "n_rows": 95, "n_null": 5, "n_chunks": 10}
+    assert file_parts(facts, 10, 4, 20)[0] == {0: [0, 4], 1: [1], 2: [2], 3: [3]}
+
+
+@pytest.mark.parametrize("per_part", [1_000_000, 30])
+def test_keyless_table_is_one_chunk_of_bounded_statements(spark, scratch, per_part):
     rows = [(i % 7, "same") for i in range(95)]
     df = spark.createDataFrame(rows, "a long, b string").repartition(3)
-    opts = DumpOptions(chunk_size=10, n_files=4, rows_per_statement=20, keyless="single-chunk")
+    opts = DumpOptions(chunk_size=10, n_files=4, rows_per_statement=20, keyless="single-chunk", rows_per_part=per_part)
     write_sql_dump(df, TableSpec("s", "log", None), scratch, opts)
     files = _read_files(scratch)
     assert list(files) == ["s.log-thread1.sql"]
