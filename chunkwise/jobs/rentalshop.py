@@ -45,7 +45,7 @@ from chunkwise.sources.catalog import (
     stats_from_catalog,
     table_schema_from_catalog,
 )
-from chunkwise.sources.dumpfiles import dump_data_files, file_digests, restore_table
+from chunkwise.sources.dumpfiles import dump_data_files, file_digests, restore_table, source_file_name
 from chunkwise.sources.snapshot import snapshot_summary, snapshot_tables
 from chunkwise.sources.tables import ParquetSource, scan_key_ranges
 from chunkwise.spec import KeylessTableError, TableSpec
@@ -377,9 +377,9 @@ def database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export(spark, data_dir, Selection(databases=SCHEMA), opts)[0].select(*EXPORT_COLUMNS)
 
 
-def database_export_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_export_gzip(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     opts = DumpOptions(chunk_size=1000, n_files=8, keyless="single-chunk", compress=True, compress_level=9)
-    return _export(spark, data_dir, Selection(databases=SCHEMA), opts)[0].select(*EXPORT_COLUMNS)
+    return _export(spark, data_dir, Selection(databases=SCHEMA), opts, dest)[0].select(*EXPORT_COLUMNS)
 
 
 def named_tables_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -421,7 +421,7 @@ def definition_files(spark: SparkSession, data_dir: str) -> DataFrame:
     for s in specs:
         write_definition_file(spark, s, s.ddl, dest, opts)
     texts = spark.read.text(dest, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), F.col("value").alias("content"))
+        source_file_name().alias("file_name"), F.col("value").alias("content"))
     names = local_frame(spark, [(s.schema, s.name, definition_file_name(s.schema, s.name, opts)) for s in specs],
                                   "table_schema string, table_name string, file_name string")
     return names.join(texts, on="file_name", how="left").select("table_schema", "table_name", "file_name", "content")

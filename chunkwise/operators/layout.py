@@ -99,11 +99,11 @@ def with_statements(laid: DataFrame, rows_per_statement: int = 0) -> DataFrame:
                              "_last_in_stmt": last, "_first_in_chunk": pos == 0})
 
 
-def chunk_header(chunk_id: Column, lo: Column, hi: Column, full_name: str, keyed: bool) -> Column:
+def chunk_header(chunk_id: Column, lo: Column, hi: Column, full_name: str | Column, keyed: bool | Column) -> Column:
     """The comment line that opens a chunk in a data file."""
-    if not keyed:
-        return F.lit(f"-- Single chunk on {full_name}")
-    return (F.when(chunk_id == NULL_CHUNK_ID, F.lit("-- Chunk -1 - rows with a null key"))
+    single = F.concat(F.lit("-- Single chunk on "), full_name if isinstance(full_name, Column) else F.lit(full_name))
+    return (F.when(~(keyed if isinstance(keyed, Column) else F.lit(keyed)), single)
+            .when(chunk_id == NULL_CHUNK_ID, F.lit("-- Chunk -1 - rows with a null key"))
             .otherwise(F.concat(F.lit("-- Chunk "), chunk_id.cast("string"), F.lit(" - from "),
                                 lo.cast("string"), F.lit(" to "), F.coalesce(hi.cast("string"), F.lit("0")))))
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chunkwise.functions.literals import micros_to_ntz, ntz_to_micros
+from chunkwise.storage import new_scratch_dir
 
 # Keys per rank bucket (one window partition each) and the most buckets; a
 # table above MAX_BUCKETS * ROWS_PER_BUCKET keys gets larger buckets.
@@ -126,3 +127,27 @@ def with_exact_rank(df: DataFrame, order_col: str, rank_col: str = "_rank", *,
         .drop(bucket, "_offset")
     )
     return ranked
+
+
+def with_running_counts(df: DataFrame, groups: list[str], order: str, count: str | None = None) -> DataFrame:
+    """Add ``_before``, the rows of the same group that come earlier, and ``_total``, all rows of the group.
+
+    Rows are dealt by ranges of group and ``order``, so a large group is
+    spread over many tasks; counts for each range are added up in a small
+    table. ``count`` names a column that says how many rows a row stands for.
+    The rows are written once to the shared scratch folder, so that a lost
+    executor does not deal them anew.
+    """
+    spark, weight = df.sparkSession, F.lit(1) if count is None else F.col(count)
+    folder = new_scratch_dir(spark, "ranges")
+    df.repartitionByRange(*groups, order).withColumn("_part", F.spark_partition_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    keys = [F.coalesce(F.col(g).cast("string"), F.lit("")).alias(f"_g{i}") for i, g in enumerate(groups)]
+    names = [f"_g{i}" for i in range(len(groups))]
+    earlier = Window.partitionBy(*names).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*keys, "_part").agg(F.sum(weight).alias("_n")).select(
+        *names, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"), F.sum("_n").over(Window.partitionBy(*names)).alias("_total"))
+    inside = Window.partitionBy(*names, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    joined = rows.select("*", *keys).join(parts, [*names, "_part"])
+    before = F.col("_earlier") + F.coalesce(F.sum(weight).over(inside), F.lit(0))
+    return joined.withColumn("_before", before.cast("long")).withColumn("_total", F.col("_total").cast("long")).drop(*names, "_part", "_earlier")

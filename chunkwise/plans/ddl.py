@@ -1,11 +1,12 @@
-"""CREATE TABLE text for sources without server DDL, such as Parquet."""
+"""CREATE TABLE text for sources without server DDL: from the catalog, or from a Spark schema."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chunkwise.functions.identifiers import quote_identifier
+from chunkwise.functions.identifiers import quote_identifier, quote_identifier_col
 
 
 def mysql_type(dtype: T.DataType) -> str:
@@ -65,3 +66,34 @@ def derive_create_table(schema: T.StructType, table: str, split_key: str | None
 def derived_definitions(tables: dict[str, tuple[DataFrame, str | None]]) -> list[tuple[str, str | None, str]]:
     """``(table_name, split_key, create_statement)`` per table, from schemas."""
     return [(name, key, derive_create_table(df.schema, name, key)) for name, (df, key) in sorted(tables.items())]
+
+
+def definitions_from_catalog(tables: DataFrame, columns: DataFrame) -> DataFrame:
+    """``(table_schema, table_name, create_statement)`` for every base table that has columns.
+
+    Types, nullability and extras are the catalog's own; keys, engine and
+    collation follow. The catalog marks key columns one by one, so a unique or
+    plain key over several columns appears as a key on its first one.
+    """
+    names = ["table_schema", "table_name"]
+    base = tables.where(F.col("table_type") == "BASE TABLE").select(*names, "engine", "table_collation").dropDuplicates(names)
+    fields = ["ordinal_position", "column_name", "column_type", "data_type", "column_key", "is_nullable", "extra"]
+    listed = columns.groupBy(*names).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("c"))
+
+    def column_line(c: Column) -> Column:
+        null = F.when(c["is_nullable"] == "YES", F.lit("NULL")).otherwise(F.lit("NOT NULL"))
+        return F.concat_ws(" ", quote_identifier_col(c["column_name"]), c["column_type"], null, F.nullif(c["extra"], F.lit("")))
+
+    def key_line(c: Column) -> Column:
+        kind = (F.when(c["column_key"] == "UNI", F.lit("UNIQUE KEY")).when(F.lower(c["data_type"]) == "geometry", F.lit("SPATIAL KEY"))
+                .otherwise(F.lit("KEY")))
+        return F.concat(kind, F.lit(" ("), quote_identifier_col(c["column_name"]), F.lit(")"))
+
+    primary = F.transform(F.filter("c", lambda c: c["column_key"] == "PRI"), lambda c: quote_identifier_col(c["column_name"]))
+    primary_line = F.when(F.size(primary) > 0, F.array(F.concat(F.lit("PRIMARY KEY ("), F.concat_ws(",", primary), F.lit(")")))).otherwise(F.array())
+    keys = F.transform(F.filter("c", lambda c: c["column_key"].isin("UNI", "MUL")), key_line)
+    lines = F.concat(F.transform("c", column_line), primary_line.cast("array<string>"), keys)
+    ends = [F.coalesce(F.concat(F.lit(word), F.col(c)), F.lit("")) for word, c in ((" ENGINE=", "engine"), (" COLLATE=", "table_collation"))]
+    return base.join(listed, names).select(*names, F.concat(
+        F.lit("CREATE TABLE "), quote_identifier_col(F.col("table_name")), F.lit(" (\n  "), F.concat_ws(",\n  ", lines), F.lit("\n)"),
+        *ends).alias("create_statement"))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from chunkwise.local import local_frame
 from chunkwise.operators.chunks import chunk_counts, chunk_ranges
 from chunkwise.operators.ranking import key_order_value
-from chunkwise.plans.ddl import derive_create_table
+from chunkwise.plans.ddl import definitions_from_catalog, derive_create_table
 from chunkwise.plans.runs import begin_run, note_finished, note_started
 from chunkwise.plans.validate import refuse_invalid, refuse_unrenderable, validate_table
 from chunkwise.sinks.sqlfiles import DumpOptions, dump_table, write_definition_file
@@ -53,6 +53,9 @@ class Selection:
 def resolve_specs(catalog: ServerCatalog, selection: Selection) -> list[TableSpec]:
     """The selected tables with split keys and DDL from the catalog, sorted.
 
+    Where the server's own CREATE TABLE text is missing, one is derived from
+    the catalog's columns and keys.
+
     Listed names are validated first: one that is malformed or names no base
     table fails before anything is written.
     """
@@ -62,11 +65,13 @@ def resolve_specs(catalog: ServerCatalog, selection: Selection) -> list[TableSpe
                            require_found=True)
     keys = split_keys(catalog.tables, catalog.columns)
     rows = chosen.join(keys, on=["table_schema", "table_name"], how="left")
+    names = ["table_schema", "table_name"]
+    rows = rows.join(definitions_from_catalog(catalog.tables, catalog.columns).withColumnRenamed("create_statement", "derived"), names, "left")
     if catalog.ddl is not None:
-        ddl = catalog.ddl.groupBy("table_schema", "table_name").agg(F.first("create_statement").alias("ddl"))
-        rows = rows.join(ddl, on=["table_schema", "table_name"], how="left")
+        rows = rows.join(catalog.ddl.groupBy(*names).agg(F.first("create_statement").alias("own")), names, "left")
     else:
-        rows = rows.withColumn("ddl", F.lit(None).cast("string"))
+        rows = rows.withColumn("own", F.lit(None).cast("string"))
+    rows = rows.withColumn("ddl", F.coalesce("own", "derived"))
     # one row per selected table: catalog metadata, not table data
     found = rows.select("table_schema", "table_name", "split_key", "ddl").collect()
     return sorted((TableSpec(r.table_schema, r.table_name, r.split_key, r.ddl) for r in found),

@@ -123,11 +123,11 @@ def dumped_files(spark: SparkSession, dest: str, specs: list[TableSpec]) -> list
 
 
 def write_definition_file(spark: SparkSession, spec: TableSpec, ddl: str, dest: str, options: DumpOptions,
-                          work_dir: str | None = None, keep_final: bool = False) -> str:
+                          work_dir: str | None = None, keep_final: bool = False, fs: HadoopFS | None = None) -> str:
     """Write and close ``<schema>.<table>-definition.sql[.gz]``. A file of that
     name is an error, or with ``keep_final`` the result of a stopped run."""
     path = f"{dest.rstrip('/')}/{definition_file_name(spec.schema, spec.name, options)}"
-    fs = HadoopFS(spark)
+    fs = fs or HadoopFS(spark)
     if fs.exists(path):
         if keep_final:
             return path
@@ -212,7 +212,8 @@ def dump_lines(df: DataFrame, spec: TableSpec, options: DumpOptions, facts: dict
         chunk_rows = F.lit(facts["n_rows"])
     n_files = int(opts.n_files)
     rendered = with_tuple_sql(rows, columns=df.columns, timestamp_precision=opts.timestamp_precision)
-    parts, part = file_parts(facts, n, n_files, opts.rows_per_part)
+    parts, numbers = file_parts(facts, n, n_files, opts.rows_per_part)
+    part = part_of_row(opts, F.lit(facts["keyed"]), *map(F.lit, numbers))
     slim = rendered.select(F.pmod(F.col("chunk_id"), F.lit(n_files)).cast("int").alias("file_id"), part.alias("part"), "chunk_id",
                            "_wkey", "_sortv", "_pos", "_h_lo", "_h_hi", "tuple_sql")
     by_part = slim.repartitionById(max(1, sum(map(len, parts.values()))), "part")
@@ -220,29 +221,34 @@ def dump_lines(df: DataFrame, spec: TableSpec, options: DumpOptions, facts: dict
     laid = by_part.withColumn("_pos", F.coalesce(F.col("_pos"), F.row_number().over(w) - 1)).withColumn(
         "_chunk_rows", chunk_rows.cast("long"))
     stmts = with_statements(laid, opts.rows_per_statement)
-    c = F.col("chunk_id")
-    file_id = F.col("file_id")
-    if facts["keyed"]:
-        first_chunk = F.when(F.lit(facts["n_null"] > 0) & (file_id == n_files - 1), F.lit(NULL_CHUNK_ID)).otherwise(file_id)
-    else:
-        first_chunk = c
-    first_of_file = F.col("_first_in_chunk") & (c == first_chunk)
-    header = chunk_header(c, F.col("_h_lo"), F.col("_h_hi"), full_name(spec.schema, spec.name), facts["keyed"])
-    chunk_open = F.concat(F.lit("" if opts.skip_use_database else use_line(spec.schema)), header, F.lit("\n"))
-    stmt_open = F.concat(F.when(F.col("stmt_id") > 0, F.lit("\n")).otherwise(F.lit("")), F.lit(insert_prefix(spec.name)))
-    value = F.concat(
-        F.when(first_of_file, F.lit(opts.preamble)).otherwise(F.lit("")),
+    first_chunk = first_chunk_of_file(opts, F.lit(facts["keyed"]), F.lit(facts["n_null"] > 0))
+    header = chunk_header(F.col("chunk_id"), F.col("_h_lo"), F.col("_h_hi"), full_name(spec.schema, spec.name), facts["keyed"])
+    value = line_text(opts, first_chunk, F.lit(use_line(spec.schema)), header, F.lit(insert_prefix(spec.name)))
+    lines = stmts.select("file_id", "part", "chunk_id", "_wkey", "_sortv", value.alias("value"))
+    return DumpLines(lines, facts, ranges, parts)
+
+
+def first_chunk_of_file(opts: DumpOptions, keyed: Column, has_null: Column) -> Column:
+    """The chunk with which a row's file begins."""
+    file_id = F.pmod(F.col("chunk_id"), F.lit(opts.n_files))
+    return F.when(~keyed, F.col("chunk_id")).when(has_null & (file_id == opts.n_files - 1), F.lit(NULL_CHUNK_ID)).otherwise(file_id)
+
+
+def line_text(opts: DumpOptions, first_chunk: Column, use: Column, header: Column, insert: Column) -> Column:
+    """A rendered row as a line of its file, with all that stands before and after it there."""
+    chunk_open = F.concat(F.lit("") if opts.skip_use_database else use, header, F.lit("\n"))
+    stmt_open = F.concat(F.when(F.col("stmt_id") > 0, F.lit("\n")).otherwise(F.lit("")), insert)
+    return F.concat(
+        F.when(F.col("_first_in_chunk") & (F.col("chunk_id") == first_chunk), F.lit(opts.preamble)).otherwise(F.lit("")),
         F.when(F.col("_first_in_chunk"), chunk_open).otherwise(F.lit("")),
         F.when(F.col("_first_in_stmt"), stmt_open).otherwise(F.lit("")),
         F.col("tuple_sql"),
         F.when(F.col("_last_in_stmt"), F.lit(";")).otherwise(F.lit(",")),
     )
-    lines = stmts.select("file_id", "part", "chunk_id", "_wkey", "_sortv", value.alias("value"))
-    return DumpLines(lines, facts, ranges, parts)
 
 
-def file_parts(facts: dict, chunk_size: int, n_files: int, part_rows: int) -> tuple[dict[int, list[int]], Column]:
-    """The parts of each file, in order, and the part of a row with ``chunk_id`` and ``_pos``.
+def file_parts(facts: dict, chunk_size: int, n_files: int, part_rows: int) -> tuple[dict[int, list[int]], tuple[int, int, int]]:
+    """The parts of each file, in order, and the numbers by which ``part_of_row`` finds a row's part.
 
     Rows without a key come first in their file, cut by position; what is left
     of them shares a part with the file's first chunks. Each part of a file
@@ -257,9 +263,15 @@ def file_parts(facts: dict, chunk_size: int, n_files: int, part_rows: int) -> tu
     rest = full + unkeyed_file if unkeyed_file < files else full + sum(map(len, parts.values()))
     if unkeyed:
         parts[unkeyed_file] = [*range(full), *parts.get(unkeyed_file, [rest] if unkeyed % part_rows else [])]
-    keyed = F.expr(f"{full} + chunk_id % {n_files} + {files} * (chunk_id div {n_files} div {together})")
-    is_keyed = (F.col("chunk_id") >= 0) & F.lit(facts["keyed"])
-    return parts, F.when(is_keyed, keyed).when(F.col("_pos") >= full * part_rows, F.lit(rest)).otherwise(F.expr(f"_pos div {part_rows}")).cast("int")
+    return parts, (full, files, rest)
+
+
+def part_of_row(opts: DumpOptions, keyed: Column, full: Column, files: Column, rest: Column) -> Column:
+    """The part that holds a row with ``chunk_id`` and, without a key, ``_pos``."""
+    c, together = F.col("chunk_id"), max(1, opts.rows_per_part // opts.chunk_size)
+    in_file = F.floor(F.floor(c / opts.n_files) / together)
+    own = F.floor(F.col("_pos") / opts.rows_per_part)
+    return F.when(keyed & (c >= 0), full + c % opts.n_files + files * in_file).when(own >= full, rest).otherwise(own).cast("int")
 
 
 @dataclass(frozen=True)
@@ -321,7 +333,7 @@ def _dump_table(df, spec, dest, opts, work_dir, facts, plan_dir) -> DumpResult:
         text_writer(ordered.select("part", "value"), opts).partitionBy("part").text(f"{staging}/parts")
         try:
             with ThreadPoolExecutor(max_workers=8) as pool:
-                whole = list(pool.map(lambda i: join_parts(spark, f"{staging}/parts", built.parts[i], f"{staging}/file{i}", opts), missing))
+                whole = list(pool.map(lambda i: join_parts(fs, spark, f"{staging}/parts", built.parts[i], f"{staging}/file{i}", opts), missing))
             for i, path in zip(missing, whole):
                 fs.rename(path, final[i])
         finally:
@@ -346,9 +358,8 @@ def written_file(fs: HadoopFS, folder: str) -> str:
     return files[0]
 
 
-def join_parts(spark: SparkSession, staging: str, parts: list[int], folder: str, opts: DumpOptions) -> str:
+def join_parts(fs: HadoopFS, spark: SparkSession, staging: str, parts: list[int], folder: str, opts: DumpOptions) -> str:
     """Path of a whole file made of ``parts``. HDFS joins them itself; elsewhere one task copies line by line into ``folder``."""
-    fs = HadoopFS(spark)
     paths = [written_file(fs, f"{staging}/part={p}") for p in parts]
     if len(paths) == 1 or fs.concat(paths):
         return paths[0]

@@ -59,6 +59,7 @@ class ServerCatalog:
                     "ORDINAL_POSITION AS ordinal_position, DATA_TYPE AS data_type, COLUMN_TYPE AS column_type, "
                     "COLUMN_KEY AS column_key, IS_NULLABLE AS is_nullable, EXTRA AS extra "
                     "FROM information_schema.COLUMNS")
+        # A server's own CREATE TABLE text cannot be queried; exports derive it from these two.
         return cls(tables, columns, None)
 
 

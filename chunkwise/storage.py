@@ -37,14 +37,16 @@ class HadoopFS:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
+        # Looking up a class or a file system takes several calls to the JVM, so both are kept.
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._systems: dict = {}
 
     def _fs(self, p: str):
-        return self._path(p).getFileSystem(self._conf)
+        root = re.match(r"([^:/]+://[^/]*|[^:/]+:)?", p)[0]
+        if root not in self._systems:
+            self._systems[root] = self._path(p).getFileSystem(self._conf)
+        return self._systems[root]
 
     def qualify(self, p: str) -> str:
         path = self._path(p)
@@ -63,11 +65,8 @@ class HadoopFS:
         """(path, length) of the plain files directly under ``p``."""
         if not self.exists(p):
             return []
-        out = []
-        for st in self._fs(p).listStatus(self._path(p)):
-            if st.isFile():
-                out.append((str(st.getPath().toString()), int(st.getLen())))
-        return sorted(out)
+        found = self._fs(p).listStatus(self._path(p))
+        return sorted((str(st.getPath().toString()), int(st.getLen())) for st in found if st.isFile())
 
     def list_dirs(self, p: str) -> list[str]:
         if not self.exists(p):
@@ -81,9 +80,17 @@ class HadoopFS:
         if not self._fs(src).rename(self._path(src), self._path(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
+    def replace(self, src: str, dst: str) -> None:
+        """Move a file to ``dst`` in one step, in place of a file of that name."""
+        jvm = self._spark.sparkContext._jvm
+        options = jvm.org.apache.hadoop.fs.Options
+        how = self._spark.sparkContext._gateway.new_array(getattr(options, "Rename"), 1)
+        how[0] = getattr(options, "Rename").OVERWRITE
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._path(dst).toUri(), self._conf).rename(self._path(src), self._path(dst), how)
+
     def concat(self, parts: list[str]) -> bool:
         """Append the other parts to the first one without copying them, where the file system can (HDFS)."""
-        others = self._spark.sparkContext._gateway.new_array(self._jvm.org.apache.hadoop.fs.Path, len(parts) - 1)
+        others = self._spark.sparkContext._gateway.new_array(self._path, len(parts) - 1)
         for i, part in enumerate(parts[1:]):
             others[i] = self._path(part)
         try:
@@ -122,3 +129,7 @@ class HadoopFS:
     def delete_own_dir(self, p: str) -> None:
         """Remove a scratch folder this process created in the same run."""
         self._fs(p).delete(self._path(p), True)
+
+    def delete_own_file(self, p: str) -> None:
+        """Remove a file that this process wrote in the same run."""
+        self._fs(p).delete(self._path(p), False)
