@@ -10,6 +10,7 @@ text, such as menus and adverts, is told from its elements and class names.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -18,9 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# As in a browser, markup without an end goes on to the end of the page. So every match succeeds at once, however broken a page is.
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""", re.S | re.I)
+    r"""<!--.*?(?:-->|\Z)"""
+    r"""|<(script|style|noscript|template|iframe|textarea|title|svg)\b[^>]*+(?:>.*?(?:</\1\s*+>|\Z)|\Z)"""
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^>"'])*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
 
@@ -77,6 +80,7 @@ def text_lines(html: str | None) -> list[Line]:
     lines: list[Line] = []
     words: list[str] = []
     open_tags: list[tuple[str, bool, bool]] = []  # tag, outside, in an article
+    n_open: Counter[str] = Counter()
     outside = in_article = False
 
     def end_block() -> None:
@@ -87,6 +91,7 @@ def text_lines(html: str | None) -> list[Line]:
 
     def close_to(depth: int) -> None:
         nonlocal outside, in_article
+        n_open.subtract(tag for tag, _, _ in open_tags[depth:])
         del open_tags[depth:]
         _, outside, in_article = open_tags[-1] if open_tags else ("", False, False)
 
@@ -103,12 +108,10 @@ def text_lines(html: str | None) -> list[Line]:
         if tag in BLOCKS:
             end_block()
         if m[2]:
-            for depth in range(len(open_tags) - 1, -1, -1):
-                if open_tags[depth][0] == tag:
-                    close_to(depth)
-                    break
+            if n_open[tag] > 0:
+                close_to(next(d for d in range(len(open_tags) - 1, -1, -1) if open_tags[d][0] == tag))
         elif tag not in VOID and not m[4].endswith("/"):
-            if tag in _ENDS_PARAGRAPH:  # an open paragraph ends where the next block begins
+            if tag in _ENDS_PARAGRAPH and n_open["p"] > 0:  # an open paragraph ends where the next block begins
                 for depth in range(len(open_tags) - 1, -1, -1):
                     if open_tags[depth][0] == "p":
                         close_to(depth)
@@ -118,6 +121,7 @@ def text_lines(html: str | None) -> list[Line]:
             outside = outside or _is_outside(tag, m[4], in_article)
             in_article = in_article or tag in ("article", "main")
             open_tags.append((tag, outside, in_article))
+            n_open[tag] += 1
     if not outside:
         words.append(unescape(html[at:]))
     end_block()

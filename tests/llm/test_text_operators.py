@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -186,6 +187,18 @@ def test_titles_in_an_article_are_not_taken_for_its_surroundings():
     assert [line.text for line in webtext.text_lines(page)] == ["Related work", "We search."]
 
 
+@pytest.mark.parametrize("html", ["<a", "<a ", '<a "', "<script", "</script ", "<!--", "<!", "<b>", "<p>", "<p><b></i>", "<div class=", "&amp"])
+def test_broken_pages_take_no_longer_than_whole_ones(html):
+    start = time.perf_counter()
+    webtext.text_lines(html * (400_000 // len(html)))
+    assert time.perf_counter() - start < 10
+
+
+def test_unclosed_markup_ends_with_the_page():
+    assert [x.text for x in webtext.text_lines("<p>One</p><p>Two <a href='x")] == ["One", "Two"]
+    assert [x.text for x in webtext.text_lines("<p>1 < 2</p><!-- rest <p>gone</p>")] == ["1 < 2"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     def longest(a, b):
         row = [0] * (len(b) + 1)
