@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chunkwise.llm.words import joined_parts, mixed, slices
 
@@ -28,6 +29,8 @@ LENGTH = 50
 GRAM = 16
 #: The most strings of a stretch, one for each bit of its verdict.
 RUN = 64
+#: Bits of a place in a pack that count bytes; the ones above count documents.
+BYTE_BITS = 40
 #: Bytes of text that are handled together.
 PACK_BYTES = 12_000_000
 #: Stretches that are sorted in one transform, unless an anchor has more.
@@ -153,9 +156,13 @@ def _blobs(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
+def _in_order(pack: pa.Table) -> pa.Table:
+    """A pack's documents by ascending id; only equal texts may change places."""
+    return pack.sort_by([("doc", "ascending"), ("digest", "ascending")])
+
+
 def _pack_stretches(pack: pa.Table):
-    """(bytes, first row, offsets, first byte, strings, anchor) of each slice of a pack's documents, by ascending id."""
-    pack = pack.sort_by("doc")
+    """(bytes, first row, offsets, first byte, strings, anchor) of each slice of a pack's documents, in order."""
     body = pack["body"].combine_chunks()
     for row, data, offsets in slices(body):
         yield row, data, offsets, *stretches(data, offsets)
@@ -168,24 +175,29 @@ def _by_bucket(keys: np.ndarray, buckets: int) -> list[np.ndarray]:
     return np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets)))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", other_cols: tuple[str, ...] = (),
+                   whole_characters: bool = False) -> DataFrame:
     """``id_col``, n_bytes, the removed spans (start, end) and the kept bytes of every document.
 
     A byte goes if it lies in a 50-byte string that also starts in a document
     with a smaller id; strings are judged on the input. Null and empty texts
     have no bytes, ids are whole numbers, rows without an id are left out, and
     rows that share an id count as one document for each other. A cut may fall
-    inside a character.
+    inside a character; with ``whole_characters``, what is left of such a
+    character goes too, and ``kept`` is text. ``other_cols`` are passed on in a
+    struct called ``row``.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("body")).where("doc is not null")
+    body, others = F.coalesce(F.col(text_col), F.lit("")), F.struct(F.lit(0).alias("_"), *[F.col(c) for c in other_cols])
+    source = docs.select(F.col(id_col).cast("long").alias("doc"), body.alias("body"), F.xxhash64(body).alias("digest"), others.alias("row")).where("doc is not null")
     total = source.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     n = int(total // PACK_BYTES) + 1
-    packed = source.select(F.pmod(F.xxhash64("doc"), F.lit(n)).cast("int").alias("pack"), "doc", "body").repartition(n, "pack")
+    packed = source.select(F.pmod(F.xxhash64("doc"), F.lit(n)).cast("int").alias("pack"), "doc", "body", "digest", "row").repartition(n, "pack")
 
     def list_anchors(pack: pa.Table) -> pa.Table:
         """Each anchor of a pack once, or twice if two of its documents have it."""
+        pack = _in_order(pack)
         anchors, docs_of = [], []
-        ids = np.asarray(pack.sort_by("doc")["doc"])
+        ids = np.asarray(pack["doc"])
         for row, _, offsets, first, _, anchor in _pack_stretches(pack):
             anchors.append(anchor)
             docs_of.append(ids[row + np.searchsorted(offsets, first, side="right") - 1])
@@ -214,14 +226,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if not len(pack) or not len(shared):
             return _blobs([], names, kinds)
         known = np.unique(np.concatenate([np.frombuffer(b, np.uint64) for b in shared["anchors"].to_pylist()]))
-        ids, number = np.asarray(pack.sort_by("doc")["doc"]), int(pack["pack"][0].as_py())
+        pack = _in_order(pack)
+        ids, number = np.asarray(pack["doc"]), int(pack["pack"][0].as_py())
         parts, texts = [], []
         for row, data, offsets, first, run, anchor in _pack_stretches(pack):
             at = np.minimum(np.searchsorted(known, anchor), len(known) - 1)
             use = known[at] == anchor
             first, run, anchor = first[use], run[use], anchor[use]
             owner = np.searchsorted(offsets, first, side="right") - 1
-            parts.append((ids[row + owner], first - offsets[owner], run, anchor))
+            parts.append((ids[row + owner], row + owner << BYTE_BITS | first - offsets[owner], run, anchor))
             texts.append(gathered(data, first, run + LENGTH - 1))
         doc, first, run, anchor = (np.concatenate(x) for x in zip(*parts))
         text = pa.concat_arrays(texts)
@@ -248,7 +261,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             doc, first, run = (np.frombuffer(r[c], np.int64) for c in ("docs", "first", "runs"))
             if r["texts"] is None:
                 full = np.uint64(2 ** 64 - 1) >> (RUN - run).astype(np.uint64)
-                rows.append((r["pack"], doc.tobytes(), first.tobytes(), full.tobytes()))
+                rows.append((r["pack"], first.tobytes(), full.tobytes()))
             else:
                 waiting.append((r["pack"], doc, first, run, np.frombuffer(r["anchors"], np.uint64), np.frombuffer(r["texts"], np.uint8)))
         if waiting:
@@ -256,39 +269,41 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             runs = np.concatenate(run)
             length = runs + LENGTH - 1
             bits = verdicts(gathered(np.concatenate(text), np.cumsum(length) - length, length), runs, np.concatenate(anchor), np.concatenate(doc))
-            for p, d, f, b in zip(packs, doc, first, np.split(bits, np.cumsum([len(d) for d in doc])[:-1])):
-                rows.append((p, d[b != 0].tobytes(), f[b != 0].tobytes(), b[b != 0].tobytes()))
-        return _blobs(rows, ["pack", "docs", "first", "bits"], [pa.int32(), *[pa.binary()] * 3])
+            for p, f, b in zip(packs, first, np.split(bits, np.cumsum([len(d) for d in doc])[:-1])):
+                rows.append((p, f[b != 0].tobytes(), b[b != 0].tobytes()))
+        return _blobs(rows, ["pack", "first", "bits"], [pa.int32(), *[pa.binary()] * 2])
 
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def cut(pack: pa.Table, judged: pa.Table) -> pa.Table:
-        pack = pack.sort_by("doc")
-        ids = np.asarray(pack["doc"]) if len(pack) else np.zeros(0, np.int64)
-        doc, first, bits = (np.concatenate([np.frombuffer(b, k) for b in judged[c].to_pylist()] or [np.zeros(0, k)])
-                            for c, k in (("docs", np.int64), ("first", np.int64), ("bits", np.uint64)))
-        order = np.argsort(doc, kind="stable")
-        doc, first, bits = doc[order], first[order], bits[order]
+        pack = _in_order(pack)
+        first, bits = (np.concatenate([np.frombuffer(b, k) for b in judged[c].to_pylist()] or [np.zeros(0, k)])
+                       for c, k in (("first", np.int64), ("bits", np.uint64)))
+        order = np.argsort(first, kind="stable")
+        first, bits = first[order], bits[order]
+        edges = np.searchsorted(first, np.arange(len(pack) + 1) << BYTE_BITS)
+        first = first & (1 << BYTE_BITS) - 1
         spans, kept, sizes = [], [], []
-        for i, body in zip(ids, pack["body"].to_pylist()):
-            text = body.encode()
-            a, b = np.searchsorted(doc, [i, i + 1])
+        for a, b, body in zip(edges, edges[1:], pack["body"]):
+            text = body.as_py().encode()
             starts = (first[a:b, None] + np.arange(RUN))[np.unpackbits(bits[a:b].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little") == 1]
-            starts = np.unique(starts[starts + LENGTH <= len(text)])
+            starts = np.unique(starts)
             gap = np.flatnonzero(np.diff(starts) > LENGTH)
             begin = starts[np.concatenate([[0], gap + 1])] if len(starts) else starts
             end = starts[np.append(gap, len(starts) - 1)] + LENGTH if len(starts) else starts
             spans.append([{"start": int(x), "end": int(y)} for x, y in zip(begin, end)])
-            kept.append(b"".join(text[x:y] for x, y in zip([0, *end], [*begin, len(text)])))
+            left = [text[x:y] for x, y in zip([0, *end], [*begin, len(text)])]
+            kept.append("".join(x.decode(errors="ignore") for x in left) if whole_characters else b"".join(left))
             sizes.append(len(text))
-        return pa.table([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(kept, pa.binary())],
-                        names=["doc", "n_bytes", "removed", "kept"])
+        return pa.table([pack["doc"], pa.array(sizes, pa.int64()), pa.array(spans, span),
+                         pa.array(kept, pa.string() if whole_characters else pa.binary()), pack["row"]], names=["doc", "n_bytes", "removed", "kept", "row"])
 
     anchors = packed.groupBy("pack").applyInArrow(list_anchors, "bucket int, pack int, anchors binary")
     shared = anchors.groupBy("bucket").applyInArrow(find_shared, "pack int, anchors binary")
     sent = packed.groupBy("pack").cogroup(shared.groupBy("pack")).applyInArrow(
         send_stretches, "bucket int, pack int, docs binary, first binary, runs binary, anchors binary, texts binary")
-    judged = sent.groupBy("bucket").applyInArrow(judge, "pack int, docs binary, first binary, bits binary")
+    judged = sent.groupBy("bucket").applyInArrow(judge, "pack int, first binary, bits binary")
     done = packed.groupBy("pack").cogroup(judged.groupBy("pack")).applyInArrow(
-        cut, "doc long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
-    return done.select(F.col("doc").alias(id_col), "n_bytes", "removed", "kept")
+        cut, T.StructType([*T._parse_datatype_string(f"doc long, n_bytes long, removed array<struct<start:long,end:long>>, "
+                                                     f"kept {'string' if whole_characters else 'binary'}").fields, packed.schema["row"]]))
+    return done.select(F.col("doc").alias(id_col), "n_bytes", "removed", "kept", *(["row"] if other_cols else []))
