@@ -32,14 +32,16 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier one has.
 
     A character that a cut runs through goes too. A document whose every byte
-    was repeated stays as an empty one.
+    was repeated stays as an empty one. Null texts stay null, and rows without an
+    id stay as they are. Rows that share an id lose nothing to each other.
     """
-    cut = repeats.remove_repeats(docs).where(F.size("removed") > 0).dropDuplicates(["doc_id"])
-    left = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    changed = docs.join(cut.select("doc_id", left.alias("left_text")), "doc_id", "left")
-    text = F.coalesce("left_text", "text")
-    return changed.withColumn("n_chars", F.when(F.col("left_text").isNull(), F.col("n_chars")).otherwise(F.length("left_text"))
-                              .cast(docs.schema["n_chars"].dataType)).withColumn("text", text).select(*docs.columns)
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
+    cut = repeats.remove_repeats(docs.withColumn("text_is_null", F.col("text").isNull()), other_cols=(*others, "text_is_null"), whole_characters=True)
+    row = {c: F.col("row").getField(c) for c in others}
+    row["n_chars"] = F.when(F.size("removed") == 0, row["n_chars"]).otherwise(F.length("kept")).cast(docs.schema["n_chars"].dataType)
+    row["text"] = F.when(~F.col("row.text_is_null"), F.col("kept"))
+    row["doc_id"] = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
+    return cut.select(*[row[c].alias(c) for c in docs.columns]).unionAll(docs.where("doc_id is null"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
