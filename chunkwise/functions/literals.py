@@ -19,6 +19,8 @@ The literal forms are those a MySQL dump carries:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -206,6 +208,12 @@ def _has_bad_float(col: Column, dtype: T.DataType) -> Column | None:
         if _has_bad_float(F.lit(None), dtype.elementType) is None:
             return None
         return F.exists(col, lambda x: F.coalesce(_has_bad_float(x, dtype.elementType), F.lit(False)))
+    if isinstance(dtype, T.MapType):
+        return _has_bad_float(F.map_values(col), T.ArrayType(dtype.valueType))
+    if isinstance(dtype, T.StructType):
+        found = [_has_bad_float(col.getField(f.name), f.dataType) for f in dtype.fields]
+        found = [F.coalesce(bad, F.lit(False)) for bad in found if bad is not None]
+        return reduce(lambda a, b: a | b, found) if found else None
     return None
 
 
@@ -236,7 +244,7 @@ def value_literal(col: Column, dtype: T.DataType, timestamp_precision: int = 6)
         if bad is not None:
             text = F.when(
                 F.coalesce(bad, F.lit(False)),
-                F.raise_error(F.lit("array holds a NaN or infinite value, which SQL cannot store")),
+                F.raise_error(F.lit("a nested value holds NaN or infinity, which SQL cannot store")),
             ).otherwise(text)
         return text
     if isinstance(dtype, (T.DoubleType, T.FloatType)):

@@ -11,15 +11,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chunkwise.functions.literals import col_ref
 from chunkwise.jobs.rentalshop import EXPORT_COLUMNS, SCHEMA, database_export_gzip
 from chunkwise.local import local_frame
+from chunkwise.operators.profile import cut_points, sketch_keys
+from chunkwise.operators.ranking import key_order_value
+from chunkwise.operators.reads import read_conditions, table_keys
 from chunkwise.plans.ddl import definitions_from_catalog
 from chunkwise.plans.export import Selection, export_tables, resolve_specs
 from chunkwise.plans.manytables import export_row_store, refuse_shared_names
-from chunkwise.plans.reads import read_conditions, table_keys
 from chunkwise.plans.validate import spark_type_name
 from chunkwise.sinks.sqlfiles import DumpOptions
-from chunkwise.sources.catalog import ServerCatalog
+from chunkwise.sources.catalog import ServerCatalog, key_candidates
 from chunkwise.sources.restore import column_profiles, restore_database
 from chunkwise.sources.rowstore import RowStore
 from chunkwise.sources.tables import ParquetSource
@@ -74,3 +77,24 @@ def restored_database_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     named = local_frame(spark, types, "table_name string, column_name string, spark_type string")
     return profiles.join(F.broadcast(named), ["table_name", "column_name"]).select(
         "table_name", "column_name", "ordinal_position", "spark_type", "n_rows", "n_null", "n_distinct")
+
+
+def server_key_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, nulls, extremes and 15 cut points of every column that could split its table."""
+    store, own, stored = _server(spark, data_dir)
+    names = ["table_schema", "table_name", "column_name"]
+    selected = local_frame(spark, [(s.schema, s.name) for s in own + stored], "table_schema string, table_name string")
+    candidates = key_candidates(store.catalog.tables, store.catalog.columns).join(selected, names[:2]).select(*names)
+    source, keys = ParquetSource(data_dir), []
+    for s in own:
+        df = source.read(spark, s.schema, s.name)
+        columns = [r.column_name for r in candidates.where((F.col("table_schema") == s.schema) & (F.col("table_name") == s.name)).collect()]
+        if columns:
+            each = F.array(*[F.struct(F.lit(c).alias("column_name"), key_order_value(col_ref(c), df.schema[c].dataType).alias("key")) for c in columns])
+            keys.append(df.select(F.lit(s.schema).alias("table_schema"), F.lit(s.name).alias("table_name"), F.inline(each)))
+    rows = store.rows.join(F.broadcast(candidates), names[:2])
+    keys.append(rows.select(*names, store.key_value(F.col("column_name")).alias("key")))
+    found = candidates.join(sketch_keys(reduce(DataFrame.unionAll, keys), names), names, "left")
+    n_keys = F.coalesce(F.col("n_rows") - F.col("n_null"), F.lit(0))
+    return found.select(*names, F.coalesce("n_rows", F.lit(0)).alias("n_rows"), F.coalesce("n_null", F.lit(0)).alias("n_null"), "min_key", "max_key",
+                        cut_points(F.col("sketch"), n_keys, 16).alias("cut_points"))

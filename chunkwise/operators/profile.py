@@ -114,3 +114,26 @@ def find_unrenderable_values(df: DataFrame, table: str, split_key: str | None) -
     key = col_ref(split_key).cast("string") if split_key else F.lit(None).cast("string")
     return (df.select(key.alias("key_value"), F.explode(F.flatten(F.array(*parts))).alias("f"))
             .select(F.lit(table).alias("table_name"), "key_value", "f.column_name", "f.reason"))
+
+
+#: Size of a key sketch; cut points are then off by about 0.2 % of the rows.
+SKETCH_SIZE = 2000
+
+
+def sketch_keys(keys: DataFrame, names: list[str]) -> DataFrame:
+    """``names``, n_rows, n_null, min_key, max_key and ``sketch`` for each group of ``keys``, in one pass.
+
+    ``keys`` has a row for every row of every table and candidate column, with
+    the value as a 64-bit integer in ``key``. Sketches are small, however large
+    a table is, and those of several days or servers can be merged with
+    ``kll_merge_agg_bigint``.
+    """
+    return keys.groupBy(*names).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("key").isNull()).alias("n_null"), F.min("key").alias("min_key"),
+        F.max("key").alias("max_key"), F.kll_sketch_agg_bigint("key", SKETCH_SIZE).alias("sketch"))
+
+
+def cut_points(sketch: Column, n_keys: Column, n_parts: int) -> Column:
+    """The ``n_parts - 1`` keys that cut a sketched column into about equal parts; none for a column without keys."""
+    shares = F.lit([i / n_parts for i in range(1, n_parts)])
+    return F.when(n_keys > 0, F.kll_sketch_get_quantile_bigint(sketch, shares)).otherwise(F.array().cast("array<bigint>"))

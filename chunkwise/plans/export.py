@@ -36,6 +36,7 @@ from chunkwise.plans.validate import refuse_invalid, refuse_unrenderable, valida
 from chunkwise.sinks.sqlfiles import DumpOptions, dump_table, write_definition_file
 from chunkwise.sources.catalog import ServerCatalog, parse_table_list, select_tables, split_keys
 from chunkwise.sources.snapshot import open_snapshot, snapshot_tables
+from chunkwise.sources.tables import read_source
 from chunkwise.spec import KeylessTableError, TableSpec, check_chunk_size, check_keyless_policy
 from chunkwise.storage import HadoopFS
 
@@ -168,7 +169,7 @@ def export_tables(spark: SparkSession, source, specs: list[TableSpec], dest: str
         snap = open_snapshot(spark, [f"{s.schema}.{s.name}" for s in specs], run.snapshot)
     else:
         try:
-            snap = snapshot_tables(spark, {f"{s.schema}.{s.name}": source.read(spark, s.schema, s.name) for s in specs},
+            snap = snapshot_tables(spark, {f"{s.schema}.{s.name}": read_source(source, spark, s.schema, s.name, s.split_key) for s in specs},
                                    run.snapshot, parallel=workers)
             with ThreadPoolExecutor(max_workers=workers) as pool:
                 list(pool.map(lambda s: _refuse_unfit(spark, s, snap.tables[f"{s.schema}.{s.name}"], catalog), specs))

@@ -12,8 +12,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkwise.functions.identifiers import quote_identifier
+from chunkwise.functions.identifiers import full_name, quote_identifier
 from chunkwise.functions.literals import col_ref
+from chunkwise.operators.reads import read_conditions, table_keys
 
 
 @dataclass(frozen=True)
@@ -34,24 +35,47 @@ class ParquetSource:
 
 @dataclass(frozen=True)
 class JdbcSource:
-    """A MySQL (or other JDBC) server. Credentials stay in ``properties`` and
-    are handed to Spark's JDBC reader only."""
+    """A MySQL server. Credentials stay in ``properties`` and are handed to
+    Spark's JDBC reader only. Sessions read times as UTC, as the conditions on
+    timestamp keys are written. ``n_slices`` is the number of reads that a
+    table with a key is cut into."""
 
     url: str
     properties: dict = field(default_factory=dict)
+    n_slices: int = 64
 
     def read(self, spark: SparkSession, schema: str, table: str) -> DataFrame:
-        return spark.read.jdbc(self.url, f"{quote_identifier(schema)}.{quote_identifier(table)}",
-                               properties=dict(self.properties))
+        return self._jdbc(spark, full_name(schema, table))
+
+    def _jdbc(self, spark: SparkSession, table: str, **options) -> DataFrame:
+        return spark.read.jdbc(self.url, table, properties={"sessionInitStatement": "SET time_zone = '+00:00'"} | self.properties, **options)
+
+    def read_by_key(self, spark: SparkSession, schema: str, table: str, key: str) -> DataFrame:
+        """All rows, fetched by parallel reads that each cover about as many rows.
+
+        The key column alone is read first, in even steps between its least and
+        greatest value; its distribution gives the conditions of the real reads.
+        Rows that change between both reads may be missed or read twice, so read
+        from a quiet server or a paused replica.
+        """
+        name, quoted = full_name(schema, table), quote_identifier(key)
+        least, greatest = self._jdbc(spark, f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {name}) AS ends").first()
+        if least is None:
+            return self.read(spark, schema, table)
+        # Spark's reader leaves the first step open to null keys and both ends open.
+        keys = self._jdbc(spark, f"(SELECT {quoted} FROM {name}) AS keys_only", column=quoted, lowerBound=str(least), upperBound=str(greatest),
+                          numPartitions=self.n_slices)
+        plan = read_conditions(table_keys(keys, schema, table, key), self.n_slices)
+        # At most one condition for each slice.
+        return self._jdbc(spark, name, predicates=[r.predicate for r in plan.orderBy("slice_id").collect()])
 
     def read_ranges(self, spark: SparkSession, schema: str, table: str, key: str,
                     ranges: list[tuple[int, int | None, int | None]]) -> DataFrame:
-        """One JDBC partition per range ``(range_id, lo, hi)``; ``hi`` None is
-        the open tail, ``lo`` None the open head."""
+        """The rows of each range ``(range_id, lo, hi)`` with ``range_id``, in key
+        order; every range is a read of its own. ``hi`` None is the open tail,
+        ``lo`` None the open head."""
         preds = [_range_predicate(quote_identifier(key), lo, hi) for _, lo, hi in ranges]
-        df = spark.read.jdbc(self.url, f"{quote_identifier(schema)}.{quote_identifier(table)}",
-                             predicates=preds, properties=dict(self.properties))
-        return df
+        return scan_key_ranges(self._jdbc(spark, full_name(schema, table), predicates=preds or ["1=0"]), key, ranges)
 
 
 @dataclass(frozen=True)
@@ -62,6 +86,13 @@ class CatalogSource:
         return spark.table(f"{quote_identifier(schema)}.{quote_identifier(table)}")
 
 
+def read_source(source, spark: SparkSession, schema: str, table: str, split_key: str | None) -> DataFrame:
+    """A whole table, by parallel reads where the source offers them and the table has a key."""
+    if split_key is not None and hasattr(source, "read_by_key"):
+        return source.read_by_key(spark, schema, table, split_key)
+    return source.read(spark, schema, table)
+
+
 def _range_predicate(key_sql: str, lo, hi) -> str:
     if lo is not None and hi is not None:
         return f"{key_sql} BETWEEN {int(lo)} AND {int(hi)}"

@@ -10,6 +10,8 @@ restarts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from pyspark.sql import types as T
 from chunkwise.functions.literals import with_tuple_sql
 from chunkwise.operators.statements import insert_prefix
 from chunkwise.sinks.sqlfiles import SESSION_PREAMBLE
-from chunkwise.storage import HadoopFS, new_scratch_dir
+from chunkwise.storage import HadoopFS, glob_escape, new_scratch_dir
 
 _LOW_BITS = 33
 
@@ -56,15 +58,40 @@ def batch_statement_lines(batch: DataFrame, table: str, rows_per_statement: int,
     return laid.select(value.alias("value"))
 
 
+def claim_destination(spark: SparkSession, dest: str, checkpoint: str) -> None:
+    """Tie a destination to one checkpoint, which numbers its batches.
+
+    A batch whose folder exists counts as written. Another checkpoint numbers
+    its batches from 0 again, so it would take the old ones for its own and skip
+    rows; such a destination is refused.
+    """
+    fs = HadoopFS(spark)
+
+    def owner(folder: str) -> str | None:
+        path = f"{folder.rstrip('/')}/dump-id.txt"
+        return spark.read.text(glob_escape(path)).first()[0] if fs.exists(path) else None
+
+    known, holder = owner(checkpoint), owner(dest)
+    used = holder is not None or any("batch" in d.rsplit("/", 1)[-1] for d in fs.list_dirs(dest))
+    if used and known != holder:
+        raise FileExistsError(f"{dest} holds batches of another checkpoint; name a new folder")
+    name = known or uuid.uuid4().hex
+    for folder, has in ((checkpoint, known), (dest, holder)):
+        if has is None:
+            fs.write_text(f"{folder.rstrip('/')}/dump-id.txt", name, new_scratch_dir(spark, "claim"))
+
+
 def dump_stream(spark: SparkSession, stream: DataFrame, table: str, dest: str, checkpoint: str,
                 rows_per_statement: int = 1000, available_now: bool = True, work_dir: str | None = None):
     """Start a query appending each micro-batch to ``dest`` as SQL files.
 
-    Returns the ``StreamingQuery``; with ``available_now`` it processes what
+    A restart from the same checkpoint goes on where the last run stopped. A
+    new checkpoint needs a new ``dest``. Returns the ``StreamingQuery``; with ``available_now`` it processes what
     is there and stops (call ``awaitTermination``).
     """
     fs = HadoopFS(spark)
     fs.mkdirs(dest)
+    claim_destination(spark, dest, checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         final = f"{dest.rstrip('/')}/batch={batch_id}"
@@ -111,10 +138,22 @@ def chunk_count_columns(counts: DataFrame, chunk_size: int = 1000) -> DataFrame:
 
 
 def record_counts(spark: SparkSession, counts: DataFrame, dest: str, checkpoint: str, available_now: bool = True):
-    """Append each micro-batch's running totals, tagged with the batch id,
-    to Parquet under ``dest``; the latest batch holds the current counts."""
+    """Write each micro-batch's running totals to a folder of its own under
+    ``dest``; the latest one holds the current counts. A batch that is replayed
+    after a stop is written once."""
+    fs = HadoopFS(spark)
+    fs.mkdirs(dest)
+    claim_destination(spark, dest, checkpoint)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(dest)
+        final = f"{dest.rstrip('/')}/batch_id={batch_id}"
+        # A replayed batch is computed too, as it carries the state of the counts.
+        staging = new_scratch_dir(spark, "counts", dest)
+        batch.write.parquet(staging)
+        if fs.exists(final):
+            fs.delete_own_dir(staging)
+        else:
+            fs.rename(staging, final)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -122,6 +161,5 @@ def record_counts(spark: SparkSession, counts: DataFrame, dest: str, checkpoint:
 
 
 def latest_counts(spark: SparkSession, dest: str) -> DataFrame:
-    recorded = spark.read.parquet(dest)
-    last = recorded.agg(F.max("batch_id").alias("b"))
-    return recorded.join(F.broadcast(last), recorded["batch_id"] == last["b"]).drop("b", "batch_id")
+    batches = [d for d in HadoopFS(spark).list_dirs(dest) if d.rsplit("/", 1)[-1].startswith("batch_id=")]
+    return spark.read.parquet(glob_escape(max(batches, key=lambda d: int(d.rsplit("=", 1)[-1]))))

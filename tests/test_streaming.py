@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import os
+
+import pytest
 
 from chunkwise.functions.literals import with_tuple_sql
 from chunkwise.sources.dumpfiles import read_dump_tuples
@@ -56,4 +58,34 @@ def test_running_counts_follow_the_chunk_rule(spark, scratch):
     q.awaitTermination()
     row = chunk_count_columns(latest_counts(spark, f"{scratch}/counts")).first()
     assert (row.table_name, row.n_rows, row.n_chunks) == ("t", 2501, 3 + 1)
-    assert F is not None
+
+
+def test_a_new_checkpoint_needs_a_new_destination(spark, scratch):
+    source = f"{scratch}/source"
+    schema = spark.createDataFrame([], "id long, amount double, note string").schema
+    _write_part(spark, source, [(i, 0.0, None) for i in range(5)], "a")
+
+    def start(dest, checkpoint):
+        dump_stream(spark, parquet_stream(spark, f"{source}/*", schema), "t", dest, checkpoint).awaitTermination()
+        return read_dump_tuples(spark, stream_files(spark, dest)).count()
+
+    assert start(f"{scratch}/out", f"{scratch}/one") == 5
+    assert start(f"{scratch}/out", f"{scratch}/one") == 5
+    _write_part(spark, source, [(i, 0.0, None) for i in range(5, 8)], "b")
+    with pytest.raises(FileExistsError):
+        start(f"{scratch}/out", f"{scratch}/two")
+    assert start(f"{scratch}/new", f"{scratch}/two") == 8
+
+
+def test_a_replayed_batch_of_counts_is_written_once(spark, scratch):
+    source = f"{scratch}/source"
+    _write_part(spark, source, [(i, 0.0, None) for i in range(5)], "a")
+    schema = spark.createDataFrame([], "id long, amount double, note string").schema
+    for _ in range(2):
+        counts = running_chunk_counts({"t": (parquet_stream(spark, f"{source}/*", schema), "id")})
+        record_counts(spark, counts, f"{scratch}/counts", f"{scratch}/ck").awaitTermination()
+        # Without its note of finished batches, the next run replays the last one.
+        commits = f"{scratch}/ck/commits".removeprefix("file:")
+        for name in os.listdir(commits):
+            os.remove(f"{commits}/{name}")
+        assert [(r.table_name, r.n_rows) for r in latest_counts(spark, f"{scratch}/counts").collect()] == [("t", 5)]

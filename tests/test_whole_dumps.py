@@ -9,10 +9,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from chunkwise.operators.profile import cut_points, sketch_keys
+from chunkwise.operators.reads import read_conditions, table_keys
 from chunkwise.plans.ddl import definitions_from_catalog
 from chunkwise.plans.manytables import export_row_store, refuse_shared_names
 from chunkwise.plans.quarantine import dump_with_quarantine, unwritable_reason
-from chunkwise.plans.reads import read_conditions, table_keys
 from chunkwise.plans.repeated import RepeatedExport
 from chunkwise.sinks.sqlfiles import DumpOptions, write_definition_file, write_sql_dump
 from chunkwise.sources.catalog import ServerCatalog
@@ -220,3 +221,17 @@ def test_a_stopped_replacement_is_finished_by_the_next_run(spark, scratch, monke
     nightly.run(few, spec, opts)
     RepeatedExport(spark, f"{scratch}/once").run(few, spec, opts)
     assert _files(dest) == _files(f"{scratch}/once")
+
+
+def test_key_surveys_cut_columns_into_equal_parts(spark):
+    draw = random.Random(6)
+    columns = {"few": [3], "ties": [draw.randint(0, 5) for _ in range(500)] + [None] * 9, "large": [2**60 + i for i in range(20_000)], "none": [None, None]}
+    keys = spark.createDataFrame([(c, k) for c, values in columns.items() for k in values], "c string, key long").repartition(7)
+    survey = sketch_keys(keys, ["c"]).withColumn("cuts", cut_points(F.col("sketch"), F.col("n_rows") - F.col("n_null"), 4)).collect()
+    assert len(survey) == len(columns)
+    for r in survey:
+        real = sorted(k for k in columns[r.c] if k is not None)
+        assert (r.n_rows, r.n_null) == (len(columns[r.c]), len(columns[r.c]) - len(real))
+        assert (r.min_key, r.max_key, len(r.cuts)) == ((real[0], real[-1], 3) if real else (None, None, 0))
+        for i, cut in enumerate(r.cuts, 1):
+            assert sum(k < cut for k in real) <= (i / 4 + 0.01) * len(real) and sum(k <= cut for k in real) >= (i / 4 - 0.01) * len(real)
