@@ -14,7 +14,7 @@
 
 Data files are published under their final names only when complete, so a
 stopped export can be restarted with the same arguments and destination: it
-reads the staging copy of the stopped run, keeps the files already final and
+reads the staging copy and the chunk plans of the stopped run, keeps the files already final and
 writes the missing ones. A new export needs a folder without files of its
 tables (``plans.runs``).
 """
@@ -182,7 +182,7 @@ def export_tables(spark: SparkSession, source, specs: list[TableSpec], dest: str
         df = snap.tables[f"{s.schema}.{s.name}"]
         ddl = s.ddl or derive_create_table(df.schema, s.name, s.split_key, s.primary_key)
         write_definition_file(spark, s, ddl, dest, opts, work_dir, keep_final=True)
-        result = dump_table(df, s, dest, opts, work_dir, keep_final=True)
+        result = dump_table(df, s, dest, opts, work_dir, keep_final=True, plans=f"{run.snapshot}/plans/{specs.index(s)}")
         files = result.files.collect()
         return (s.schema, s.name, s.split_key, int(result.facts["n_rows"]),
                 int(sum(r.n_chunks or 0 for r in files)), result.n_statements, len(files))

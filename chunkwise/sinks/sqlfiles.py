@@ -153,8 +153,10 @@ class DumpLines:
 def materialized_ranges(df: DataFrame, spec: TableSpec, opts: DumpOptions, facts: dict,
                         scratch: str | None = None) -> DataFrame:
     """The table's chunk ranges, computed once and cut from their lineage by
-    writing them under ``scratch``."""
+    writing them under ``scratch``; ranges that are already there are used."""
     spark = df.sparkSession
+    if scratch is not None and HadoopFS(spark).exists(f"{scratch}/_SUCCESS"):
+        return spark.read.parquet(scratch)
     ranges = chunk_ranges(df, spec.split_key, opts.chunk_size, opts.keyless, n_keys=facts.get("n_keys"))
     if scratch is None:
         return ranges
@@ -290,10 +292,13 @@ def write_sql_dump(df: DataFrame, spec: TableSpec, dest: str, options: DumpOptio
 
 
 def dump_table(df: DataFrame, spec: TableSpec, dest: str, options: DumpOptions | None = None,
-               work_dir: str | None = None, keep_final: bool = False) -> DumpResult:
+               work_dir: str | None = None, keep_final: bool = False, plans: str | None = None) -> DumpResult:
     """Write one table's data files into ``dest``; return per file
     ``(file_name, n_chunks, n_rows, n_bytes)``.
 
+    The chunk plan is saved for the time of the dump. With ``plans``, a folder
+    for this table's plan alone, it stays there, and a restart reads it.
+
     Data files of the table that are already there are an error. With
     ``keep_final`` they count as complete results of a stopped run with the
     same rows and options, and only the missing files are written. ``df``
@@ -307,11 +312,12 @@ def dump_table(df: DataFrame, spec: TableSpec, dest: str, options: DumpOptions |
         raise FileExistsError(f"{dest} already holds {present[0]}; name a new folder")
     fs.mkdirs(dest)
     facts = table_facts(df, spec.split_key)
-    plan_dir = new_scratch_dir(spark, "plan", work_dir)
+    saved = [d for d in fs.list_dirs(plans) if fs.exists(f"{d}/_SUCCESS")] if plans else []
+    plan_dir = saved[0] if saved else new_scratch_dir(spark, "plan", plans or work_dir)
     try:
         return _dump_table(df, spec, dest, opts, work_dir, facts, plan_dir)
     finally:
-        if fs.exists(plan_dir):
+        if not plans and fs.exists(plan_dir):
             fs.delete_own_dir(plan_dir)
 
 

@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+import chunkwise.sinks.sqlfiles as sqlfiles
+from chunkwise.operators.chunks import chunk_ranges
 from chunkwise.plans.export import export_tables
 from chunkwise.sinks.sqlfiles import DumpOptions
 from chunkwise.spec import TableSpec
@@ -51,7 +53,11 @@ def test_a_stopped_export_continues_with_its_own_rows(spark, scratch, monkeypatc
             export_tables(spark, Rows(50), SPECS, scratch + "/out", OPTIONS)
     with pytest.raises(FileExistsError):
         export_tables(spark, Rows(50), SPECS, scratch + "/out", DumpOptions(chunk_size=20, n_files=4, keyless="single-chunk"))
-    summary = export_tables(spark, Rows(80, "new"), SPECS, scratch + "/out", OPTIONS)
+    planned = []
+    with monkeypatch.context() as m:
+        m.setattr(sqlfiles, "chunk_ranges", lambda *args, **named: planned.append(args) or chunk_ranges(*args, **named))
+        summary = export_tables(spark, Rows(80, "new"), SPECS, scratch + "/out", OPTIONS)
+    assert len(planned) < len(SPECS)  # the table whose files were begun keeps its plan
     assert [r.n_rows for r in summary.collect()] == [50, 50]
     export_tables(spark, Rows(50), SPECS, scratch + "/whole", OPTIONS)
     assert files(scratch + "/out") == files(scratch + "/whole")
