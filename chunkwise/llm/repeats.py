@@ -151,6 +151,15 @@ def verdicts(texts: pa.Array, runs: np.ndarray, anchors: np.ndarray, docs: np.nd
     return np.packbits(bits, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
+def _steps(ascending: np.ndarray) -> bytes:
+    """Numbers as the steps between them; small ones take little room in a compressed shuffle."""
+    return np.diff(ascending, prepend=0).astype(np.int64).tobytes()
+
+
+def _from_steps(blob: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(blob, np.int64))
+
+
 def _blobs(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.Table:
     columns = list(zip(*rows)) or [()] * len(names)
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
@@ -244,24 +253,25 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         least = np.full(which.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(least, which, doc)
         later = doc > least[which]
-        rows = [(number, number, doc[later].tobytes(), first[later].tobytes(), run[later].tobytes(), b"", None)] if later.any() else []
+        run = run.astype(np.uint8)
+        rows = [(number, number, _steps(doc[later]), _steps(first[later]), run[later].tobytes(), b"", None)] if later.any() else []
         early = np.flatnonzero(~later)
         for k, p in enumerate(_by_bucket(anchor[early], n)):
             if len(p):
                 p = early[p]
                 own = text.take(pa.array(p))
                 at = np.frombuffer(own.buffers()[1], np.int64)
-                rows.append((k, number, doc[p].tobytes(), first[p].tobytes(), run[p].tobytes(), anchor[p].tobytes(),
+                rows.append((k, number, _steps(doc[p]), _steps(first[p]), run[p].tobytes(), anchor[p].tobytes(),
                              own.buffers()[2].to_pybytes()[:at[len(own)]]))
         return _blobs(rows, names, kinds)
 
     def judge(bucket: pa.Table) -> pa.Table:
         rows, waiting = [], []
         for r in bucket.to_pylist():
-            doc, first, run = (np.frombuffer(r[c], np.int64) for c in ("docs", "first", "runs"))
+            doc, first, run = _from_steps(r["docs"]), _from_steps(r["first"]), np.frombuffer(r["runs"], np.uint8).astype(np.int64)
             if r["texts"] is None:
                 full = np.uint64(2 ** 64 - 1) >> (RUN - run).astype(np.uint64)
-                rows.append((r["pack"], first.tobytes(), full.tobytes()))
+                rows.append((r["pack"], r["first"], full.tobytes()))
             else:
                 waiting.append((r["pack"], doc, first, run, np.frombuffer(r["anchors"], np.uint64), np.frombuffer(r["texts"], np.uint8)))
         if waiting:
@@ -270,15 +280,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             length = runs + LENGTH - 1
             bits = verdicts(gathered(np.concatenate(text), np.cumsum(length) - length, length), runs, np.concatenate(anchor), np.concatenate(doc))
             for p, f, b in zip(packs, first, np.split(bits, np.cumsum([len(d) for d in doc])[:-1])):
-                rows.append((p, f[b != 0].tobytes(), b[b != 0].tobytes()))
+                rows.append((p, _steps(f[b != 0]), b[b != 0].tobytes()))
         return _blobs(rows, ["pack", "first", "bits"], [pa.int32(), *[pa.binary()] * 2])
 
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def cut(pack: pa.Table, judged: pa.Table) -> pa.Table:
         pack = _in_order(pack)
-        first, bits = (np.concatenate([np.frombuffer(b, k) for b in judged[c].to_pylist()] or [np.zeros(0, k)])
-                       for c, k in (("first", np.int64), ("bits", np.uint64)))
+        first = np.concatenate([np.zeros(0, np.int64), *map(_from_steps, judged["first"].to_pylist())])
+        bits = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(b, np.uint64) for b in judged["bits"].to_pylist())])
         order = np.argsort(first, kind="stable")
         first, bits = first[order], bits[order]
         edges = np.searchsorted(first, np.arange(len(pack) + 1) << BYTE_BITS)
