@@ -58,6 +58,9 @@ class HadoopFS:
     def exists(self, p: str) -> bool:
         return bool(self._fs(p).exists(self._path(p)))
 
+    def is_dir(self, p: str) -> bool:
+        return self.exists(p) and bool(self._fs(p).getFileStatus(self._path(p)).isDirectory())
+
     def mkdirs(self, p: str) -> None:
         self._fs(p).mkdirs(self._path(p))
 

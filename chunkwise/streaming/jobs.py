@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkwise.sources.dumpfiles import read_dump_tuples
-from chunkwise.storage import new_scratch_dir
+from chunkwise.storage import HadoopFS, glob_escape, new_scratch_dir
 from chunkwise.streaming.dump import (
     chunk_count_columns,
     dump_stream,
@@ -23,9 +23,16 @@ from chunkwise.streaming.dump import (
     stream_files,
 )
 
+#: Files of a table's folder that one micro-batch reads, at most.
+FILES_PER_BATCH = 100
+
 
 def _table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").schema
+    """A table that is one Parquet file, or a folder of them, as a stream."""
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    schema = spark.read.parquet(path).schema
+    if HadoopFS(spark).is_dir(path):
+        return parquet_stream(spark, glob_escape(path), schema, files_per_batch=FILES_PER_BATCH)
     return parquet_stream(spark, data_dir, schema, pattern=f"{table}.parquet", files_per_batch=1)
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from chunkwise.functions.literals import with_tuple_sql
 from chunkwise.sources.dumpfiles import read_dump_tuples
+from chunkwise.streaming import jobs
 from chunkwise.streaming.dump import (
     chunk_count_columns,
     dump_stream,
@@ -89,3 +90,15 @@ def test_a_replayed_batch_of_counts_is_written_once(spark, scratch):
         for name in os.listdir(commits):
             os.remove(f"{commits}/{name}")
         assert [(r.table_name, r.n_rows) for r in latest_counts(spark, f"{scratch}/counts").collect()] == [("t", 5)]
+
+
+def test_tables_in_folders_are_streamed_whole(spark, scratch):
+    """A table may be one file or a folder of files."""
+    spark.range(2500).selectExpr("id AS payment_id", "'x' AS note").repartition(3).write.parquet(f"{scratch}/payment.parquet")
+    spark.range(10).selectExpr("id AS rental_id").coalesce(1).write.parquet(f"{scratch}/one")
+    folder = scratch.removeprefix("file:")
+    name = next(n for n in os.listdir(f"{folder}/one") if n.startswith("part-"))
+    os.rename(f"{folder}/one/{name}", f"{folder}/rental.parquet")
+    got = {(r.table_name, r.n_rows, r.n_chunks) for r in jobs.live_chunk_counts(spark, scratch).collect()}
+    assert got == {("payment", 2500, 3), ("rental", 10, 1)}
+    assert jobs.payment_stream_tuples(spark, scratch).count() == 2500
