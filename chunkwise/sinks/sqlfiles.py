@@ -8,7 +8,7 @@ each file is loadable on its own.
 
 Execution: every rendered row becomes one text line carrying its own prefix
 (preamble, header, statement opening) and suffix (``,`` or ``;``). A file is
-made of parts of about ``PART_ROWS`` rows, cut between chunks, or anywhere
+made of parts of about ``PART_ROWS`` rows, fewer if they are long, cut between chunks, or anywhere
 among rows without a key. Each part is sorted and written by a task of its own;
 nothing is gathered per chunk or per file. Spark commits the parts into a
 staging folder. They are joined in order, without another sort, and the file is
@@ -25,6 +25,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chunkwise.local import local_frame
 from chunkwise.functions.identifiers import full_name, quote_identifier
@@ -34,6 +35,7 @@ from chunkwise.operators.chunks import assign_chunks_by_ranges, chunk_ranges, n_
 from chunkwise.operators.ranking import key_order_value
 from chunkwise.operators.layout import chunk_header, dense_positions, with_statements
 from chunkwise.operators.statements import insert_prefix
+from chunkwise.sinks.joining import join_files
 from chunkwise.spec import NULL_CHUNK_ID, SINGLE_CHUNK_ID, TableSpec, check_chunk_size, check_compress_level, check_keyless_policy
 from chunkwise.storage import HadoopFS, glob_escape, new_scratch_dir
 
@@ -53,6 +55,8 @@ _ZLIB_LEVEL_NAMES = {1: "BEST_SPEED", 2: "TWO", 3: "THREE", 4: "FOUR", 5: "FIVE"
 
 # Rows that one task writes, about; a larger file is joined from several parts.
 PART_ROWS = 1_000_000
+# Bytes that one task writes, about, where rows are long.
+PART_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -276,6 +280,16 @@ def part_of_row(opts: DumpOptions, keyed: Column, full: Column, files: Column, r
     return F.when(keyed & (c >= 0), full + c % opts.n_files + files * in_file).when(own >= full, rest).otherwise(own).cast("int")
 
 
+def part_rows(df: DataFrame, n_rows: int, opts: DumpOptions) -> int:
+    """Rows of a part, at most ``rows_per_part``, so that a part of average rows has about ``PART_BYTES``."""
+    long = [f for f in df.schema.fields if isinstance(f.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType))]
+    if not long or n_rows <= opts.chunk_size:
+        return opts.rows_per_part
+    sizes = [F.octet_length(col_ref(f.name) if isinstance(f.dataType, (T.StringType, T.BinaryType)) else F.to_json(F.struct(col_ref(f.name)))) for f in long]
+    total = df.agg(F.sum(sum((F.coalesce(s, F.lit(0)).cast("long") for s in sizes), F.lit(0)))).first()[0] or 0
+    return max(1, min(opts.rows_per_part, PART_BYTES * n_rows // (total + 20 * n_rows * len(df.columns))))
+
+
 @dataclass(frozen=True)
 class DumpResult:
     files: DataFrame
@@ -324,6 +338,7 @@ def dump_table(df: DataFrame, spec: TableSpec, dest: str, options: DumpOptions |
 def _dump_table(df, spec, dest, opts, work_dir, facts, plan_dir) -> DumpResult:
     spark = df.sparkSession
     fs = HadoopFS(spark)
+    opts = replace(opts, rows_per_part=part_rows(df, facts["n_rows"], opts))
     built = dump_lines(df, spec, opts, facts, plan_dir)
     expected = sorted(built.parts)
     final = {i: f"{dest.rstrip('/')}/{data_file_name(spec.schema, spec.name, i, opts)}" for i in expected}
@@ -365,10 +380,19 @@ def written_file(fs: HadoopFS, folder: str) -> str:
 
 
 def join_parts(fs: HadoopFS, spark: SparkSession, staging: str, parts: list[int], folder: str, opts: DumpOptions) -> str:
-    """Path of a whole file made of ``parts``. HDFS joins them itself; elsewhere one task copies line by line into ``folder``."""
+    """Path of a whole file made of ``parts``.
+
+    HDFS joins them itself. On local and mounted disks, many tasks copy them
+    into their places in a file in ``folder``. Elsewhere, such as in object
+    stores, one task copies line by line.
+    """
     paths = [written_file(fs, f"{staging}/part={p}") for p in parts]
     if len(paths) == 1 or fs.concat(paths):
         return paths[0]
+    if fs.qualify(folder).startswith("file:"):
+        fs.mkdirs(folder)
+        join_files(spark, [(p, fs.length(p)) for p in paths], f"{folder}/whole")
+        return f"{folder}/whole"
     lines = [spark.read.text(glob_escape(p), lineSep="\n") for p in paths]
     text_writer(reduce(DataFrame.unionAll, lines).coalesce(1), opts).text(folder)
     return written_file(fs, folder)

@@ -9,6 +9,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from chunkwise.sinks import sqlfiles
+from chunkwise.sinks.joining import file_blocks, join_files
 from chunkwise.sinks.sqlfiles import SESSION_PREAMBLE, DumpOptions, dump_table, file_parts, write_sql_dump
 from chunkwise.sources.dumpfiles import dump_data_files, restore_table
 from chunkwise.spec import TableSpec
@@ -194,3 +196,23 @@ def test_rendering_plan_stays_on_the_jvm(spark):
     plan = with_tuple_sql(df)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_no_task_copies_a_whole_large_file(spark, scratch, monkeypatch):
+    """Parts are joined block by block, and long rows make parts of fewer rows."""
+    assert file_blocks([5, 0, 9, 2], 6) == [(0, [(0, 0, 5), (2, 0, 1)]), (6, [(2, 1, 6)]), (12, [(2, 7, 2), (3, 0, 2)])]
+    sizes = []
+
+    def joined(spark, parts, target):
+        sizes.extend(n for _, n in parts)
+        join_files(spark, parts, target, block_bytes=100_000)
+
+    monkeypatch.setattr(sqlfiles, "join_files", joined)
+    monkeypatch.setattr(sqlfiles, "PART_BYTES", 1_000_000)
+    df = spark.range(60_000).selectExpr("id", "repeat(cast(id % 10 AS string), 100) AS s")
+    write_sql_dump(df, TableSpec("s", "log", None), scratch, DumpOptions(n_files=2, keyless="single-chunk", rows_per_statement=1000))
+    assert len(sizes) > 5 and max(sizes) < 1_200_000
+    text = _read_files(scratch)["s.log-thread1.sql"].decode()
+    assert len(text) == sum(sizes)
+    rows = [line.rstrip(",;") for line in text.split("\n") if line.startswith("(")]
+    assert sorted(rows) == sorted(f"({i},'{str(i % 10) * 100}')" for i in range(60_000))
