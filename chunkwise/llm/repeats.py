@@ -35,6 +35,21 @@ BYTE_BITS = 40
 PACK_BYTES = 12_000_000
 #: Stretches that are sorted in one transform, unless an anchor has more.
 SORTED_TOGETHER = 1000
+#: Bytes of stretches whose surroundings are compared at a time.
+TOLD_APART_BYTES = 1_000_000
+
+
+def _words(data: np.ndarray) -> np.ndarray:
+    """The 8 bytes from each place on, as a number."""
+    return np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
+
+
+def gram_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` bytes from each place on."""
+    grams = words[:-8] * np.uint64(0x9E3779B97F4A7C15) + (words[8:] ^ np.uint64(0x2545F4914F6CDD1D)) * np.uint64(0xD6E8FEB86659FD93)
+    grams ^= grams >> np.uint64(32)
+    grams *= np.uint64(0xD6E8FEB86659FD93)
+    return grams
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,10 +57,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return none, none, none.astype(np.uint64)
-    words = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
-    grams = words[:-8] * np.uint64(0x9E3779B97F4A7C15) + (words[8:] ^ np.uint64(0x2545F4914F6CDD1D)) * np.uint64(0xD6E8FEB86659FD93)
-    grams ^= grams >> np.uint64(32)
-    grams *= np.uint64(0xD6E8FEB86659FD93)
+    grams = gram_hashes(_words(data))
     least, width, window = grams, 1, LENGTH - GRAM + 1
     while 2 * width <= window:
         least = np.minimum(least[:-width], least[width:])
@@ -85,7 +97,7 @@ def sorted_windows(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> t
     suffix = np.arange(n, dtype=np.int32 if n < 1 << 24 else np.int64) << 7  # a string's number, then the suffix's length
     repeated = np.zeros(0, bool)
     at = np.arange(n)
-    words = np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,))
+    words = _words(data)
     steps = [*range(0, LENGTH - 7, 8), LENGTH - 8]
     for done in range(1, int(length.max()) + 1):
         active = np.flatnonzero(length >= done)
@@ -121,6 +133,38 @@ def sorted_windows(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> t
     return string, (length[string] - size).astype(np.int64), np.cumsum(~repeated[windows]) - 1
 
 
+def with_partners(data: np.ndarray, first: np.ndarray, length: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Whether a stretch can share a 50-byte string with another one of its anchor.
+
+    A 50-byte string around an anchor holds the 17 bytes after it or the 18 bytes
+    before it. A stretch that has neither in common with another one shares
+    nothing. Common phrases are anchors of very many stretches, nearly all of
+    which go on differently.
+    """
+    owners, keys = [], []
+    edges = np.searchsorted(np.cumsum(length), np.arange(0, int(length.sum()), TOLD_APART_BYTES))
+    for a, b in zip(edges, np.append(edges[1:], len(first))):
+        if a == b:
+            continue
+        size = length[a:b]
+        words = _words(np.append(joined_parts(data, first[a:b], size), np.zeros(GRAM, np.uint8)))
+        end = np.cumsum(size)
+        at = np.flatnonzero(gram_hashes(words)[:end[-1]] == np.repeat(anchor[a:b], size))
+        owner = np.searchsorted(end, at, side="right")
+        after, before = at + GRAM + 17 <= end[owner], at - 18 >= (end - size)[owner]
+        for side, (x, which, places) in enumerate(((at[after], owner[after], (16, 24, 25)), (at[before], owner[before], (-18, -10, -8)))):
+            key = anchor[a:b][which] + np.uint64(side)
+            for place in places:
+                key = (key ^ words[x + place]) * np.uint64(0x9E3779B97F4A7C15)
+                key ^= key >> np.uint64(29)
+            owners.append(a + which)
+            keys.append(key)
+    _, which, count = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    found = np.zeros(len(first), bool)
+    found[np.concatenate(owners)[count[which] > 1]] = True
+    return found
+
+
 def verdicts(texts: pa.Array, runs: np.ndarray, anchors: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each stretch, as bits, which of its 50-byte strings a smaller document has too."""
     coded = texts.dictionary_encode()
@@ -133,7 +177,13 @@ def verdicts(texts: pa.Array, runs: np.ndarray, anchors: np.ndarray, docs: np.nd
     run[which], anchor[which] = runs, anchors
     earliest = np.repeat(least[:, None], RUN, axis=1)
     order = np.argsort(anchor, kind="stable")
-    edges = np.flatnonzero(np.concatenate([[True], anchor[order][1:] != anchor[order][:-1], [True]]))
+    same = anchor[order][1:] == anchor[order][:-1]
+    order = order[np.append(same, False) | np.insert(same, 0, False)]
+    if len(order):
+        some = strings.take(pa.array(order)).cast(pa.large_binary())
+        at = np.frombuffer(some.buffers()[1], np.int64)[:len(some) + 1]
+        order = order[with_partners(np.frombuffer(some.buffers()[2], np.uint8), at[:-1], np.diff(at), anchor[order])]
+    edges = np.flatnonzero(np.concatenate([[True], anchor[order][1:] != anchor[order][:-1], [True]])) if len(order) else np.zeros(1, np.int64)
     several = np.flatnonzero(np.diff(edges) > 1)
     group: list[np.ndarray] = []
     for k, g in enumerate(several):

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,3 +102,28 @@ def test_language_model_equals_its_formula(spark, docs, texts):
         assert r.s.score == pytest.approx(sum(math.log10(chance(v, w)) for v, w in zip([None, *own], own)))
     empty = ngram.learn(docs.limit(0))
     assert docs.select(ngram.text_scores(spark, F.col("text"), empty).alias("s")).where("s.score > 0").count() == 0
+
+
+def test_a_common_phrase_alone_is_not_sorted(monkeypatch):
+    """Stretches around one phrase that go on differently share nothing; only those that do share a passage are sorted."""
+    draw = random.Random(5)
+    phrase = b"as everybody can see"
+    letters = b"abcdefghijklmnopqrstuvwxyz "
+    around = [[bytes(draw.choices(letters, k=60)) for _ in range(2)] for _ in range(300)]
+    around[7] = [around[3][0], around[7][1]]
+    around[9] = [around[9][0], around[4][1]]
+    texts = [a + phrase + b for a, b in around]
+    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    first, run, anchor = repeats.stretches(data, offsets)
+    doc = np.searchsorted(offsets, first, side="right") - 1
+    sorted_strings, whole = [], repeats.sorted_windows
+    monkeypatch.setattr(repeats, "sorted_windows", lambda d, f, n: sorted_strings.append(len(f)) or whole(d, f, n))
+    bits = repeats.verdicts(repeats.gathered(data, first, run + repeats.LENGTH - 1), run, anchor, doc)
+    assert sum(sorted_strings) < 40
+    got = {(int(d), int(f - offsets[d]) + i) for d, f, b in zip(doc, first, bits) for i in range(repeats.RUN) if int(b) >> i & 1}
+    seen, want = {}, set()
+    for d, text in enumerate(texts):
+        for i in range(len(text) - repeats.LENGTH + 1):
+            if seen.setdefault(text[i:i + repeats.LENGTH], d) < d:
+                want.add((d, i))
+    assert want and got == want
