@@ -162,6 +162,31 @@ def test_differences_between_dumps(spark, scratch):
     assert swapped == {(1, "changed"), (2, "changed"), (4, "added"), (5, "removed")}
 
 
+def test_dumps_are_matched_by_rows_as_written_and_compared_by_values(spark, scratch):
+    """Rows meet as text; the same value written in another way is no difference."""
+    ddl = "CREATE TABLE `t` (\n  `id` bigint NOT NULL,\n  `v` int,\n  PRIMARY KEY (`id`)\n)"
+    rows = spark.createDataFrame([(i, i % 3) for i in range(20)], "id long, v int")
+    texts = {"old": {}, "new": {"(4,1)": "(4,'1')", "(5,2)": "(5,'7')", "(6,0)": "(6,NULL)"}}
+    for side, changes in texts.items():
+        spec, opts = TableSpec("s", "t", "id"), DumpOptions(chunk_size=50, n_files=1)
+        write_definition_file(spark, spec, ddl, f"{scratch}/{side}", opts)
+        write_sql_dump(rows, spec, f"{scratch}/{side}", opts)
+        path = f"{scratch}/{side}/s.t-thread0.sql".removeprefix("file:")
+        with open(path, encoding="utf-8") as file:
+            text = file.read()
+        for before, after in changes.items():
+            assert before in text
+            text = text.replace(before, after)
+        os.makedirs(f"{scratch}/{side}-edited".removeprefix("file:"))
+        with open(f"{scratch}/{side}-edited/s.t-thread0.sql".removeprefix("file:"), "w", encoding="utf-8") as file:
+            file.write(text)
+        write_definition_file(spark, spec, ddl, f"{scratch}/{side}-edited", opts)
+    found = diff_dumps(spark, f"{scratch}/old-edited", f"{scratch}/new-edited")
+    assert sorted(map(tuple, found.collect())) == [("t", 5, "changed", ["v"]), ("t", 6, "changed", ["v"])]
+    joined = found._jdf.queryExecution().optimizedPlan().toString().split("Join FullOuter")[0]
+    assert "ArrowEvalPython" in joined  # values are taken apart after the rows have met
+
+
 def test_rows_that_sql_cannot_hold_are_set_aside(spark, scratch):
     nan, inf = float("nan"), float("inf")
     rows = [(1, 1.0, [1.0]), (2, nan, None), (3, None, [2.0, inf]), (4, -inf, [nan]), (5, -0.0, []), (6, 6.0, None)]
