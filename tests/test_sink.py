@@ -216,3 +216,20 @@ def test_no_task_copies_a_whole_large_file(spark, scratch, monkeypatch):
     assert len(text) == sum(sizes)
     rows = [line.rstrip(",;") for line in text.split("\n") if line.startswith("(")]
     assert sorted(rows) == sorted(f"({i},'{str(i % 10) * 100}')" for i in range(60_000))
+
+
+def test_joined_text_is_written_in_full_only_once(spark, scratch, monkeypatch):
+    """Parts of a plain file take little room until tasks unpack them into their places."""
+    stored = []
+
+    def joined(spark, parts, target):
+        stored.extend(os.path.getsize(_local(path)) for path, _ in parts)
+        join_files(spark, parts, target)
+
+    monkeypatch.setattr(sqlfiles, "join_files", joined)
+    df = spark.range(20_000).selectExpr("id", "concat('row ', id % 10) AS s")
+    write_sql_dump(df, TableSpec("s", "t", "id"), scratch, DumpOptions(chunk_size=100, n_files=2, rows_per_part=3000))
+    files = _read_files(scratch)
+    assert len(stored) == 8 and sum(stored) < sum(map(len, files.values())) / 2
+    rows = [line.rstrip(b",;") for text in files.values() for line in text.split(b"\n") if line.startswith(b"(")]
+    assert sorted(rows) == sorted(b"(%d,'row %d')" % (i, i % 10) for i in range(20_000))
