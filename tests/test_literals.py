@@ -6,7 +6,9 @@ import datetime as dt
 import decimal
 import math
 import random
+import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -64,6 +66,22 @@ def test_float_column_uses_its_own_digits(spark):
     assert [r.literal for r in double_literal_frame(df, "x").collect()] == ["0.1", "1e+10", "3.4028235e+38"]
 
 
+def test_floats_of_few_digits_keep_them_at_every_size(spark):
+    rng = random.Random(12)
+    values = [round(rng.uniform(1, 10), rng.randrange(6)) * 10.0 ** rng.randrange(-8, 9) * rng.choice([1, -1]) for _ in range(500)]
+    df = spark.createDataFrame(list(enumerate(values)), "i long, v double").selectExpr("i", "CAST(v AS FLOAT) AS x")
+    got = {r.i: r.literal for r in double_literal_frame(df, "x").collect()}
+    for i, v in enumerate(values):
+        assert got[i] == go_g(float(str(np.float32(v)))), v
+
+
+def test_rows_with_doubles_are_rendered_by_methods_that_the_jvm_optimises(spark, capsys):
+    """HotSpot only ever interprets methods of more than 8,000 bytes."""
+    df = spark.range(3).selectExpr("id", "id / 7 AS a", "id / 9 AS b", "timestamp_micros(id) AS t", "CAST(id AS DECIMAL(9, 2)) AS d")
+    with_tuple_sql(df).explain("codegen")
+    assert all(int(n) < 8000 for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
+
+
 def test_value_literals_of_every_kind(spark):
     schema = T.StructType([
         T.StructField("s", T.StringType()), T.StructField("i", T.LongType()), T.StructField("b", T.BooleanType()),
